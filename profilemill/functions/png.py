@@ -1,0 +1,124 @@
+"""From encoded picture bytes to pixels.
+
+Plain 8-bit PNG needs nothing but zlib. All other formats, JPEG above all, go to Pillow if it is installed.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+try:
+    from PIL import Image
+except ImportError:
+    Image = None
+
+# The PNG signature, and name and samples per pixel of each PNG colour type.
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+COLOUR_TYPES = {0: ("grey", 1), 2: ("rgb", 3), 3: ("palette", 1), 4: ("grey_alpha", 2), 6: ("rgba", 4)}
+
+# A few kilobytes can unpack to gigabytes. The tensor of a larger picture would not fit into a Spark row.
+MAX_PIXELS = 1 << 27
+
+
+class Picture(NamedTuple):
+    """`pixels` are bytes by row, column and channel, with palette entries already looked up."""
+
+    mode: str
+    pixels: np.ndarray
+
+    @property
+    def rgb(self) -> np.ndarray:
+        """Three channels: grey is repeated, and alpha is dropped without blending."""
+        return self.pixels[..., :3] if self.pixels.shape[2] >= 3 else self.pixels[..., [0, 0, 0]]
+
+
+def decode_picture(payload: bytes) -> Picture | None:
+    """The picture in `payload`, or None if the bytes are cut, damaged or no picture at all."""
+    if not payload.startswith(SIGNATURE):
+        return _decode_with_pillow(payload)
+    try:
+        return _decode_png(payload)
+    except (ValueError, LookupError, struct.error, zlib.error):
+        return None
+
+
+def _decode_with_pillow(payload: bytes) -> Picture | None:
+    if Image is None:
+        return None
+    try:
+        return Picture("rgb", np.asarray(Image.open(io.BytesIO(payload)).convert("RGB")))
+    except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
+        return None
+
+
+def _decode_png(payload: bytes) -> Picture | None:
+    (first, header), *chunks = _chunks(payload)
+    width, height, depth, colour_type, compression, filtering, interlaced = struct.unpack(">IIBBBBB", header)
+    if first != b"IHDR" or compression or filtering or not 0 < width * height <= MAX_PIXELS:
+        raise ValueError("bad header")
+    if depth != 8 or interlaced:
+        return _decode_with_pillow(payload)
+    mode, channels = COLOUR_TYPES[colour_type]
+    line_bytes = 1 + width * channels
+    inflater = zlib.decompressobj()
+    packed = b"".join(content for kind, content in chunks if kind == b"IDAT")
+    lines = np.frombuffer(inflater.decompress(packed, height * line_bytes + 1), np.uint8)
+    if not inflater.eof:
+        raise ValueError("the pixel data is cut or too long")
+    pixels = _unfilter(lines.reshape(height, line_bytes), channels)
+    if mode == "palette":
+        pixels = np.frombuffer(dict(chunks)[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
+    return Picture(mode, pixels)
+
+
+def _chunks(payload: bytes) -> Iterator[tuple[bytes, bytes]]:
+    start, kind = len(SIGNATURE), b""
+    while kind != b"IEND":
+        length, kind = struct.unpack_from(">I4s", payload, start)
+        end = start + 8 + length
+        if struct.unpack_from(">I", payload, end)[0] != zlib.crc32(payload[start + 4 : end]):
+            raise ValueError("bad checksum")
+        if kind[:1].isupper() and kind not in (b"IHDR", b"PLTE", b"IDAT", b"IEND"):
+            raise ValueError("unknown critical chunk")
+        yield kind, payload[start + 8 : end]
+        start = end + 4
+
+
+def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
+    """Undo the filter that starts each line: 0 none, 1 left, 2 above, 3 their mean, 4 Paeth."""
+    filters = lines[:, 0]
+    if filters.max() > 4:
+        raise ValueError("unknown filter")
+    pixels = lines[:, 1:].reshape(len(lines), -1, channels).copy()
+    pixels[filters == 1] = pixels[filters == 1].cumsum(axis=1, dtype=np.uint8)
+    for y in np.flatnonzero(filters > 1).tolist():
+        above = pixels[y - 1] if y else np.zeros_like(pixels[0])
+        if filters[y] == 2:
+            pixels[y] += above
+        else:
+            restore = _restore_mean if filters[y] == 3 else _restore_paeth
+            pixels[y].T[:] = [list(restore(*pair)) for pair in zip(pixels[y].T.tolist(), above.T.tolist())]
+    return pixels
+
+
+def _restore_mean(differences: list[int], above: list[int]) -> Iterator[int]:
+    left = 0
+    for difference, up in zip(differences, above):
+        left = (difference + (left + up) // 2) & 255
+        yield left
+
+
+def _restore_paeth(differences: list[int], above: list[int]) -> Iterator[int]:
+    left = corner = 0
+    for difference, up in zip(differences, above):
+        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        if off_left > off_up or off_left > off_corner:
+            left = up if off_up <= off_corner else corner
+        left, corner = (difference + left) & 255, up
+        yield left
