@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -64,7 +66,7 @@ class Head:
         hidden_kernel, hidden_bias, output_kernel, output_bias = self.layers
         hidden = features @ hidden_kernel
         hidden += hidden_bias
-        np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, np.zeros_like(hidden_bias), out=hidden)
         return hidden, hidden @ output_kernel + output_bias
 
     def _logits(self, features: np.ndarray) -> np.ndarray:
@@ -90,20 +92,21 @@ class Head:
         loss = -np.log(np.where(labels == 1, clipped, 1 - clipped)).sum()
         return np.array([len(labels), loss, ((probabilities > THRESHOLD) == (labels == 1)).sum()])
 
-    def gradient(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the summed cross-entropy with respect to `weights`."""
-        total = Head(np.zeros_like(self.weights), self.inputs)
-        hidden_kernel, hidden_bias, output_kernel, output_bias = total.layers
-        for rows in _chunks(len(features)):
-            hidden, logits = self._forward(features[rows])
-            errors = (_sigmoid(logits) - labels[rows]).astype(self.weights.dtype)
-            output_kernel += errors @ hidden
-            output_bias += errors.sum()
-            hidden_errors = np.outer(errors, self.layers[2])
-            hidden_errors *= hidden > 0
-            hidden_kernel += features[rows].T @ hidden_errors
-            hidden_bias += hidden_errors.sum(axis=0)
-        return total.weights
+    def gradient(self, features: np.ndarray, labels: np.ndarray, weight: float = 1.0) -> np.ndarray:
+        """The gradient of the summed cross-entropy, times `weight`, with respect to `weights`."""
+        parts = (self._chunk_gradient(features[rows], labels[rows], weight) for rows in _chunks(len(labels) or 1))
+        return reduce(operator.iadd, parts)
+
+    def _chunk_gradient(self, features: np.ndarray, labels: np.ndarray, weight: float) -> np.ndarray:
+        gradient = Head(np.empty_like(self.weights), self.inputs)
+        hidden_kernel, hidden_bias, output_kernel, output_bias = gradient.layers
+        hidden, logits = self._forward(features)
+        errors = ((_sigmoid(logits) - labels) * weight).astype(hidden.dtype)
+        output_kernel[:], output_bias[:] = errors @ hidden, errors.sum()
+        slopes = np.multiply(hidden > 0, self.layers[2], out=hidden)
+        np.matmul(features.T * errors, slopes, out=hidden_kernel)
+        np.matmul(errors, slopes, out=hidden_bias)
+        return gradient.weights
 
 
 @dataclass(eq=False)
@@ -128,12 +131,14 @@ class Learner:
         """Make one Adam step along the gradient of a mean loss."""
         weights, mean, square = self.state
         self.steps += 1
+        scratch = np.empty_like(gradient)
         mean *= MEAN_DECAY
-        mean += (1 - MEAN_DECAY) * gradient
+        mean += np.multiply(gradient, 1 - MEAN_DECAY, out=scratch)
         square *= SQUARE_DECAY
-        square += (1 - SQUARE_DECAY) * gradient * gradient
+        square += np.multiply(np.square(gradient, out=scratch), 1 - SQUARE_DECAY, out=scratch)
+        divisor = np.add(np.sqrt(square, out=scratch), EPSILON, out=scratch)
         rate = self.rate * math.sqrt(1 - SQUARE_DECAY**self.steps) / (1 - MEAN_DECAY**self.steps)
-        weights -= rate * mean / (np.sqrt(square) + EPSILON)
+        weights -= np.multiply(np.divide(mean, divisor, out=scratch), rate, out=scratch)
         if self.steps % 64 == 0:
             # The means of idle units would decay into subnormal numbers, on which arithmetic crawls.
             mean[np.abs(mean) < 1e-24] = 0
@@ -141,7 +146,7 @@ class Learner:
     def descend(self, features: np.ndarray, labels: np.ndarray, batch_size: int) -> None:
         """Make one step per batch of consecutive rows, a shorter last batch included."""
         for rows in _chunks(len(labels), batch_size):
-            self.step(self.head.gradient(features[rows], labels[rows]) / len(labels[rows]))
+            self.step(self.head.gradient(features[rows], labels[rows], 1 / len(labels[rows])))
 
     def to_bytes(self) -> bytes:
         content = io.BytesIO()

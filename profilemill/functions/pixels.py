@@ -16,7 +16,7 @@ import numpy as np
 BGR_MEANS = (103.939, 116.779, 123.68)
 
 _BAND = 32
-_STRIP_PIXELS = 8192
+_STRIP_PIXELS = 13_000
 
 
 def to_planes(pixels: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ class Rotator:
         framed = np.pad(planes.astype(np.uint8), ((0, 0), (1, 1), (1, 1)), mode="edge").astype("<u8")
         pixels = framed[0] | framed[1] << 8 | framed[2] << 16
         columns = pixels[:-1] | pixels[1:] << 24
-        self._neighbours = np.stack([columns[:, :-1], columns[:, 1:]], axis=-1).view(np.uint8).reshape(-1, 16)
+        self._neighbours = np.stack([columns[:, :-1], columns[:, 1:]], axis=-1).view(np.uint8).reshape(-1, 2, 8)
 
     def turn(self, degrees: float, flip_x: bool = False, flip_y: bool = False) -> np.ndarray:
         """Mirror the picture as the flags say, then turn it counter-clockwise about its centre."""
@@ -160,9 +160,9 @@ class Rotator:
         y += 0.5
         column, row = np.floor(x), np.floor(y)
         cells = self._neighbours.take((row * (self.width + 1) + column).astype(np.intp), axis=0, mode="wrap")
-        corners = np.ascontiguousarray(cells.T[:12]).astype(np.float32)
-        sides = _blend(corners[:6], corners[6:], x - column)
-        return _blend(sides[:3], sides[3:], y - row)
+        left, right = np.ascontiguousarray(cells[..., :6].transpose(1, 2, 0)).astype(np.float32)
+        upper, lower = _blend(left, right, x - column).reshape(2, 3, -1)
+        return _blend(upper, lower, y - row)
 
 
 def _blend(first: np.ndarray, second: np.ndarray, share_of_second: np.ndarray) -> np.ndarray:

@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions.labels import THRESHOLD, TRAIN, label_of
+from profilemill.functions.labels import TRAIN, label_of
 from profilemill.operators.examples import split_examples
 from profilemill.operators.vocabulary import attach_name_vectors
 from profilemill.runtime import materialize
 from profilemill.sources.locations import Location, Versions
 
 
-def train_on_names(profiles: DataFrame, vocabulary: DataFrame, output: Location) -> DataFrame:
-    """Fit and save a logistic regression, and return `id, split, label, probability` of every example.
+class NameModel(NamedTuple):
+    """A logistic regression on the direction of a word vector."""
+
+    weights: list[float]
+    intercept: float
+
+    def probability(self, vector: str = "vector") -> Column:
+        """The probability of label 1 for a column of word vectors."""
+        product = "".join(f" + {weight!r}D * {vector}[{axis}]" for axis, weight in enumerate(self.weights))
+        squares = "".join(f" + pow({vector}[{axis}], 2)" for axis in range(len(self.weights)))
+        logit = F.expr(f"coalesce(try_divide(0{product}, sqrt(0{squares})), 0)") + self.intercept
+        return 1 / (1 + F.exp(-logit))
 
-    Examples are the profiles with a gender and a known name. Without train rows there is no model, and
-    every probability is 0.5.
-    """
-    labelled = profiles.where("gender IS NOT NULL").select("id", "firstname", label_of("gender").alias("label"))
-    known = attach_name_vectors(labelled, vocabulary).where("found").select("id", "name", "label", "vector")
-    examples = split_examples(known).withColumn("vector", array_to_vector("vector"))
 
+def fit_name_model(train: DataFrame) -> NameModel:
+    """Fit to rows with `name`, `vector` and `label`. Without rows, every probability is 0.5."""
     # Names repeat a lot, so the fit runs on one weighted row per name and label.
-    names = examples.where(F.col("split") == TRAIN).groupBy("name", "label")
-    weighted = materialize(names.agg(F.first("vector").alias("vector"), F.count("*").alias("weight")))
+    names = train.groupBy("name", "label").agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
+    weighted = materialize(names).withColumn("vector", array_to_vector(F.col("vector")))
     if weighted.isEmpty():
-        return examples.select("id", "split", "label", F.lit(THRESHOLD).alias("probability"))
+        return NameModel([], 0.0)
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(weighted)
+    fitted = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(directions)
+    return NameModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
-    regression = LogisticRegression(featuresCol="direction", weightCol="weight", regParam=0.01, tol=1e-4)
-    model = Pipeline(stages=[Normalizer(inputCol="vector", outputCol="direction"), regression]).fit(weighted)
-    Versions(output).publish(lambda version: model.save(version.path))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select("id", "split", "label", probability.alias("probability"))
+
+def train_on_names(profiles: DataFrame, vocabulary: DataFrame, output: Location) -> DataFrame:
+    """Fit and save a model, and return `id, split, label, probability` of every example.
+
+    Examples are the profiles with a gender and a first name that is in the vocabulary.
+    """
+    labelled = profiles.where("gender IS NOT NULL").select("id", "firstname", label_of("gender").alias("label"))
+    known = attach_name_vectors(labelled, vocabulary).where("found").select("id", "name", "label", "vector")
+    examples = split_examples(known)
+    model = fit_name_model(examples.where(F.col("split") == TRAIN))
+    Versions(output).publish(lambda version: (version / "weights.json").write_json(model._asdict()))
+    return examples.select("id", "split", "label", model.probability().alias("probability"))
 
 
-def load_name_model(folder: Location) -> PipelineModel:
-    """The saved model. It takes an MLlib vector column named `vector`."""
-    return PipelineModel.load(Versions(folder).latest().path)
+def load_name_model(folder: Location) -> NameModel:
+    """The model that `train_on_names` last saved in `folder`."""
+    return NameModel(**(Versions(folder).latest() / "weights.json").read_json())

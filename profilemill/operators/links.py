@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.operators.messages import parse_messages
-from profilemill.operators.pictures import attach_pictures, linked_files, picture_sizes
+from profilemill.operators.pictures import attach_pictures, evened_out, linked_files, picture_sizes
 from profilemill.runtime import materialize
 from profilemill.sources.picture_hosts import PictureHost
 
@@ -21,5 +21,5 @@ def broken_links(profiles: DataFrame, messages: DataFrame, host: PictureHost) ->
         .groupBy("picture")
         .agg(F.count_if("stored").alias("profiles"), F.count_if(~F.col("stored")).alias("messages"))
     )
-    checked = attach_pictures(uses, picture_sizes(linked_files(uses, host)), row_key="picture")
+    checked = attach_pictures(uses, picture_sizes(evened_out(linked_files(uses, host))), row_key="picture")
     return checked.where("error IS NOT NULL").select("picture", "error", "http_status", "profiles", "messages")

@@ -1,12 +1,13 @@
 """Operators over tables of encoded pictures, which have a `payload` column and usually a `url`.
 
 Each operator is one Python stage from bytes to result, so decoded pixels never pass through a shuffle.
-All columns but `payload` are carried along.
+All columns but `payload` are carried along, and the partitions stay as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from profilemill.functions.model import INPUT_SIZE
 from profilemill.functions.pixels import SCALINGS, Rotator, flatten, resize, to_planes, zoom
 from profilemill.functions.png import Picture, decode_picture
 from profilemill.operators.skew import lookup_join
-from profilemill.runtime import map_batches, spread
+from profilemill.runtime import heavy_task_count, map_batches
 from profilemill.sources.picture_hosts import PictureHost
 
 # Why a row has no picture: it names none, nothing came for its URL, or what came cannot be decoded.
@@ -37,6 +38,16 @@ def linked_files(rows: DataFrame, host: PictureHost, url: str = "picture") -> Da
     return host.fetch(rows.where(F.isnotnull(url)).select(F.col(url).alias("url")).distinct())
 
 
+def linked_payloads(rows: DataFrame, host: PictureHost, url: str = "picture") -> DataFrame:
+    """`url, payload` of the linked pictures, evened out over the tasks that will decode them."""
+    return evened_out(linked_files(rows, host, url).select("url", "payload"))
+
+
+def evened_out(files: DataFrame) -> DataFrame:
+    """Reshuffle fetched files, which may all lie in one part of a stored table. Decoding costs far more."""
+    return files.repartition(heavy_task_count(files), "url")
+
+
 def attach_pictures(rows: DataFrame, pictures: DataFrame, row_key: str, url: str = "picture") -> DataFrame:
     """Add to each row the columns of its picture, from a table with `url` and `error`. No row is lost."""
     marked = pictures.withColumn("_found", F.lit(True)).withColumnRenamed("url", url)
@@ -67,7 +78,7 @@ def map_pictures(
     added_fields = to_arrow_schema(added)
 
     def results(payload: bytes | None, values: list) -> Iterable[tuple]:
-        picture = None if payload is None else decode_picture(payload)
+        picture = None if payload is None else _decode_unless_repeated(payload)
         if picture is None:
             return [(*[None] * (len(added_fields) - 1), NO_CONTENT if payload is None else UNREADABLE)]
         return ((*result, None) for result in compute(picture, *values))
@@ -88,7 +99,12 @@ def map_pictures(
                     yield assemble(batch, held)
                     held, size = [], 0
 
-    return map_batches(spread(files), run, StructType(carried + added.fields))
+    return map_batches(files, run, StructType(carried + added.fields))
+
+
+@lru_cache(maxsize=1)
+def _decode_unless_repeated(payload: bytes) -> Picture | None:
+    return decode_picture(payload)
 
 
 def readable(pictures: DataFrame) -> DataFrame:

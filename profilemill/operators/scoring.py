@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from profilemill.functions.model import Model
 from profilemill.functions.pixels import Rotator, zoom
 from profilemill.functions.png import Picture
 from profilemill.operators.messages import with_valid_id
-from profilemill.operators.pictures import attach_pictures, linked_files, map_pictures, readable
+from profilemill.operators.pictures import attach_pictures, linked_payloads, map_pictures, readable
 from profilemill.runtime import map_batches
 from profilemill.sources.picture_hosts import PictureHost
 
@@ -45,8 +46,7 @@ class Scorer:
             features = model.features(model.resized(picture))
             yield features, model.probability(features)
 
-        files = linked_files(rows, self.host, url).select("url", "payload")
-        return map_pictures(files, score, "features array<float>, probability double")
+        return map_pictures(linked_payloads(rows, self.host, url), score, "features array<float>, probability double")
 
     def score(self, rows: DataFrame, row_key: str, url: str = "picture") -> DataFrame:
         """Add `SCORE_COLUMNS`. A row whose picture fails stays, with only its error. `rows` is read twice."""
@@ -74,28 +74,33 @@ def picture_features(files: DataFrame, model: Model) -> DataFrame:
     return map_pictures(files, describe, "source_height int, source_width int, features array<float>")
 
 
-def augmented_features(examples: DataFrame, model: Model, epochs: Sequence[int], seed: int = 0) -> DataFrame:
-    """`epoch`, the four draws and `features` for each of `epochs` and each row with `id` and `payload`.
+def augmented_features(files: DataFrame, model: Model, key: str, epochs: Sequence[int], seed: int = 0) -> DataFrame:
+    """`epoch`, the four draws and `features` for each of `epochs` and each row with a readable `payload`.
 
-    The resized picture is flipped, turned and zoomed as drawn for the id. Asking for many epochs at once
-    saves decoding and resizing it for each.
+    The resized picture is flipped, turned and zoomed as drawn for the row's `key`. It is decoded and resized
+    only once for all epochs, and for all consecutive rows that show it.
     """
 
     def draws(epoch: Column) -> Column:
-        drawn = augmentation_draws(seed, epoch, F.col("id"))
+        drawn = augmentation_draws(seed, epoch, F.col(key))
         return F.struct(epoch.alias("epoch"), *[drawn[name].alias(name) for name in NO_AUGMENTATION])
 
     def describe(picture: Picture, all_draws: list[dict]):
-        rotator = Rotator(model.resized(picture))
+        rotator = _rotator(model, picture)
         for draw in all_draws:
             turned = rotator.turn(draw["angle"], draw["flip_x"], draw["flip_y"])
             yield *draw.values(), model.features(zoom(turned, draw["factor"]))
 
     columns = "epoch int, flip_x boolean, flip_y boolean, angle double, factor double, features array<float>"
-    drawn = examples.withColumn("_draws", F.transform(F.lit(list(epochs)), draws))
+    drawn = files.withColumn("_draws", F.transform(F.lit(list(epochs)), draws))
     return readable(map_pictures(drawn, describe, columns, ["_draws"]))
 
 
+@lru_cache(maxsize=1)
+def _rotator(model: Model, picture: Picture) -> Rotator:
+    return Rotator(model.resized(picture))
+
+
 def apply_head(rows: DataFrame, head: Head, features: str = "features") -> DataFrame:
     """Replace the column `features` with `probability`, which is null unless the vector fits and is finite."""
     head = head.astype(np.float64)

@@ -24,7 +24,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
-    """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with one row per key.
+    """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with one or a few rows per key.
 
     The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. Otherwise the rows of
     hot keys are dealt out by `row_key`, which should differ from row to row, and the table's rows for

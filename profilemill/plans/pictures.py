@@ -10,7 +10,7 @@ from profilemill.sources.tables import Tables
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("picture_files").select("url", "payload")
+    return Tables(spark, data_dir).payloads()
 
 
 def fetch_profile_pictures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def rescore_changed_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaling_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stream and batch scoring disagree because they scale pixels differently."""
     tables = Tables(spark, data_dir)
-    return scoring.compare_scalings(tables.read("picture_files"), tables.read("stored_profiles"), tables.model())
+    return scoring.compare_scalings(tables.payloads(), tables.read("stored_profiles"), tables.model())
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

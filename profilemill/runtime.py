@@ -18,7 +18,11 @@ from pyspark.sql.types import StructType
 
 from profilemill.sources.locations import Location
 
+# Jobs cache rows only to read them a few times, which takes less than compressing them would.
+CACHE_COMPRESSION = "spark.sql.inMemoryColumnarStorage.compressed"
+
 SESSION_DEFAULTS = {
+    CACHE_COMPRESSION: "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column costs several JVM calls, again in each micro-batch.
@@ -55,6 +59,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def heavy_task_count(rows: DataFrame) -> int:
+    """Into how many tasks to reshuffle rows that take long each, and that a join may have left bunched up."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // _SMALLEST_SPLIT_BYTES, task_count(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def work_folder(spark: SparkSession) -> Location:
     """A new folder under `spark.checkpoint.dir`, which is removed when the application ends."""
     folder = Location(spark, _shared_folder(spark)) / f"profilemill-{uuid4().hex}"

@@ -111,7 +111,10 @@ class Location:
 
     def write_table(self, rows: DataFrame) -> None:
         """Write a new Parquet table. It is an error if the path exists."""
-        rows.write.parquet(self.path)
+        # Parquet's dictionary for floats is slow enough to dominate a job that writes vectors.
+        vectors = [name for name, kind in rows.dtypes if kind == "array<float>"]
+        no_dictionary = {f"parquet.enable.dictionary#{name}.list.element": False for name in vectors}
+        rows.write.options(**no_dictionary).parquet(self.path)
 
     def publish(self, name: str, write: Callable[[Location], None]) -> Location:
         """Let `write` fill a hidden folder, then reveal it as `name`. Does nothing if `name` exists."""

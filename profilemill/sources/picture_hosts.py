@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from profilemill.runtime import materialize, task_count
 from profilemill.sources.http import HttpClient, download
@@ -43,5 +45,11 @@ def read_image_folder(folder: Location) -> DataFrame:
 
     The columns are the source's own; `operators.pictures.from_image_source` converts them.
     """
-    reader = folder.spark.read.format("image").option("recursiveFileLookup", "true")
-    return reader.load(folder.path).select("image.*")
+    spark = folder.spark
+    images = spark.read.load(folder.path, format="image", recursiveFileLookup=True)
+    # Spark lists empty files but scans none of them. They are added as the source would report bad files.
+    scanned = spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
+    empty = spark.createDataFrame(pa.table({"origin": pa.array(images.inputFiles(), pa.string())})).subtract(
+        scanned.select(F.regexp_replace("_metadata.file_path", "^file:/+", "file:///"))
+    )
+    return images.select("image.*").unionByName(empty.withColumn("nChannels", F.lit(-1)), allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilemill import schemas
 from profilemill.functions.model import Model
-from profilemill.runtime import work_folder
+from profilemill.runtime import spread, work_folder
 from profilemill.sources.feeds import FileFeed
 from profilemill.sources.locations import Location
 from profilemill.sources.model_store import load_model
@@ -43,6 +43,10 @@ class Tables:
     def topic(self) -> FolderTopic:
         return FolderTopic(self.folder / "profile_messages.parquet")
 
+    def payloads(self) -> DataFrame:
+        """`url, payload` of every picture file, ready to be decoded on all cores."""
+        return spread(self.read("picture_files").select("url", "payload"))
+
     def picture_host(self) -> StoredPictures:
         return StoredPictures(self.read("picture_files"))
 

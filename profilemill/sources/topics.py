@@ -39,11 +39,13 @@ class FolderTopic(FileFeed):
     def check_backlog(self, checkpoint: Location) -> None:
         super().check_backlog(checkpoint)
         dropped = set(self._receipts.names()) - set(self.location.names())
-        # A new consumer starts at the earliest message that is left and has lost nothing.
-        if dropped and (taken := listed_files(checkpoint)):
-            unread = dropped - {path.split("/")[-2] for path in taken}
-            if unread:
-                raise DataLossError(f"unread input has vanished: {self.location / min(unread)}")
+        # A new consumer starts at the earliest message that is left, and never misses what went before.
+        before_start = checkpoint / "dropped_before_start.json"
+        if not before_start.exists():
+            before_start.write_json(sorted(dropped))
+        dropped -= set(before_start.read_json())
+        if dropped and (unread := dropped - {path.split("/")[-2] for path in listed_files(checkpoint)}):
+            raise DataLossError(f"unread input has vanished: {self.location / min(unread)}")
 
 
 def replay_in_order(archive: DataFrame, location: Location, batches: int) -> FolderTopic:

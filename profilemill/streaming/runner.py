@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from profilemill.runtime import ship_package, short_lived_tables
+from profilemill.runtime import CACHE_COMPRESSION, ship_package, short_lived_tables
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location
 
@@ -54,6 +54,8 @@ def start_stream(
         if needs_all_of:
             needs_all_of.check_batch(checkpoint)
         stream_id = (checkpoint / "metadata").read_json()["id"]
+        # The stream has a session of its own, so this does not reach the caller's.
+        batch.sparkSession.conf.set(CACHE_COMPRESSION, "false")
         with short_lived_tables():
             handle(MicroBatch(batch, number, f"{stream_id}-{number:09d}"))
 

@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from profilemill.operators.scoring import Scorer
 from profilemill.runtime import build_session
 from profilemill.sources.locations import Location
 from profilemill.sources.tables import Tables
+from tests.support import odd_tables
+from tests.support.truth import Truth
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +33,25 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def odd_dir(spark, tmp_path_factory):
+    path = tmp_path_factory.mktemp("odd")
+    odd_tables.write_odd_tables(path)
+    return str(path)
 
 
 @pytest.fixture(scope="session")
-def model(spark, small_data_dir):
-    return Tables(spark, small_data_dir).model()
+def truth(odd_dir):
+    return Truth(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def tables(spark, odd_dir):
+    return Tables(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def scorer(tables):
+    return Scorer(tables.model(), tables.picture_host())
 
 
 @pytest.fixture
