@@ -144,7 +144,7 @@ def undone_edits(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """Each profile's last update or delete, if messages were sent after it, with the first of them."""
     edits = accepted_edits(requests.where("op != 'insert'")).select("id", "request_id", "op", "received_at")
     last_edits = latest_per_key(edits, ["id"], F.struct("received_at", "request_id"))
-    sends = valid_messages(messages, ("id",)).select("id", "sent_at", "msg_offset")
+    sends = materialize(valid_messages(messages, ("id",)).select("id", "sent_at", "msg_offset"))
     return (
         lookup_join(sends, last_edits, ["id"], "msg_offset", "inner")
         .where("sent_at > received_at")

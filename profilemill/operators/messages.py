@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.ids import is_uuid
 from profilemill.functions.json_text import with_parsed
+from profilemill.runtime import PARSE_TASK_BYTES, spread
 from profilemill.schemas import INGEST_FIELDS, MESSAGE_FIELDS, text_columns
 
 DEAD_LETTERS = "msg_offset bigint, reason string, id string, msg_value binary"
@@ -38,7 +39,8 @@ def parse_messages(messages: DataFrame, fields: tuple[str, ...] = INGEST_FIELDS)
 
     Other values than strings give their JSON text. Unless the value is a whole JSON object, all are null.
     """
-    parsed = with_parsed(messages, "_object", F.col("msg_value").cast("string"), f"struct<{text_columns(fields)}>")
+    text = F.col("msg_value").cast("string")
+    parsed = with_parsed(spread(messages, PARSE_TASK_BYTES), "_object", text, f"struct<{text_columns(fields)}>")
     return parsed.selectExpr("* EXCEPT (_object)", "_object IS NOT NULL AS is_object", "_object.*")
 
 

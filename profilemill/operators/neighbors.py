@@ -118,7 +118,8 @@ class WordIndex:
     def tuned(self, recall: float = 0.98, seed: int = 1) -> WordIndex:
         """The index with enough `probes` to find the share `recall` of a sample's true neighbors."""
         sample = sample_words(self.members, _TUNING_WORDS, seed)
-        found = _scan(sample, self.members, self.max_neighbors)
+        # At most `max_neighbors` rows for each word of the sample.
+        found = F.broadcast(_scan(sample, self.members, self.max_neighbors))
         truth = found.join(self.members.selectExpr("word AS neighbor", "cell"), "neighbor").toArrow()
         if not len(truth):
             return self

@@ -11,7 +11,7 @@ from profilemill.functions.text import format_address
 from profilemill.functions.times import utc_day
 from profilemill.operators.messages import decode_messages, encode_messages
 from profilemill.operators.skew import lookup_join
-from profilemill.runtime import materialize
+from profilemill.runtime import PARSE_TASK_BYTES, materialize, spread
 from profilemill.schemas import INGEST_FIELDS, MESSAGE_FIELDS
 
 # Where each message field is found in a profile document, and the pieces of the address in their order.
@@ -58,7 +58,7 @@ def _with_documents(responses: DataFrame) -> DataFrame:
     # As text, a string that spells out a document looks like one. It takes escaped quotes, which are rare.
     typed = F.when(body.contains('\\"'), F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>"))
     no_strings = F.zip_with(texts, typed, lambda text, value: F.when(F.schema_of_variant(value) != "STRING", text))
-    pages = with_parsed(responses, "_page", body, "struct<results: array<string>>")
+    pages = with_parsed(spread(responses, PARSE_TASK_BYTES), "_page", body, "struct<results: array<string>>")
     return pages.withColumn("documents", F.coalesce(no_strings, texts)).drop("_page")
 
 

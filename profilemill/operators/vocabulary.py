@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from profilemill.functions.json_text import evaluated_once
 from profilemill.functions.text import folded
 from profilemill.operators.skew import lookup_join
+from profilemill.runtime import PARSE_TASK_BYTES, materialize, spread
 
 DIMENSION = 25
 
@@ -21,7 +22,8 @@ def parse_vector_lines(lines: DataFrame, dimension: int = DIMENSION) -> DataFram
     `reason` is null for a valid line, and otherwise `no_word`, `wrong_length` or `bad_number`.
     """
     text = F.rtrim("line_text", F.lit(" \t\r"))
-    parsed = lines.withColumn("_pieces", evaluated_once(F.split(text, " "))).select(
+    pieces = spread(lines, PARSE_TASK_BYTES).withColumn("_pieces", evaluated_once(F.split(text, " ")))
+    parsed = pieces.select(
         *lines.columns,
         F.get("_pieces", 0).alias("word"),
         (F.size("_pieces") - 1).alias("n_values"),
@@ -51,7 +53,9 @@ def read_vocabulary(lines: DataFrame, dimension: int = DIMENSION) -> DataFrame:
 
 def left_out_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are not in the vocabulary. A valid one has the reason `repeated_word`."""
-    left_out = parsed.join(first_vectors(parsed).select("line_no"), "line_no", "left_anti")
+    lines = materialize(parsed.select("line_no", "word", "n_values", "reason"))
+    firsts = lines.where("reason IS NULL").groupBy("word").agg(F.min("line_no").alias("line_no"))
+    left_out = lines.join(firsts, "line_no", "left_anti")
     return left_out.selectExpr("line_no", "word", "n_values", "coalesce(reason, 'repeated_word') AS reason")
 
 

@@ -6,7 +6,7 @@ import io
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -14,6 +14,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from profilemill.sources.locations import Location
@@ -32,6 +33,9 @@ SESSION_DEFAULTS = {
 # Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# This much compressed JSON takes longer to parse than a task takes to start.
+PARSE_TASK_BYTES = 256 << 10
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived_tables", default=None)
@@ -53,10 +57,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to split, ahead of heavy per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+def spread(rows: DataFrame, task_bytes: int = 1, size: int | None = None) -> DataFrame:
+    """Share out an input that is too small for its scan to keep half of the cores busy.
+
+    No task gets less than `task_bytes` of it. A large input stays as it is, without a shuffle, and so does
+    a stream whose `size` in bytes is not given.
+    """
+    if size is None:
+        size = 0 if rows.isStreaming else estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
+    return rows.repartition(tasks) if tasks >= 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else rows
 
 
 def heavy_task_count(rows: DataFrame) -> int:
@@ -66,6 +76,13 @@ def heavy_task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow spares starting Python workers for them."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
 def work_folder(spark: SparkSession) -> Location:
     """A new folder under `spark.checkpoint.dir`, which is removed when the application ends."""
     folder = Location(spark, _shared_folder(spark)) / f"profilemill-{uuid4().hex}"

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from profilemill.runtime import PARSE_TASK_BYTES, spread
 from profilemill.sources.locations import Location
 
 
@@ -55,7 +56,7 @@ class FileFeed:
         if self.location.is_file():
             # The file source takes folders and patterns only, so name the one file by a pattern.
             parent, _, name = self.location.uri.rpartition("/")
-            return reader.parquet(f"{parent}/{{{name}}}")
+            return spread(reader.parquet(f"{parent}/{{{name}}}"), PARSE_TASK_BYTES, self.location.size())
         return reader.parquet(self.location.path)
 
     def check_backlog(self, checkpoint: Location) -> None:

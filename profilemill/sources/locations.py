@@ -31,9 +31,12 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -58,7 +61,10 @@ class Location:
         """The sorted names in this folder, without hidden ones. Empty if there is no such folder."""
         if not self._file_system.isDirectory(self._hadoop_path):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        # Joined in the JVM, a listing of any length takes a few calls instead of three per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self, temporary: bool = False) -> None:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.runtime import materialize, task_count
+from profilemill.functions import png
+from profilemill.runtime import materialize, small_frame, task_count
 from profilemill.sources.http import HttpClient, download
 from profilemill.sources.locations import Location
 
+# How JPEG and PNG files start, and the marker that a whole one contains.
+_END_MARKERS = {b"\xff\xd8": b"\xff\xd9", png.SIGNATURE: b"IEND"}
+
 
 class PictureHost(Protocol):
     def fetch(self, urls: DataFrame) -> DataFrame:
@@ -47,9 +50,11 @@ def read_image_folder(folder: Location) -> DataFrame:
     """
     spark = folder.spark
     images = spark.read.load(folder.path, format="image", recursiveFileLookup=True)
-    # Spark lists empty files but scans none of them. They are added as the source would report bad files.
-    scanned = spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
-    empty = spark.createDataFrame(pa.table({"origin": pa.array(images.inputFiles(), pa.string())})).subtract(
-        scanned.select(F.regexp_replace("_metadata.file_path", "^file:/+", "file:///"))
-    )
-    return images.select("image.*").unionByName(empty.withColumn("nChannels", F.lit(-1)), allowMissingColumns=True)
+    # The source passes over empty files and fills up cut ones. Both are reported as it reports other bad files.
+    files = spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
+    for start, end in _END_MARKERS.items():
+        files = files.where(~F.startswith("content", F.lit(start)) | F.contains("content", F.lit(end)))
+    listed = small_frame(spark, zip(images.inputFiles()), "origin string")
+    bad = materialize(listed.subtract(files.select(F.regexp_replace("_metadata.file_path", "^file:/+", "file:///"))))
+    decoded = images.select("image.*").join(bad, "origin", "left_anti")
+    return decoded.unionByName(bad.withColumn("nChannels", F.lit(-1)), allowMissingColumns=True)

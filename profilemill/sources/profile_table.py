@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame
 
 from profilemill.operators.changes import CHANGES, current_rows, current_rows_sql, latest_changes, loaded_rows
+from profilemill.runtime import small_frame
 from profilemill.schemas import TABLE_COLUMNS
 from profilemill.sources.locations import Location
 from profilemill.sources.sinks import FolderSink, segment_name
@@ -92,7 +93,7 @@ class ProfileTable:
         replaced = set((folder / compacted[-1] / _REPLACES).read_json()) if compacted else set()
         paths = [(folder / segment).path for segment in segments if segment not in replaced]
         if not paths:
-            return folder.spark.createDataFrame([], CHANGES)
+            return small_frame(folder.spark, [], CHANGES)
         return folder.spark.read.schema(CHANGES).parquet(*paths)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilemill import schemas
 from profilemill.runtime import estimated_bytes
@@ -15,6 +16,7 @@ from profilemill.sources.locations import Location
 from profilemill.sources.sinks import segment_name
 
 _REPLAY_FILE_BYTES = 128 << 20
+_SAMPLED_OFFSETS_PER_BATCH = 50
 
 
 class FolderTopic(FileFeed):
@@ -49,12 +51,20 @@ class FolderTopic(FileFeed):
 
 
 def replay_in_order(archive: DataFrame, location: Location, batches: int) -> FolderTopic:
-    """Lay an unordered archive of messages out as a topic that streams in `batches` ranges of offsets."""
+    """Lay an unordered archive of messages out as a topic that streams in `batches` ranges of offsets.
+
+    The ranges are about equally full. They come from a hash sample of the offsets, so every run has the same.
+    """
+    offsets = archive.select("msg_offset").orderBy(F.xxhash64("msg_offset"))
+    sample = sorted(row.msg_offset for row in offsets.take(_SAMPLED_OFFSETS_PER_BATCH * batches))
+    cuts = sorted({sample[len(sample) * number // batches] for number in range(1, batches) if sample})
+    batch = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("msg_offset")))
     files_per_batch = 1 + estimated_bytes(archive) // (batches * _REPLAY_FILE_BYTES)
+    file_number = batch * files_per_batch + F.pmod(F.hash("msg_offset"), F.lit(files_per_batch))
 
     def write(staging: Location) -> None:
-        staging.write_table(archive.repartitionByRange(batches * files_per_batch, "msg_offset"))
-        # File streams go by modification time; the files are named part-<range number>-...
+        staging.write_table(archive.repartitionById(batches * files_per_batch, file_number))
+        # File streams go by modification time; the files are named part-<file number>-...
         names = sorted(staging.names(), key=lambda name: int(name.split("-")[1]))
         for second, name in enumerate(names, start=int(time.time()) - len(names)):
             (staging / name).set_modified(second * 1000)

@@ -14,7 +14,7 @@ from profilemill.functions.labels import label_of
 from profilemill.functions.times import micros, period_start, utc_day
 from profilemill.operators.messages import parse_messages, valid_messages
 from profilemill.operators.scoring import Scorer
-from profilemill.runtime import cached
+from profilemill.runtime import cached, small_frame
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location, Versions
 from profilemill.sources.sinks import FolderSink
@@ -83,7 +83,7 @@ def start_daily_agreement(
 def read_figures(output: Location, schema: str) -> DataFrame:
     """A monitor's table as of its last batch."""
     versions = Versions(output)
-    return versions.latest().read_table(schema) if versions.exist() else output.spark.createDataFrame([], schema)
+    return versions.latest().read_table(schema) if versions.exist() else small_frame(output.spark, [], schema)
 
 
 def _add_to_figures(output: Location, batch: MicroBatch, sums: DataFrame, ratios: Mapping[str, Column]) -> None:

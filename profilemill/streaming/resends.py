@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from profilemill.operators.messages import valid_messages
-from profilemill.runtime import materialize
+from profilemill.operators.skew import lookup_join
+from profilemill.runtime import cached, materialize
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location
 from profilemill.sources.sinks import Sink
@@ -25,22 +26,25 @@ def start_dropping_resends(
 ) -> StreamingQuery:
     """Append the first of each set of valid messages with equal bytes and send time, keyed by profile id.
 
-    The state is the lowest offset per SHA-256 of time and bytes. Unlike `dropDuplicates`, an aggregation
-    keeps the lowest offset within a batch as well, and collapses a flood of copies before the shuffle.
+    The state is a count and the lowest offset per SHA-256 of time and bytes. Unlike `dropDuplicates`, an
+    aggregation keeps the lowest offset within a batch too, and collapses a flood of copies before the shuffle.
     """
     sending = F.concat(F.concat(F.unix_micros("sent_at"), F.lit(":")).cast("binary"), "msg_value")
     messages = topic.stream().where("msg_value IS NOT NULL").withColumn("sending", F.unhex(F.sha2(sending, 256)))
-    firsts = messages.groupBy("sending").agg(F.min("msg_offset").alias("msg_offset"))
+    sendings = messages.groupBy("sending").agg(F.min("msg_offset").alias("first_offset"), F.count("*").alias("copies"))
 
     def pass_on(batch: MicroBatch) -> None:
-        rows = materialize(batch.rows)
-        first_offsets = rows.where("msg_value IS NULL").select("sending", "msg_offset")
-        kept = rows.where("msg_value IS NOT NULL").join(first_offsets, ["sending", "msg_offset"], "left_semi")
-        valid = valid_messages(kept, ("id",))
-        output.append(valid.selectExpr("msg_offset", "binary(id) AS msg_key", "msg_value", "sent_at"), batch.label)
-
-    # Each batch holds its messages and, as rows without a value, the lowest offset of their copies so far.
-    both = messages.drop("msg_key").unionByName(firsts, allowMissingColumns=True)
+        with cached(batch.rows) as rows:
+            repeated = materialize(rows.where("copies > 1").select("sending", "first_offset"))
+            arrived = rows.where("copies IS NULL").drop("first_offset")
+            firsts = lookup_join(arrived, repeated, ["sending"], "msg_offset").where(
+                "first_offset IS NULL OR first_offset = msg_offset"
+            )
+            valid = valid_messages(firsts, ("id",))
+            output.append(valid.selectExpr("msg_offset", "binary(id) AS msg_key", "msg_value", "sent_at"), batch.label)
+
+    # Each batch holds its messages, and the state of those among them that have been sent more than once.
+    both = messages.drop("msg_key").unionByName(sendings.where("copies > 1"), allowMissingColumns=True)
     with _state_on_disk(both.sparkSession):
         return start_stream(both, pass_on, checkpoint, trigger, topic)
 

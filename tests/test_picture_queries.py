@@ -129,10 +129,11 @@ def test_a_folder_of_files_is_read_as_rgb(folder, tmp_path):
     originals = {"rgb.png": slow.noise(4, 6), "rgba.png": slow.noise(3, 2, 4), "grey.png": slow.noise(2, 5, 1)}
     for name, pixels in originals.items():
         (tmp_path / name).write_bytes(slow.encode_png(pixels))
-    (tmp_path / "page.jpg").write_bytes(b"<html>Not found</html>")
-    (tmp_path / "empty.jpg").write_bytes(b"")
+    bad = {"page.jpg": b"<html>Not found</html>", "empty.jpg": b"", "cut.png": slow.encode_png(slow.noise(2, 2))[:-12]}
+    for name, content in bad.items():
+        (tmp_path / name).write_bytes(content)
 
     decoded = from_image_source(read_image_folder(folder)).withColumn("path", F.substring_index("path", "/", -1))
     expected = [(name, *pixels.shape[:2], slow.to_rgb(pixels).tobytes(), None) for name, pixels in originals.items()]
-    expected += [(name, None, None, None, "unreadable") for name in ("page.jpg", "empty.jpg")]
+    expected += [(name, None, None, None, "unreadable") for name in bad]
     assert tuples(decoded) == in_order(expected)

@@ -2,6 +2,7 @@
 
 import shutil
 import time
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -180,11 +181,19 @@ def test_a_late_message_joins_two_bursts(folder):
     assert bursts_after(30) == [(at(0), at(61), 5)]
 
 
-def test_a_replay_streams_in_offset_order(tables, truth, folder):
-    seen = []
-    topic = replay_in_order(tables.read("profile_messages"), folder / "topic", batches=5)
-    finish(start_stream(topic.stream(), lambda batch: seen.append(tuples(batch.rows, "msg_offset")), folder / "c", CATCH_UP))
-    assert len(seen) == 5 and sum(seen, []) == [(row["msg_offset"],) for row in truth.messages]
+def test_a_replay_streams_in_offset_order_whatever_the_layout(tables, truth, folder):
+    def batches_of(archive, work):
+        seen, topic = [], replay_in_order(archive, work / "topic", batches=5)
+
+        def note(batch):
+            seen.append(sorted(keyed(batch.rows, "msg_offset")))
+
+        finish(start_stream(topic.stream(), note, work / "checkpoint", CATCH_UP))
+        return seen
+
+    batches = batches_of(tables.read("profile_messages"), folder / "first")
+    assert len(batches) == 5 and list(chain(*batches)) == [row["msg_offset"] for row in truth.messages]
+    assert batches_of(tables.read("profile_messages").repartition(3), folder / "second") == batches
 
 
 def test_learning_scores_first_and_learns_each_batch_once(scorer, truth, folder):

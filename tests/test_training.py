@@ -139,8 +139,8 @@ def test_the_saved_model_is_the_one_that_the_curve_ends_with(training_set, truth
 
 def test_training_is_repeatable_and_blind_to_validation_labels(training_set):
     settings = TrainingSettings(epochs=2, batch_size=4, augment=False)
-    flipped = training_set.examples.withColumn("label", F.expr("IF(split = 'train', label, 1 - label)")).repartition(5)
-    head, _ = fit_head(training_set.examples, 64, settings)
+    flipped = training_set.plain().withColumn("label", F.expr("IF(split = 'train', label, 1 - label)")).repartition(5)
+    head, _ = fit_head(training_set.plain(), 64, settings)
     assert np.array_equal(head.weights, fit_head(flipped, 64, settings)[0].weights)
     assert not np.array_equal(head.weights, fit_head(flipped, 64, replace(settings, seed=1))[0].weights)
 
