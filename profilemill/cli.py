@@ -22,13 +22,14 @@ from profilemill.jobs.end_to_end import run_all_stages
 from profilemill.operators import edits, vocabulary
 from profilemill.operators.examples import training_sample
 from profilemill.operators.fitting import BATCH_SIZE, EPOCHS, TrainingSettings
+from profilemill.operators.messages import messages_from_table
 from profilemill.operators.neighbors import NEIGHBORS
 from profilemill.operators.pictures import from_image_source
 from profilemill.operators.scoring import Scorer
 from profilemill.plans.catalog import find_query
-from profilemill.runtime import build_session, materialize
+from profilemill.runtime import build_session, materialize, small_frame, spread
 from profilemill.sources.feeds import FileFeed
-from profilemill.sources.locations import Location
+from profilemill.sources.locations import Location, Versions
 from profilemill.sources.model_store import load_model
 from profilemill.sources.picture_hosts import LivePictures, PictureHost, StoredPictures, read_image_folder
 from profilemill.sources.profile_table import ProfileTable
@@ -129,6 +130,15 @@ class Commands:
         """Fold the keyed table's changes, and print the folders that it no longer needs."""
         print(*ProfileTable(table).compact(), sep="\n")
 
+    def republish(self, table: Location, topic: str) -> None:
+        """Publish every profile of the keyed table, to fill a topic for a new consumer."""
+        self._topic(topic).append(messages_from_table(ProfileTable(table).read()))
+
+    def extract_features(self, pictures: Location, backbone: Location, output: Location) -> None:
+        """Store the pooled features of a table of pictures. BACKBONE is an .onnx file or a model to take it from."""
+        files = spread(pictures.read_table(schemas.PICTURE_FILES))
+        training.store_picture_features(files, _base_model(backbone), output)
+
     def train(
         self,
         table: Location,
@@ -146,14 +156,14 @@ class Commands:
         chosen = training_sample(profiles, sample) if sample else profiles
         training_set = training.TrainingSet.prepare(chosen, _host(pictures), _base_model(backbone))
         settings = TrainingSettings(epochs, batch_size, seed, augment=not no_augment)
-        print(*training.train_classifier(training_set, model, settings), sep="\n")
+        training.train_classifier(training_set, model, settings)
 
     def finetune(
         self, table: Location, model: Location, tuned: Location, pictures: Location | None = None, steps: int = EPOCHS
     ) -> None:
         """Go on training the head of MODEL, saving it in TUNED and resuming from there."""
         training_set = training.TrainingSet.prepare(ProfileTable(table).read(), _host(pictures), load_model(model))
-        print(*training.finetune(training_set, tuned, steps), sep="\n")
+        training.finetune(training_set, tuned, steps)
 
     def learn_stream(
         self, topic: str, model: Location, folder: Location, pictures: Location | None = None, once: bool = False
@@ -218,19 +228,30 @@ class Commands:
         """Store the vocabulary of LINES: a text file of word vectors, or a .parquet table of its lines."""
         vectors.store_vocabulary(_vector_lines(lines), output, dimension)
 
+    def index_vectors(self, source: Location, index: Location, dimension: int = vocabulary.DIMENSION) -> None:
+        """Save a search index of SOURCE: a stored vocabulary, or lines as for load-vectors."""
+        vectors.store_index(_vocabulary(source, dimension), index)
+
+    def lookup_words(
+        self, source: Location, words: list[str], dimension: int = vocabulary.DIMENSION, output: Location | None = None
+    ) -> None:
+        """Give the vector of each of WORDS in SOURCE: a stored vocabulary, or lines as for load-vectors."""
+        asked = small_frame(self._spark, zip(words), "word string")
+        _sink(output, len(words)).append(vocabulary.attach_vectors(asked, _vocabulary(source, dimension), "word"))
+
     def similar_words(
         self,
-        lines: Location,
+        source: Location,
         words: list[str],
         neighbors: int = NEIGHBORS,
         dimension: int = vocabulary.DIMENSION,
+        index: Location | None = None,
         output: Location | None = None,
     ) -> None:
-        """Find the nearest words, by cosine, of each of WORDS."""
-        known = materialize(vocabulary.read_vocabulary(_vector_lines(lines), dimension))
-        asked = self._spark.createDataFrame([(word,) for word in words], "word string")
-        sink = FolderSink(output) if output else ConsoleSink(len(words) * neighbors)
-        sink.append(vectors.similar_words(known, asked, neighbors).orderBy("word", "rank"))
+        """Find the nearest words, by cosine, of each of WORDS in SOURCE: exactly, or through a saved index."""
+        asked, saved = small_frame(self._spark, zip(words), "word string"), index and vectors.load_index(index)
+        found = vectors.similar_words(_vocabulary(source, dimension), asked, neighbors, saved)
+        _sink(output, len(words) * neighbors).append(found.orderBy("word", "rank"))
 
     def query(self, name: str, data_dir: str, output: Location | None = None) -> None:
         """Run one of the ready-made queries on a folder of tables."""
@@ -246,8 +267,10 @@ def _trigger(once: bool, seconds: float = 0) -> Trigger:
     return CATCH_UP if once else every(seconds)
 
 
-def _sink(output: Location | None) -> Sink:
-    return FolderSink(output) if output else ConsoleSink()
+def _sink(output: Location | None, rows_in_full: int | None = None) -> Sink:
+    if output:
+        return FolderSink(output)
+    return ConsoleSink(rows_in_full, truncate=False) if rows_in_full else ConsoleSink()
 
 
 def _host(pictures: Location | None) -> PictureHost:
@@ -268,6 +291,12 @@ def _vector_lines(lines: Location) -> DataFrame:
     return lines.read_table(schemas.VECTOR_LINES) if lines.path.endswith(".parquet") else read_numbered_lines(lines)
 
 
+def _vocabulary(source: Location, dimension: int) -> DataFrame:
+    if Versions(source).exist():
+        return vectors.load_vocabulary(source)
+    return materialize(vocabulary.read_vocabulary(_vector_lines(source), dimension))
+
+
 class _Path(str):
     """An argument that becomes a `Location` once there is a session."""
 
@@ -296,7 +325,8 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
         if not name.startswith("_"):
-            subparser = subcommands.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+            summary = command.__doc__
+            subparser = subcommands.add_parser(name.replace("_", "-"), help=summary, description=summary)
             subparser.set_defaults(command=command)
             _add_arguments(subparser, command)
     return parser

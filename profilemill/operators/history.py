@@ -78,7 +78,7 @@ def profile_versions(messages: DataFrame) -> DataFrame:
     on_edge = F.expr("run_no = 1 OR to_offset IS NULL")
 
     across = Window.partitionBy("id").orderBy("from_offset")
-    goes_on = F.col("profile").eqNullSafe(F.lag("profile").over(across))
+    goes_on = F.col("content").eqNullSafe(F.lag("content").over(across))
     # From a slice's first run to its last, the version rises by the number of runs in between plus one.
     step = F.when(F.col("run_no") > 1, F.col("run_no") - 1).when(goes_on, 0).otherwise(1)
     edges = runs.where(on_edge).withColumn("step", step).withColumn("version", F.sum("step").over(across))
@@ -103,18 +103,19 @@ def profile_versions(messages: DataFrame) -> DataFrame:
 
 
 def _runs_within_slices(messages: DataFrame) -> DataFrame:
-    valid = valid_messages(messages).select("id", "msg_offset", F.struct(*PROFILE_FIELDS).alias("profile"))
+    profile, content = F.struct(*PROFILE_FIELDS).alias("profile"), fingerprint(PROFILE_FIELDS).alias("content")
+    valid = valid_messages(messages).select("id", "msg_offset", profile, content)
     within = Window.partitionBy("id", "slice").orderBy("msg_offset")
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = with_slice(valid, "msg_offset", slice_cuts(messages, "msg_offset")).withColumns(
         {
-            "repeats": F.col("profile").eqNullSafe(F.lag("profile").over(within)),
+            "repeats": F.col("content").eqNullSafe(F.lag("content").over(within)),
             "place": F.row_number().over(within),
             "end": F.count("*").over(whole) + 1,
         }
     )
     return numbered.where("NOT repeats").select(
-        *("id", "slice", "profile"),
+        *("id", "slice", "profile", "content"),
         F.row_number().over(within).alias("run_no"),
         F.col("msg_offset").alias("from_offset"),
         F.lead("msg_offset").over(within).alias("to_offset"),

@@ -21,7 +21,7 @@ from profilemill.functions.model import INPUT_SIZE
 from profilemill.functions.pixels import SCALINGS, Rotator, flatten, resize, to_planes, zoom
 from profilemill.functions.png import Picture, decode_picture
 from profilemill.operators.skew import lookup_join
-from profilemill.runtime import heavy_task_count, map_batches
+from profilemill.runtime import map_batches, tasks_for
 from profilemill.sources.picture_hosts import PictureHost
 
 # Why a row has no picture: it names none, nothing came for its URL, or what came cannot be decoded.
@@ -45,7 +45,7 @@ def linked_payloads(rows: DataFrame, host: PictureHost, url: str = "picture") ->
 
 def evened_out(files: DataFrame) -> DataFrame:
     """Reshuffle fetched files, which may all lie in one part of a stored table. Decoding costs far more."""
-    return files.repartition(heavy_task_count(files), "url")
+    return files.repartition(tasks_for(files), "url")
 
 
 def attach_pictures(rows: DataFrame, pictures: DataFrame, row_key: str, url: str = "picture") -> DataFrame:

@@ -65,6 +65,18 @@ def feature_maps(files: DataFrame, model: Model) -> DataFrame:
     return readable(map_pictures(files, describe, "shape array<int>, feature_map array<float>"))
 
 
+def pool_feature_maps(maps: DataFrame) -> DataFrame:
+    """Replace `shape` and `feature_map` with `features`, the mean of each channel, for maps that were stored."""
+    places, channels = F.col("shape")[0] * F.col("shape")[1], F.col("shape")[2]
+
+    def mean(channel: Column) -> Column:
+        positions = F.sequence(channel, places * channels - 1, channels)
+        return F.aggregate(positions, F.lit(0.0), lambda total, at: total + F.col("feature_map")[at]) / places
+
+    features = F.transform(F.sequence(F.lit(0), channels - 1), mean).cast("array<float>")
+    return maps.withColumn("features", features).drop("shape", "feature_map")
+
+
 def picture_features(files: DataFrame, model: Model) -> DataFrame:
     """`source_height, source_width, features, error`, the features being the backbone's channel means."""
 

@@ -23,19 +23,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
     return latest.select(*keys, "_latest.*")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, going by the files behind them."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with one or a few rows per key.
 
-    The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. Otherwise the rows of
-    hot keys are dealt out by `row_key`, which should differ from row to row, and the table's rows for
-    just those keys are copied to every share.
+    The table is broadcast if it fits. Otherwise the rows of hot keys are dealt out by `row_key`, which
+    should differ from row to row, and the table's rows for just those keys are copied to every share.
     """
     keys = list(keys)
-    spark = rows.sparkSession
-    if estimated_bytes(table) <= spark._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    shares = 4 * task_count(spark)
+    shares = 4 * task_count(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
     hot = counts.where(F.col("count") >= max(HOT_KEY_ROWS, shares)).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not hot:

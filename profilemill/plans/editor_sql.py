@@ -26,8 +26,8 @@ SELECT id, {EDITABLE} FROM stored_profiles ANTI JOIN edit_requests ON op = 'dele
 
 COLUMN_COMPLETENESS = each(
     """
-    SELECT '{0}' AS column_name, count(*) FILTER ({0} IS NULL) AS nulls, count(*) FILTER (trim({0}, ' ') = '') AS blanks,
-        count(*) FILTER (trim({0}, ' ') != '') AS filled,
+    SELECT '{0}' AS column_name, count(*) FILTER ({0} IS NULL) AS nulls,
+        count(*) FILTER (trim({0}, ' ') = '') AS blanks, count(*) FILTER (trim({0}, ' ') != '') AS filled,
         count(DISTINCT {0}) FILTER (trim({0}, ' ') != '') AS distinct_values, max(length({0}))::INTEGER AS max_length
     FROM stored_profiles
     """,

@@ -69,8 +69,8 @@ def spread(rows: DataFrame, task_bytes: int = 1, size: int | None = None) -> Dat
     return rows.repartition(tasks) if tasks >= 2 * (1 + size // _SMALLEST_SPLIT_BYTES) else rows
 
 
-def heavy_task_count(rows: DataFrame) -> int:
-    """Into how many tasks to reshuffle rows that take long each, and that a join may have left bunched up."""
+def tasks_for(rows: DataFrame) -> int:
+    """A partition count for `rows`: one per core, and with growing size up to a full-width stage."""
     spark = rows.sparkSession
     by_size = min(estimated_bytes(rows) // _SMALLEST_SPLIT_BYTES, task_count(spark))
     return max(spark.sparkContext.defaultParallelism, by_size)

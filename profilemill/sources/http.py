@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from http.client import HTTPException
+from http.client import HTTPException, InvalidURL
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -21,6 +21,9 @@ from profilemill.runtime import map_batches
 # Statuses that mean "try again later".
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
+# A larger answer counts as a failed download, so that an endless one cannot exhaust a worker's memory.
+MAX_PAYLOAD_BYTES = 64 << 20
+
 _REPLY_COLUMNS = "requested_at timestamp, http_status int, elapsed_ms int, payload binary"
 _REPLIES_HELD = 256
 
@@ -41,7 +44,11 @@ def send_get(url: str, timeout: float) -> tuple[int | None, bytes]:
     except HTTPError as error:
         response = error
     with response:
-        return response.status, response.read()
+        payload = response.read(MAX_PAYLOAD_BYTES + 1)
+        if len(payload) > MAX_PAYLOAD_BYTES:
+            raise ValueError(f"the answer for {url} is too large")
+        # Only a read without a limit raises if the answer broke off early.
+        return response.status, payload + response.read()
 
 
 @dataclass(frozen=True)
@@ -66,7 +73,7 @@ class HttpClient:
             requested_at, started = time.time_ns() // 1000, time.monotonic()
             try:
                 status, payload = self.send(url, self.timeout_seconds)
-            except ValueError:
+            except (ValueError, OverflowError, InvalidURL):
                 break
             except (OSError, HTTPException):
                 continue

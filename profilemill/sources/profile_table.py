@@ -37,12 +37,11 @@ class ProfileTable:
         spark = self.folder.spark
         namespace = name.rpartition(".")[0]
         log = _quoted(f"{name}_changes")
-        path = self._log.folder.uri.replace("'", "\\'")
         if namespace:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} {_located(self.folder / 'namespace')}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {log} ({CHANGES}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+            f"OPTIONS (recursiveFileLookup 'true') {_located(self._log.folder)}"
         )
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS {_quoted(name)} AS "
@@ -97,5 +96,9 @@ class ProfileTable:
         return folder.spark.read.schema(CHANGES).parquet(*paths)
 
 
+def _located(folder: Location) -> str:
+    return "LOCATION '" + folder.uri.replace("'", "\\'") + "'"
+
+
 def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

@@ -42,11 +42,12 @@ class ConsoleSink:
     """Prints the first rows of each batch and stores nothing."""
 
     shown_rows: int = 20
+    truncate: bool = True
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if label:
             print(f"Batch {label}")
-        rows.show(self.shown_rows)
+        rows.show(self.shown_rows, self.truncate)
 
 
 @dataclass(frozen=True)

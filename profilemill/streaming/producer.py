@@ -13,9 +13,17 @@ from profilemill.streaming.runner import CATCH_UP, WITHOUT_PAUSE, MicroBatch, Tr
 
 
 def start_producer(
-    responses: Feed, topic: Sink, skip_log: Sink, checkpoint: Location, trigger: Trigger = WITHOUT_PAUSE
+    responses: Feed,
+    topic: Sink,
+    skip_log: Sink,
+    checkpoint: Location,
+    trigger: Trigger = WITHOUT_PAUSE,
+    before_city: str = "",
 ) -> StreamingQuery:
-    """Publish the first profile of each response. Bad responses go to `skip_log` with their reason."""
+    """Publish the first profile of each response. Bad responses go to `skip_log` with their reason.
+
+    `before_city` is put between street and city in the address.
+    """
 
     def publish(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
@@ -23,7 +31,7 @@ def start_producer(
             topic.append(accepted.select("msg_offset", "msg_key", "msg_value", "sent_at"), batch.label)
             skip_log.append(skipped_responses(rows), batch.label)
 
-    return start_stream(prepare_publishing(responses.stream()), publish, checkpoint, trigger, responses)
+    return start_stream(prepare_publishing(responses.stream(), before_city), publish, checkpoint, trigger, responses)
 
 
 def run_producer(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,17 +17,23 @@ from profilemill.sources.locations import Location
 from profilemill.sources.sinks import Sink
 from profilemill.streaming.runner import WITHOUT_PAUSE, MicroBatch, Trigger, start_stream
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_dropping_resends(
-    topic: Feed, output: Sink, checkpoint: Location, trigger: Trigger = WITHOUT_PAUSE
+    topic: Feed,
+    output: Sink,
+    checkpoint: Location,
+    trigger: Trigger = WITHOUT_PAUSE,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append the first of each set of valid messages with equal bytes and send time, keyed by profile id.
 
     The state is a count and the lowest offset per SHA-256 of time and bytes. Unlike `dropDuplicates`, an
     aggregation keeps the lowest offset within a batch too, and collapses a flood of copies before the shuffle.
+    The first run fixes the number of `state_partitions`, by default that of the session's shuffles.
     """
     sending = F.concat(F.concat(F.unix_micros("sent_at"), F.lit(":")).cast("binary"), "msg_value")
     messages = topic.stream().where("msg_value IS NOT NULL").withColumn("sending", F.unhex(F.sha2(sending, 256)))
@@ -45,18 +51,27 @@ def start_dropping_resends(
 
     # Each batch holds its messages, and the state of those among them that have been sent more than once.
     both = messages.drop("msg_key").unionByName(sendings.where("copies > 1"), allowMissingColumns=True)
-    with _state_on_disk(both.sparkSession):
+    spark = both.sparkSession
+    # The state only grows, so it is kept on disk unless the session asks for another store.
+    settings = {
+        _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB),
+        _PARTITIONS: state_partitions or spark.conf.get(_PARTITIONS),
+    }
+    with _settings_while_starting(spark, settings):
         return start_stream(both, pass_on, checkpoint, trigger, topic)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless the session names a state store: this state outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _settings_while_starting(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the caller's can be put back at once."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # The tables are tiny, so time goes into starting tasks and compiling code.
+        "spark.default.parallelism": "3",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, and not a whole hour away from it, so that any reliance on the session's zone shows.

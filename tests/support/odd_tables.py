@@ -126,13 +126,14 @@ def _picture_files():
 
 
 def _fields(draw, urls):
+    mailbox = f"{draw.randrange(9)}@example.com"
     return {
         "firstname": draw.choice(NAMES),
         "lastname": draw.choice(["Example", "x" * 3000, None]),
         "gender": draw.choice(GENDERS),
         "address": draw.choice(ADDRESSES),
         "postcode": draw.choice(["04711", "", None]),
-        "email": draw.choice([None, " ", "7", f"É{draw.randrange(9)}@example.com ", f"é{draw.randrange(9)}@example.com"]),
+        "email": draw.choice([None, " ", "7", f"É{mailbox} ", f"é{mailbox}"]),
         "username": None,
         "registrationdate": draw.choice(DATES),
         "phone": draw.choice([None, "none", "7", f"(555) 01{draw.randrange(12)}", f"555-01{draw.randrange(12)}"]),

@@ -32,7 +32,8 @@ def message(offset, value, minutes=0):
 
 
 def edit(request_id, op, target_id=None, minutes=0, **form):
-    return {"request_id": request_id, "op": op, "target_id": target_id, "received_at": at(minutes), "form": form or None}
+    request = {"request_id": request_id, "op": op, "target_id": target_id, "received_at": at(minutes)}
+    return request | {"form": form or None}
 
 
 def records(rows):

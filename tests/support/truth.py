@@ -139,10 +139,10 @@ class Truth:
         """Labelled profiles in hash order, with position, split and label."""
         labelled = [row for row in profiles if row["gender"] is not None]
         ordered = sorted(labelled, key=lambda row: hashlib.md5(row["id"].encode()).hexdigest())
-        train_rows = len(ordered) * 4 // 5
+        splits = ["train" if n < len(ordered) * 4 // 5 else "validation" for n in range(len(ordered))]
         return [
-            row | {"position": n, "split": "train" if n <= train_rows else "validation", "label": label_of(row["gender"])}
-            for n, row in enumerate(ordered, 1)
+            row | {"position": n + 1, "split": splits[n], "label": label_of(row["gender"])}
+            for n, row in enumerate(ordered)
         ]
 
     @cached_property

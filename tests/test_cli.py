@@ -58,6 +58,8 @@ def test_training_and_then_scoring_with_the_new_model(run, folder, truth, capsys
 def test_all_stages_on_an_onnx_backbone(run, scorer, folder, truth):
     pytest.importorskip("onnxruntime")
     (folder / "backbone.onnx").write_bytes(patch_network(scorer.model.backbone, channels_last=True))
+    run("extract-features @picture_files ~backbone.onnx ~features")
+    assert (folder / "features").read_table().where("size(features) = 64").count() == len(truth.rgb)
     run("run-all @profile_messages ~backbone.onnx ~system --pictures @picture_files --epochs 1")
     run("learn-stream @profile_messages ~system/model ~online --pictures @picture_files --once")
     assert (folder / "system/scores").read_table().count() == len(truth.messages)
@@ -71,12 +73,24 @@ def test_monitoring(run, folder, truth):
         assert sum(count for (count,) in tuples(figures, "messages")) == len(truth.messages)
 
 
-def test_word_vectors(run, tmp_path, folder, capsys):
+def test_word_vectors(run, tmp_path, capsys):
     (tmp_path / "vectors.txt").write_text("east 1 0\nnortheast 1 1\nwest -1 0\n")
     run("load-vectors ~vectors.txt ~vocabulary --dimension 2")
-    run("similar-words ~vectors.txt east nowhere --neighbors 1 --dimension 2")
-    printed = capsys.readouterr().out
-    assert "northeast" in printed and "west" not in printed and (folder / "vocabulary").names()
+    run("index-vectors ~vocabulary ~index")
+    for source in ("--dimension 2 ~vectors.txt", "--index ~index ~vocabulary"):
+        run(f"similar-words {source} east nowhere --neighbors 1")
+        printed = capsys.readouterr().out
+        assert "northeast" in printed and "west" not in printed
+    run("lookup-words ~vocabulary west")
+    assert "[-1.0, 0.0]" in capsys.readouterr().out
+
+
+def test_a_republished_table_can_be_ingested_again(run, folder, truth):
+    run("load-profiles ~table @stored_profiles")
+    run("republish ~table ~topic")
+    run("ingest ~topic ~copy ~checkpoint --once")
+    expected = {key: row | {"prediction": None} for key, row in truth.profiles.items()}
+    assert keyed(ProfileTable(folder / "copy").read(), "id") == expected
 
 
 def test_a_query_by_name(run, odd_dir, capsys):

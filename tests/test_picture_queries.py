@@ -100,6 +100,11 @@ def test_feature_maps(per_picture, truth):
         assert_close(row["feature_map"], truth.feature_map(slow.resize(rgb)), 0.005)
 
 
+def test_pooled_feature_maps(per_picture, truth):
+    for row, _ in per_picture(training.global_avg_pool):
+        assert_close(row["features"], truth.features[row["url"]], 0.0005)
+
+
 def test_features_depend_on_the_pixels_alone(per_picture, truth):
     by_pixels = {}
     for row, rgb in per_picture(training.extract_picture_features):

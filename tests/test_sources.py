@@ -126,7 +126,7 @@ def test_only_own_temporary_folders_can_be_discarded(folder):
 
 def test_work_tables_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     with runtime.short_lived_tables():
-        files = [Path(name.removeprefix("file:")).resolve() for name in runtime.materialize(spark.range(3)).inputFiles()]
+        files = [Path(name.removeprefix("file:")) for name in runtime.materialize(spark.range(3)).inputFiles()]
         shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert files and all(path.exists() and path.is_relative_to(shared.removeprefix("file:")) for path in files)
     assert not any(path.exists() for path in files)

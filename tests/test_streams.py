@@ -120,7 +120,8 @@ def test_scoring_loses_and_doubles_nothing(spark, odd_dir, scorer, truth, folder
     rig = Rig(folder)
     sink = FolderSink(rig.output)
     rig.run(
-        lambda: start_scoring(rig.feed, scorer, rig.checkpoint, sink, CATCH_UP), *halves(truth.table("profile_messages"))
+        lambda: start_scoring(rig.feed, scorer, rig.checkpoint, sink, CATCH_UP),
+        *halves(truth.table("profile_messages")),
     )
     assert tuples(sink.read()) == tuples(scoring.score_profile_stream(spark, odd_dir))
 
@@ -135,15 +136,16 @@ def test_scoring_prints_by_default(scorer, folder, capsys):
     assert "Ada" in printed and "unreadable" in printed
 
 
-def test_resends_are_remembered_across_restarts(folder):
-    rig, value = Rig(folder), {"id": uuid(1).upper()}
+def test_resends_are_remembered_across_restarts(spark, folder):
+    rig, value, settings = Rig(folder), {"id": uuid(1).upper()}, spark.conf.getAll
     output = FolderTopic(rig.output)
     rig.run(
-        lambda: start_dropping_resends(rig.feed, output, rig.checkpoint, CATCH_UP),
+        lambda: start_dropping_resends(rig.feed, output, rig.checkpoint, CATCH_UP, state_partitions=2),
         [message(3, value), message(1, value), message(2, value, minutes=1), message(4, None), message(5, b"{}")],
         [message(6, value), message(7, value, minutes=-99_999), message(8, {"id": uuid(1)})],
     )
     assert tuples(output.read(), "msg_offset") == [(1,), (2,), (7,), (8,)]
+    assert (rig.checkpoint / "state/0").names() == ["0", "1"] and spark.conf.getAll == settings
 
 
 def test_hourly_counts_equal_the_batch_result(spark, odd_dir, truth, folder):

@@ -223,7 +223,8 @@ def test_a_model_trained_on_the_ingested_table_scores_the_topic(spark, data_dir,
 
 
 def test_learning_from_the_stream_beats_the_unchanged_model(spark, data_dir, supplied):
-    offsets, labels, versions, probabilities = map(np.array, zip(*tuples(training.stream_update_model(spark, data_dir))))
+    rows = tuples(training.stream_update_model(spark, data_dir))
+    offsets, labels, versions, probabilities = map(np.array, zip(*rows))
     scorable = [row for row in supplied.messages if row["picture"] in supplied.rgb]
     assert list(zip(offsets, labels)) == [(row["msg_offset"], label_of(row["gender"])) for row in scorable]
     assert list(versions) == sorted(versions) and set(versions) == set(range(10))
