@@ -124,7 +124,8 @@ class Commands:
     def lookup(self, table: Location, requests: Location, output: Location | None = None) -> None:
         """Answer a table of read requests from the keyed table."""
         asked = requests.read_table(schemas.LOOKUP_REQUESTS)
-        _sink(output).append(edits.answer_lookups(asked, ProfileTable(table).read()))
+        profiles = ProfileTable(table).read(wanted=asked.selectExpr("lower(target_id) AS id"))
+        _sink(output).append(edits.answer_lookups(asked, profiles))
 
     def compact(self, table: Location) -> None:
         """Fold the keyed table's changes, and print the folders that it no longer needs."""

@@ -19,7 +19,7 @@ except ImportError:
     Image = None
 
 # The PNG signature, and name and samples per pixel of each PNG colour type.
-SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 COLOUR_TYPES = {0: ("grey", 1), 2: ("rgb", 3), 3: ("palette", 1), 4: ("grey_alpha", 2), 6: ("rgba", 4)}
 
 # A few kilobytes can unpack to gigabytes. The tensor of a larger picture would not fit into a Spark row.
@@ -41,7 +41,7 @@ class Picture:
 
 def decode_picture(payload: bytes) -> Picture | None:
     """The picture in `payload`, or None if the bytes are cut, damaged or no picture at all."""
-    if not payload.startswith(SIGNATURE):
+    if not payload.startswith(PNG_SIGNATURE):
         return _decode_with_pillow(payload)
     try:
         return _decode_png(payload)
@@ -79,7 +79,7 @@ def _decode_png(payload: bytes) -> Picture | None:
 
 
 def _chunks(payload: bytes) -> Iterator[tuple[bytes, bytes]]:
-    start, kind = len(SIGNATURE), b""
+    start, kind = len(PNG_SIGNATURE), b""
     while kind != b"IEND":
         length, kind = struct.unpack_from(">I4s", payload, start)
         end = start + 8 + length

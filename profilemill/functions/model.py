@@ -8,9 +8,9 @@ from typing import Protocol
 
 import numpy as np
 
+from profilemill.functions.decoding import Picture
 from profilemill.functions.head import Head
 from profilemill.functions.pixels import SCALINGS, resize, to_planes
-from profilemill.functions.png import Picture
 
 INPUT_SIZE = 224
 

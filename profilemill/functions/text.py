@@ -21,7 +21,7 @@ def folded(text: Column | str) -> Column:
 def format_address(
     number: Column, street: Column, city: Column, state: Column, country: Column, before_city: str = ""
 ) -> Column:
-    """The one-line address of a profile message.
+    """The one-line address of a profile message: `{number} {street}{city}, {state}, {country}`.
 
     Consumers expect street and city with nothing in between, and `None` for a piece that is null.
     """

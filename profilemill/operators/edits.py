@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.ids import is_uuid, time_uuid
-from profilemill.operators.skew import lookup_join
+from profilemill.operators.skew import lookup_join, narrowed
 from profilemill.schemas import EDITABLE_FIELDS, TABLE_COLUMNS
 
 
@@ -18,7 +18,7 @@ def listing(profiles: DataFrame) -> DataFrame:
 def answer_lookups(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """One answer per read request: `found`, and the profile as the editor shows it, or nulls."""
     asked = requests.select("request_id", "target_id").distinct().withColumn("key", F.lower("target_id"))
-    shown = listing(profiles).withColumn("key", F.col("id"))
+    shown = listing(narrowed(profiles, asked.selectExpr("key AS id"))).withColumn("key", F.col("id"))
     answers = lookup_join(asked, shown, ["key"], "request_id")
     return answers.selectExpr("request_id", "target_id", "id IS NOT NULL AS found", *TABLE_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilemill.functions.times import period_start
-from profilemill.operators.skew import fits_broadcast, lookup_join
+from profilemill.operators.skew import lookup_join, narrowed
 from profilemill.runtime import materialize, task_count
 
 _SLICES_PER_TASK = 4
@@ -67,10 +67,9 @@ def as_of_join(probes: DataFrame, events: DataFrame, values: Sequence[str], prob
     of one instant apply by their column `order`. `probe_key` is a column that tells probes apart.
     """
     asked = probes.where("key IS NOT NULL").selectExpr("key", "at", "true AS asked")
-    if fits_broadcast(asked_keys := asked.select("key").distinct()):
-        events = events.join(F.broadcast(asked_keys), "key", "left_semi")
     instants = (
-        events.unionByName(asked, allowMissingColumns=True)
+        narrowed(events, asked.select("key"))
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy("key", "at")
         .agg(
             F.max("asked").alias("asked"),

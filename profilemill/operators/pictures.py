@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from profilemill.functions.decoding import Picture, decode_picture
 from profilemill.functions.draws import augmentation_draws
 from profilemill.functions.model import INPUT_SIZE
 from profilemill.functions.pixels import SCALINGS, Rotator, flatten, resize, to_planes, zoom
-from profilemill.functions.png import Picture, decode_picture
 from profilemill.operators.skew import lookup_join
 from profilemill.runtime import map_batches, tasks_for
 from profilemill.sources.picture_hosts import PictureHost

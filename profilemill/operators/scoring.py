@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from profilemill.functions.arrays import as_matrix
+from profilemill.functions.decoding import Picture
 from profilemill.functions.draws import augmentation_draws
 from profilemill.functions.head import Head
 from profilemill.functions.labels import class_name
 from profilemill.functions.model import Model
 from profilemill.functions.pixels import Rotator, zoom
-from profilemill.functions.png import Picture
 from profilemill.operators.messages import with_valid_id
 from profilemill.operators.pictures import attach_pictures, linked_payloads, map_pictures, readable
 from profilemill.runtime import map_batches

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.runtime import estimated_bytes, task_count
+from profilemill.runtime import estimated_bytes, input_bytes, task_count
 
 # A key with fewer rows is not worth splitting.
 HOT_KEY_ROWS = 10_000
@@ -24,8 +24,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) ->
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, going by the files behind them."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Estimates can be far too low after parsing, so the stored size of the whole input must fit as well.
+    """
+    return max(estimated_bytes(rows), input_bytes(rows)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A large `table` without the rows whose key is not in `wanted`, if those keys fit into a broadcast.
+
+    This filter needs no shuffle, so a few lookups in a large table cost only its scan.
+    """
+    keys = wanted.distinct()
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profilemill.functions.json_text import evaluated_once
 from profilemill.functions.text import folded
-from profilemill.operators.skew import lookup_join
+from profilemill.operators.skew import lookup_join, narrowed
 from profilemill.runtime import PARSE_TASK_BYTES, materialize, spread
 
 DIMENSION = 25
@@ -66,7 +66,8 @@ def with_direction(vocabulary: DataFrame) -> DataFrame:
 
 def attach_vectors(rows: DataFrame, vocabulary: DataFrame, row_key: str, word: str = "word") -> DataFrame:
     """Add `found` and the stored `vector` of the text in the column `word`, matched exactly."""
-    joined = lookup_join(rows, vocabulary.select(F.col("word").alias(word), "vector"), [word], row_key)
+    vectors = narrowed(vocabulary.select(F.col("word").alias(word), "vector"), rows.select(word))
+    joined = lookup_join(rows, vectors, [word], row_key)
     return joined.select(*rows.columns, F.isnotnull("vector").alias("found"), "vector")
 
 

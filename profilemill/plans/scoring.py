@@ -21,6 +21,7 @@ from profilemill.sources.profile_table import ProfileTable
 from profilemill.sources.sinks import FolderSink
 from profilemill.sources.tables import Tables
 from profilemill.streaming import monitors
+from profilemill.streaming.consumers import catch_up_both
 from profilemill.streaming.ingest import start_ingest
 from profilemill.streaming.runner import CATCH_UP, finish
 from profilemill.streaming.scoring import SCORED_MESSAGES, SCORED_UNLABELLED, start_scoring, start_scoring_unlabelled
@@ -69,10 +70,7 @@ def ingest_and_score_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and scoring side by side on the topic, and reconcile the table with the score log."""
     tables, work = Tables(spark, data_dir), work_folder(spark)
     table, scores = ProfileTable(work / "table"), FolderSink(work / "scores", SCORED_MESSAGES)
-    finish(
-        start_scoring(tables.topic(), _scorer(tables), work / "checkpoints/scoring", scores, CATCH_UP),
-        start_ingest(tables.topic(), table, work / "checkpoints/ingest", CATCH_UP),
-    )
+    catch_up_both(tables.topic(), table, _scorer(tables), scores, work / "checkpoints")
     return scoring.reconcile_scores(table.read(), scores.read())
 
 

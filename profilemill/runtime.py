@@ -57,6 +57,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the tables that a DataFrame is computed from, with all their columns. No job runs."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+
+
 def spread(rows: DataFrame, task_bytes: int = 1, size: int | None = None) -> DataFrame:
     """Share out an input that is too small for its scan to keep half of the cores busy.
 

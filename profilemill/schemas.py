@@ -1,6 +1,8 @@
 """Field lists and declared schemas of the records that the jobs exchange."""
 
-PROFILE_FIELDS = (
+# The keys of a message, in the order in which the producer writes them.
+MESSAGE_FIELDS = (
+    "id",
     "firstname",
     "lastname",
     "gender",
@@ -8,15 +10,35 @@ PROFILE_FIELDS = (
     "postcode",
     "email",
     "username",
+    "dob",
     "registrationdate",
     "phone",
     "picture",
 )
 
+# The columns of the keyed table.
+TABLE_COLUMNS = (
+    "id",
+    "firstname",
+    "lastname",
+    "gender",
+    "prediction",
+    "address",
+    "postcode",
+    "email",
+    "username",
+    "registrationdate",
+    "phone",
+    "picture",
+)
+
+# What each consumer reads from a message.
+INGEST_FIELDS = tuple(name for name in MESSAGE_FIELDS if name in TABLE_COLUMNS)
+SCORING_FIELDS = ("id", "firstname", "lastname", "gender", "picture")
 
-def _with_field(fields: tuple[str, ...], name: str, after: str) -> tuple[str, ...]:
-    cut = fields.index(after) + 1
-    return (*fields[:cut], name, *fields[cut:])
+# The ten columns that a message writes, and the eleven that an edit writes.
+PROFILE_FIELDS = INGEST_FIELDS[1:]
+EDITABLE_FIELDS = TABLE_COLUMNS[1:]
 
 
 def text_columns(names: tuple[str, ...]) -> str:
@@ -24,15 +46,6 @@ def text_columns(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-# What each consumer reads from a message, and what the producer sends.
-INGEST_FIELDS = ("id", *PROFILE_FIELDS)
-SCORING_FIELDS = ("id", "firstname", "lastname", "gender", "picture")
-MESSAGE_FIELDS = _with_field(INGEST_FIELDS, "dob", after="username")
-
-# What the editor writes, and what the keyed table holds.
-EDITABLE_FIELDS = _with_field(PROFILE_FIELDS, "prediction", after="gender")
-TABLE_COLUMNS = ("id", *EDITABLE_FIELDS)
-
 API_RESPONSES = (
     "request_id bigint, run_id bigint, requested_at timestamp, http_status int, elapsed_ms int, body string"
 )

@@ -8,13 +8,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.functions import png
+from profilemill.functions.decoding import PNG_SIGNATURE
 from profilemill.runtime import materialize, small_frame, task_count
 from profilemill.sources.http import HttpClient, download
 from profilemill.sources.locations import Location
 
 # How JPEG and PNG files start, and the marker that a whole one contains.
-_END_MARKERS = {b"\xff\xd8": b"\xff\xd9", png.SIGNATURE: b"IEND"}
+_END_MARKERS = {b"\xff\xd8": b"\xff\xd9", PNG_SIGNATURE: b"IEND"}
 
 
 class PictureHost(Protocol):

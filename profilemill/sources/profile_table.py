@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame
 
 from profilemill.operators.changes import CHANGES, current_rows, current_rows_sql, latest_changes, loaded_rows
+from profilemill.operators.skew import narrowed
 from profilemill.runtime import small_frame
 from profilemill.schemas import TABLE_COLUMNS
 from profilemill.sources.locations import Location
@@ -49,9 +50,13 @@ class ProfileTable:
         )
         return log
 
-    def read(self) -> DataFrame:
-        """One row per id, with the twelve columns of `schemas.PROFILES`."""
-        return current_rows(self.changes()).select(*TABLE_COLUMNS)
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per id, with the twelve columns of `schemas.PROFILES`.
+
+        If only the `id`s in `wanted` matter and they are few, all others are left out before the shuffle.
+        """
+        changes = self.changes() if wanted is None else narrowed(self.changes(), wanted.select("id"))
+        return current_rows(changes).select(*TABLE_COLUMNS)
 
     def changes(self) -> DataFrame:
         """The stored changes that no compaction has replaced."""

@@ -63,6 +63,20 @@ def test_a_response_is_bad_json_wherever_it_is_cut(spark):
     assert {row["reason"] for row in inspected(spark, [body[:cut] for cut in range(len(body))])} == {"bad_json"}
 
 
+def test_damaged_text_is_judged_as_by_a_strict_parser(spark):
+    def is_json(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    # Corrupted on purpose for this test: one character is dropped or replaced, at every place in turn.
+    body = page(document(phone=None, email=[True, 1.5], name__last='é"\\'))
+    damaged = [body[:at] + char + body[at + 1 :] for at in range(len(body)) for char in ["", *'"{}],:\\x\n']]
+    assert [row["reason"] != "bad_json" for row in inspected(spark, damaged)] == list(map(is_json, damaged))
+
+
 def test_a_message_gives_only_nulls_wherever_it_is_cut_or_broken(spark):
     # Corrupted on purpose for this test.
     value = json.dumps({"id": uuid(1), "phone": [None, {"a": 1.5}], "email": 'é"\\', "extra": True}).encode()

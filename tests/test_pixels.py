@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from profilemill.functions import pixels
-from profilemill.functions.png import decode_picture
+from profilemill.functions.decoding import decode_picture
 from tests.support import pictures as slow
 from tests.support.pictures import SIGNATURE, chunk, encode_png, noise
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from profilemill.operators import skew
 from profilemill.operators.duplicates import connected_components
+from profilemill.operators.edits import answer_lookups
 from profilemill.operators.history import latest_messages
 from profilemill.operators.ordering import as_of_join, slice_cuts, with_slice
 from profilemill.operators.skew import lookup_join
 from profilemill.plans import editor, ingest, pictures, producer, scoring, vectors
+from profilemill.runtime import estimated_bytes
 from tests.support.rows import at, frame, in_order, keyed, tuples
 
 
@@ -77,6 +79,15 @@ def test_reading_the_keyed_table_takes_one_shuffle_and_pushes_an_id_filter_down(
     assert plan.count("Exchange") == 1 and "EqualTo(id,wanted)" in plan
 
 
+def test_a_few_lookups_filter_the_keyed_table_before_its_shuffle(tables, set_conf):
+    requests, table = tables.read("lookup_requests"), tables.working_table()
+    expected = tuples(answer_lookups(requests, table.read()))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(requests))
+    answers = answer_lookups(requests, table.read(wanted=requests.selectExpr("lower(target_id) AS id")))
+    assert "LeftSemi" in plan_of(answers).partition("REPARTITION_BY_COL")[2]
+    assert tuples(answers) == expected
+
+
 def test_as_of_join_within_and_across_slices(spark, as_if_large):
     draw = random.Random(0)
 

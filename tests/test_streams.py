@@ -18,6 +18,7 @@ from profilemill.sources.profile_table import ProfileTable
 from profilemill.sources.sinks import ConnectorSink, FolderSink, segment_name
 from profilemill.sources.topics import FolderTopic, replay_in_order
 from profilemill.streaming import monitors
+from profilemill.streaming.consumers import catch_up_both
 from profilemill.streaming.ingest import start_edits, start_ingest
 from profilemill.streaming.learning import start_learning
 from profilemill.streaming.producer import run_producer, start_producer
@@ -221,8 +222,7 @@ def test_after_dropped_messages_scoring_goes_on_and_ingest_stops(spark, scorer,
         for offset in offsets:
             topic.append(frame(spark, schemas.MESSAGES, [message(offset, {"id": uuid(offset)})]), str(offset))
         shutil.rmtree((topic.location / segment_name(str(dropped))).path)
-        finish(start_scoring(topic, scorer, folder / "scoring", scores, CATCH_UP))
-        finish(start_ingest(topic, table, folder / "ingest", CATCH_UP))
+        catch_up_both(topic, table, scorer, scores, folder / "checkpoints")
 
     publish_then_drop([1, 2], dropped=1)
     publish_then_drop([3], dropped=2)
