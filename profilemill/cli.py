@@ -16,7 +16,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from profilemill import schemas
-from profilemill.functions.model import Model, OnnxBackbone
 from profilemill.jobs import editor, polling, training, vectors
 from profilemill.jobs.end_to_end import run_all_stages
 from profilemill.operators import edits, vocabulary
@@ -30,7 +29,7 @@ from profilemill.plans.catalog import find_query
 from profilemill.runtime import build_session, materialize, small_frame, spread
 from profilemill.sources.feeds import FileFeed
 from profilemill.sources.locations import Location, Versions
-from profilemill.sources.model_store import load_model
+from profilemill.sources.model_store import load_base_model, load_model
 from profilemill.sources.picture_hosts import LivePictures, PictureHost, StoredPictures, read_image_folder
 from profilemill.sources.profile_table import ProfileTable
 from profilemill.sources.sinks import ConsoleSink, FolderSink, Sink
@@ -138,7 +137,7 @@ class Commands:
     def extract_features(self, pictures: Location, backbone: Location, output: Location) -> None:
         """Store the pooled features of a table of pictures. BACKBONE is an .onnx file or a model to take it from."""
         files = spread(pictures.read_table(schemas.PICTURE_FILES))
-        training.store_picture_features(files, _base_model(backbone), output)
+        training.store_picture_features(files, load_base_model(backbone), output)
 
     def train(
         self,
@@ -155,7 +154,7 @@ class Commands:
         """Train a classifier and save it in MODEL. BACKBONE is an .onnx file or a model to take it from."""
         profiles = ProfileTable(table).read()
         chosen = training_sample(profiles, sample) if sample else profiles
-        training_set = training.TrainingSet.prepare(chosen, _host(pictures), _base_model(backbone))
+        training_set = training.TrainingSet.prepare(chosen, _host(pictures), load_base_model(backbone))
         settings = TrainingSettings(epochs, batch_size, seed, augment=not no_augment)
         training.train_classifier(training_set, model, settings)
 
@@ -219,7 +218,7 @@ class Commands:
     ) -> None:
         """Ingest, train and score in one run that can be restarted. FOLDER holds all three results."""
         settings = TrainingSettings(epochs, augment=not no_augment)
-        run_all_stages(self._topic(topic), _host(pictures), _base_model(backbone), folder, settings)
+        run_all_stages(self._topic(topic), _host(pictures), load_base_model(backbone), folder, settings)
 
     def decode_folder(self, folder: Location, output: Location | None = None) -> None:
         """Decode a folder of JPEG or other picture files to RGB pixels."""
@@ -282,12 +281,6 @@ def _scorer(model: Location, pictures: Location | None) -> Scorer:
     return Scorer(load_model(model), _host(pictures))
 
 
-def _base_model(backbone: Location) -> Model:
-    if backbone.path.endswith(".onnx"):
-        return Model.untrained(OnnxBackbone(backbone.read_bytes()))
-    return load_model(backbone)
-
-
 def _vector_lines(lines: Location) -> DataFrame:
     return lines.read_table(schemas.VECTOR_LINES) if lines.path.endswith(".parquet") else read_numbered_lines(lines)
 

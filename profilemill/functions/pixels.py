@@ -127,15 +127,15 @@ def zoom(planes: np.ndarray, factor: float) -> np.ndarray:
 class Rotator:
     """Turns one RGB picture of whole byte values by any number of angles: bilinear, with mirrored edges.
 
-    The four neighbours of every position are packed into 16 bytes once, so a turn costs one gather.
+    The four neighbours of every position are stored together, each padded to 4 bytes, so a turn costs one gather.
     """
 
     def __init__(self, planes: np.ndarray):
         self.height, self.width = planes.shape[1:]
-        framed = np.pad(planes.astype(np.uint8), ((0, 0), (1, 1), (1, 1)), mode="edge").astype("<u8")
-        pixels = framed[0] | framed[1] << 8 | framed[2] << 16
-        columns = pixels[:-1] | pixels[1:] << 24
-        self._neighbours = np.stack([columns[:, :-1], columns[:, 1:]], axis=-1).view(np.uint8).reshape(-1, 2, 8)
+        framed = np.pad(planes.astype(np.uint8), ((0, 0), (1, 1), (1, 1)), mode="edge")
+        words = np.stack([*framed, framed[0]], axis=-1).view(np.uint32)[..., 0]
+        corners = np.stack([words[:-1, :-1], words[1:, :-1], words[:-1, 1:], words[1:, 1:]], axis=-1)
+        self._neighbours = corners.view(np.uint8).reshape(-1, 2, 2, 4)
 
     def turn(self, degrees: float, flip_x: bool = False, flip_y: bool = False) -> np.ndarray:
         """Mirror the picture as the flags say, then turn it counter-clockwise about its centre."""
@@ -160,8 +160,8 @@ class Rotator:
         y += 0.5
         column, row = np.floor(x), np.floor(y)
         cells = self._neighbours.take((row * (self.width + 1) + column).astype(np.intp), axis=0, mode="wrap")
-        left, right = np.ascontiguousarray(cells[..., :6].transpose(1, 2, 0)).astype(np.float32)
-        upper, lower = _blend(left, right, x - column).reshape(2, 3, -1)
+        left, right = cells[..., :3].transpose(1, 2, 3, 0).astype(np.float32, order="C")
+        upper, lower = _blend(left, right, x - column)
         return _blend(upper, lower, y - row)
 
 

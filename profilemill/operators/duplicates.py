@@ -54,7 +54,9 @@ def connected_components(edges: DataFrame, edges_held: int = EDGES_HELD) -> Data
         offers = map_batches(ranked, partial(_offer_leaders, edges_held), "node string, leader string")
         best = F.min_by("leader", F.xxhash64(F.lit(level), "leader"))
         levels.append(materialize(offers.groupBy("node").agg(best.alias("leader"))))
-        edges = _follow(_follow(edges, levels[-1], "a", row_key="b"), levels[-1], "b", row_key="a")
+        edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            edges = _follow(edges, levels[-1], end, row_key="edge")
 
     components = levels.pop() if levels else edges.toDF("node", "leader")
     while levels:

@@ -208,7 +208,8 @@ def from_image_source(images: DataFrame) -> DataFrame:
             yield batch.select(["path", "height", "width"]).append_column("pixels", pixels)
 
     sized = images.selectExpr(
-        "origin AS path", "nullif(height, -1) AS height", "nullif(width, -1) AS width", "nChannels", "data"
+        "url_decode(replace(origin, '+', '%2B')) AS path",
+        *("nullif(height, -1) AS height", "nullif(width, -1) AS width", "nChannels", "data"),
     )
     converted = map_batches(sized, convert, "path string, height int, width int, pixels binary")
     return converted.withColumn("error", F.when(F.isnull("pixels"), UNREADABLE))

@@ -67,10 +67,7 @@ def load_model(location: Location) -> Model:
     """
     versions = Versions(location)
     source = versions.latest() if versions.exist() else location
-    if not source.exists():
-        raise InvalidModel(f"there is no model at {source}")
-    if source.size() > MAX_MODEL_BYTES:
-        raise InvalidModel(f"the model at {source} is too large to send to every executor")
+    _check_size(source)
     if source is location:
         return model_from_layers(location.read_table(schemas.MODEL_LAYERS).toArrow())
     layers = pq.ParquetFile(io.BytesIO((source / "layers.parquet").read_bytes())).read()
@@ -79,6 +76,21 @@ def load_model(location: Location) -> Model:
     return model_from_layers(layers, backbone, **(source / "settings.json").read_json())
 
 
+def load_base_model(location: Location) -> Model:
+    """A model to take the backbone from: a pretrained network in an `.onnx` file, or any saved model."""
+    if not location.path.endswith(".onnx"):
+        return load_model(location)
+    _check_size(location)
+    return Model.untrained(OnnxBackbone(location.read_bytes()))
+
+
+def _check_size(source: Location) -> None:
+    if not source.exists():
+        raise InvalidModel(f"there is no model at {source}")
+    if source.size() > MAX_MODEL_BYTES:
+        raise InvalidModel(f"the model at {source} is too large to send to every executor")
+
+
 def load_learner(folder: Location) -> Learner:
     """The training state that was saved with the newest model in `folder`."""
     return Learner.from_bytes((Versions(folder).latest() / "learner.npz").read_bytes())

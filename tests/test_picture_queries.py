@@ -131,7 +131,7 @@ def test_broken_links(spark, odd_dir, truth):
 
 
 def test_a_folder_of_files_is_read_as_rgb(folder, tmp_path):
-    originals = {"rgb.png": slow.noise(4, 6), "rgba.png": slow.noise(3, 2, 4), "grey.png": slow.noise(2, 5, 1)}
+    originals = {"r g%b+.png": slow.noise(4, 6), "rgba.png": slow.noise(3, 2, 4), "grey.png": slow.noise(2, 5, 1)}
     for name, pixels in originals.items():
         (tmp_path / name).write_bytes(slow.encode_png(pixels))
     bad = {"page.jpg": b"<html>Not found</html>", "empty.jpg": b"", "cut.png": slow.encode_png(slow.noise(2, 2))[:-12]}

@@ -1,4 +1,4 @@
-"""The per-picture helpers, without Spark."""
+"""The per-picture helpers, without Spark. The pictures, damaged ones included, are made up for the tests."""
 
 import struct
 import zlib

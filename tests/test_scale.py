@@ -62,6 +62,13 @@ def test_splitting_hot_keys_changes_no_result(spark, odd_dir, query, request, se
     assert tuples(query(spark, odd_dir)) == expected
 
 
+def test_a_large_table_is_not_broadcast_because_its_estimate_is_small(tables, set_conf):
+    profiles = tables.read("stored_profiles")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(profiles) - 1)
+    assert estimated_bytes(profiles.select("id")) < estimated_bytes(profiles) / 2
+    assert not skew.fits_broadcast(profiles.select("id"))
+
+
 def test_slices_are_even_however_the_values_lie(spark):
     offsets = spark.range(50_000).selectExpr("IF(id % 10 = 0, id * 1000000000000, id) AS offset")
     assert largest_share(with_slice(offsets, "offset", slice_cuts(offsets, "offset")), "slice") < 0.06
