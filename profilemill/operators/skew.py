@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from profilemill.runtime import estimated_bytes, input_bytes, task_count
 
 # A key with fewer rows is not worth splitting.
-HOT_KEY_ROWS = 10_000
+HOT_KEY_ROWS = 640
 
-# Only the heaviest keys are split. Each of the others holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# The sketch that finds hot keys sees about this many rows of a key that has `HOT_KEY_ROWS`.
+_SAMPLED_PER_HOT_KEY = 8
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -42,23 +43,37 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Column | str, how: str = "left"
+) -> DataFrame:
     """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with one or a few rows per key.
 
-    The table is broadcast if it fits. Otherwise the rows of hot keys are dealt out by `row_key`, which
-    should differ from row to row, and the table's rows for just those keys are copied to every share.
+    The table is broadcast if it fits. Otherwise the rows of each hot key are dealt out by `row_key`, which
+    should differ from row to row, and the table's rows for that key are copied to each of its shares.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    shares = 4 * task_count(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = counts.where(F.col("count") >= max(HOT_KEY_ROWS, shares)).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hot:
+    if not (hot := hot_key_shares(rows, keys)):
         return rows.join(table, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin([row.hash for row in hot])
-    dealt = rows.withColumn("_share", F.when(is_hot, F.pmod(F.hash(row_key), F.lit(shares))).otherwise(0))
-    copied = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))))
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    hashes, entries = ", ".join(f"{code}L" for code in hot), ", ".join(f"{code}L, {n}" for code, n in hot.items())
+    shares = F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
+    dealt = rows.withColumn("_share", F.pmod(F.hash(row_key), shares))
+    copied = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*keys, "_share"], how).drop("_share")
+
+
+def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By its hash, into how many shares each key must be cut so that none exceeds half the rows of a task.
+
+    Keys are counted in a thin sample, so next to nothing is shuffled. Fewer than two keys per task can be
+    that heavy, which bounds both the result and the copies that the shares cost. The heaviest come first.
+    """
+    most_shares = 2 * task_count(rows.sparkSession)
+    rate = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    heaviest = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(1 + most_shares)
+    share = max(rate * HOT_KEY_ROWS, heaviest[0]["count"] / most_shares) if heaviest else 0
+    return {code: math.ceil(count / share) for code, count in heaviest[1:] if count > share}
