@@ -1,8 +1,9 @@
 """The command line: one subcommand per job.
 
 A TOPIC is a folder or `kafka://host:port/name`. PICTURES is a Parquet table of downloaded pictures, and
-without it they are fetched over HTTP. Results are printed unless `--output` names a folder for them.
-Streams keep running, or with `--once`, stop when they have caught up.
+without it they are fetched over HTTP. With `--store`, all writes to the keyed table also reach an outside
+store, and a TABLE that is only read may be `store://`. Without `--output`, only the first 20 rows of a result
+are printed, with long cells cut. Streams keep running, or with `--once`, stop when they have caught up.
 """
 
 from __future__ import annotations
@@ -11,31 +12,40 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profilemill import schemas
-from profilemill.jobs import editor, polling, training, vectors
+from profilemill.jobs import editor, polling, training, validation, vectors
 from profilemill.jobs.end_to_end import run_all_stages
+from profilemill.jobs.erasure import erase_deleted
+from profilemill.jobs.repairs import Quarantine, replay_repairs
 from profilemill.operators import edits, vocabulary
+from profilemill.operators.changes import MessageOrder
+from profilemill.operators.drift import feature_drift
 from profilemill.operators.examples import training_sample
 from profilemill.operators.fitting import BATCH_SIZE, EPOCHS, TrainingSettings
+from profilemill.operators.history import edit_audit
+from profilemill.operators.links import download_failures
 from profilemill.operators.messages import messages_from_table
-from profilemill.operators.neighbors import NEIGHBORS
-from profilemill.operators.pictures import from_image_source
+from profilemill.operators.neighbors import MAX_CELLS, NEIGHBORS
+from profilemill.operators.pictures import MAX_PIXELS_SETTING, from_image_source
 from profilemill.operators.scoring import Scorer
 from profilemill.plans.catalog import find_query
 from profilemill.runtime import build_session, materialize, small_frame, spread
 from profilemill.sources.feeds import FileFeed
+from profilemill.sources.http import HttpClient
 from profilemill.sources.locations import Location, Versions
 from profilemill.sources.model_store import load_base_model, load_model
+from profilemill.sources.outside_store import OutsideStore
 from profilemill.sources.picture_hosts import LivePictures, PictureHost, StoredPictures, read_image_folder
 from profilemill.sources.profile_table import ProfileTable
 from profilemill.sources.sinks import ConsoleSink, FolderSink, Sink
 from profilemill.sources.text_lines import read_numbered_lines
 from profilemill.sources.topics import FolderTopic, KafkaTopic
 from profilemill.streaming import monitors
+from profilemill.streaming.consumers import keep_store_current
 from profilemill.streaming.ingest import start_edits, start_ingest
 from profilemill.streaming.learning import start_learning
 from profilemill.streaming.producer import run_producer
@@ -43,12 +53,37 @@ from profilemill.streaming.resends import start_dropping_resends
 from profilemill.streaming.runner import CATCH_UP, Trigger, every, finish
 from profilemill.streaming.scoring import SCORING_SECONDS, start_scoring, start_scoring_unlabelled
 
+# The values of an option that may be repeated, each given as KEY=VALUE.
+Pairs = list[tuple[str, str]]
+
+
+def _option(help_text: str, default: object = None):
+    return field(default=default, metadata={"help": help_text})
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The options that every subcommand takes."""
+
+    show_rows: int | None = _option("how many rows to print when there is no --output")
+    full_cells: bool = _option("print long cells without cutting them", False)
+    batch_bytes: int | None = _option("how much of a folder a stream takes per batch")
+    batch_messages: int | None = _option("how many messages a stream takes from Kafka per batch")
+    kafka_option: Pairs | None = _option("an option of the Kafka connector, such as kafka.max.block.ms=5000")
+    store: str | None = _option("the Spark format of an outside store, such as org.apache.spark.sql.cassandra")
+    store_option: Pairs | None = _option("an option of that store, such as table=profiles")
+    max_download_bytes: int | None = _option("give up larger downloads with the error too_large")
+    max_pixels: int | None = _option("give larger pictures the error too_large instead of unpacking them")
+
 
 class Commands:
     """Each public method is a subcommand. Parameters without a default are positional, the others options."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, settings: Settings = Settings()):
+        self._spark, self._settings = spark, settings
+        self._client = HttpClient(max_bytes=settings.max_download_bytes)
+        if settings.max_pixels:
+            spark.conf.set(MAX_PIXELS_SETTING, settings.max_pixels)
 
     def poll(
         self,
@@ -57,13 +92,14 @@ class Commands:
         folder: Location,
         seconds: float = polling.RUN_SECONDS,
         per_second: float = polling.CALLS_PER_SECOND,
+        calls: int | None = None,
     ) -> None:
-        """Poll the profile service for a while, keep its responses in FOLDER, and publish the profiles."""
-        polling.poll(url, self._topic(topic), folder, seconds, per_second)
+        """Poll the profile service for a while, keep its responses in FOLDER, and publish the profiles as they come."""
+        polling.poll(polling.PollingRun(url, seconds, per_second, calls), self._topic(topic), folder, self._client)
 
     def publish(self, source: Location, topic: str, folder: Location, time_limit: float | None = None) -> None:
         """Publish the profiles in stored responses. FOLDER holds the checkpoint and the skipped responses."""
-        responses, skipped = FileFeed(source, schemas.API_RESPONSES), FolderSink(folder / "skipped")
+        responses, skipped = self._feed(source, schemas.API_RESPONSES), FolderSink(folder / "skipped")
         run_producer(responses, self._topic(topic), skipped, folder / "checkpoint", time_limit)
 
     def ingest(
@@ -74,11 +110,17 @@ class Commands:
         name: str | None = None,
         model: Location | None = None,
         pictures: Location | None = None,
+        by_offset: bool = False,
         once: bool = False,
     ) -> None:
-        """Upsert the topic into the keyed table; with a model, store a prediction for each profile too."""
-        scorer = _scorer(model, pictures) if model else None
-        finish(start_ingest(self._topic(topic), ProfileTable(table, name), checkpoint, _trigger(once), scorer=scorer))
+        """Upsert the topic into the keyed table; with a model, store a prediction for each profile too.
+
+        Writes apply in time order, which the editor can share. With --by-offset, the last to arrive wins instead.
+        """
+        order = MessageOrder.ARRIVAL if by_offset else MessageOrder.SEND_TIME
+        scorer = self._scorer(model, pictures) if model else None
+        feed, target = self._topic(topic), self._table(table, name)
+        finish(start_ingest(feed, target, checkpoint, _trigger(once), order=order, scorer=scorer))
 
     def drop_resends(self, topic: str, output_topic: str, checkpoint: Location, once: bool = False) -> None:
         """Copy a topic without the messages that producers sent again."""
@@ -95,7 +137,7 @@ class Commands:
     ) -> None:
         """Keep hourly counts, write activity and, with a model, daily agreement current in FOLDER."""
         feed, trigger, checkpoints = self._topic(topic), _trigger(once, seconds), folder / "checkpoints"
-        scorer = _scorer(model, pictures) if model else None
+        scorer = self._scorer(model, pictures) if model else None
         streams = [
             monitors.start_hourly_counts(feed, folder / "hourly", checkpoints / "hourly", trigger),
             monitors.start_activity_log(feed, folder / "activity", checkpoints / "activity", trigger),
@@ -110,21 +152,49 @@ class Commands:
 
     def edit(self, table: Location, requests: Location) -> None:
         """Apply a log of inserts, updates and deletes to the keyed table."""
-        editor.apply_edits(ProfileTable(table), requests.read_table(schemas.EDIT_REQUESTS))
+        editor.apply_edits(self._table(table), requests.read_table(schemas.EDIT_REQUESTS))
 
     def edit_stream(self, table: Location, requests: Location, checkpoint: Location, once: bool = False) -> None:
         """Apply edit requests as they arrive in a folder."""
-        finish(start_edits(FileFeed(requests, schemas.EDIT_REQUESTS), ProfileTable(table), checkpoint, _trigger(once)))
+        finish(start_edits(self._feed(requests, schemas.EDIT_REQUESTS), self._table(table), checkpoint, _trigger(once)))
+
+    def sync_store(self, topic: str, requests: Location, folder: Location, once: bool = False) -> None:
+        """Keep the outside store current from the topic and a folder of edit requests. FOLDER holds the state."""
+        feeds = self._topic(topic), self._feed(requests, schemas.EDIT_REQUESTS)
+        keep_store_current(self._store(), *feeds, folder, _trigger(once))
+
+    def replay(self, quarantine: Location, repairs: Location, table: Location) -> None:
+        """Write repaired dead letters to the keyed table. Ingest's QUARANTINE is TABLE/rejected_messages."""
+        letters = Quarantine(quarantine)
+        replay_repairs(letters, repairs.read_table(schemas.MESSAGE_REPAIRS), self._table(table))
+        letters.outcomes().groupBy("resolved", "reason").count().show()
+        print(f"{letters.unmatched_repairs().count()} repairs match no dead letter; see {letters.replays.latest()}")
+
+    def erase(self, messages: Location, requests: Location, responses: Location, output: Location) -> None:
+        """Copy the three archives to OUTPUT without the deleted profiles, with a receipt for each profile."""
+        erase_deleted(messages.read_table(), requests.read_table(), responses.read_table(), output)
+
+    def audit(self, export: Location, topic: str, requests: Location, output: Location | None = None) -> None:
+        """Show every value that each edit request changed. EXPORT is the table before all messages and requests."""
+        writes = self._topic(topic).read(), requests.read_table(schemas.EDIT_REQUESTS)
+        self._sink(output).append(edit_audit(export.read_table(schemas.PROFILES), *writes))
+
+    def failures(
+        self, responses: Location, topic: str, pictures: Location | None = None, output: Location | None = None
+    ) -> None:
+        """Give the cause of every failed download among the poller's RESPONSES and the topic's pictures."""
+        messages = self._topic(topic).read()
+        self._sink(output).append(download_failures(responses.read_table(), messages, self._host(pictures)))
 
     def list_profiles(self, table: Location, output: Location | None = None) -> None:
         """List the keyed table."""
-        _sink(output).append(edits.listing(ProfileTable(table).read()))
+        self._sink(output).append(edits.listing(self._profiles(table)))
 
     def lookup(self, table: Location, requests: Location, output: Location | None = None) -> None:
         """Answer a table of read requests from the keyed table."""
         asked = requests.read_table(schemas.LOOKUP_REQUESTS)
-        profiles = ProfileTable(table).read(wanted=asked.selectExpr("lower(target_id) AS id"))
-        _sink(output).append(edits.answer_lookups(asked, profiles))
+        profiles = self._profiles(table, wanted=asked.selectExpr("lower(target_id) AS id"))
+        self._sink(output).append(edits.answer_lookups(asked, profiles))
 
     def compact(self, table: Location) -> None:
         """Fold the keyed table's changes, and print the folders that it no longer needs."""
@@ -132,7 +202,7 @@ class Commands:
 
     def republish(self, table: Location, topic: str) -> None:
         """Publish every profile of the keyed table, to fill a topic for a new consumer."""
-        self._topic(topic).append(messages_from_table(ProfileTable(table).read()))
+        self._topic(topic).append(messages_from_table(self._profiles(table)))
 
     def extract_features(self, pictures: Location, backbone: Location, output: Location) -> None:
         """Store the pooled features of a table of pictures. BACKBONE is an .onnx file or a model to take it from."""
@@ -149,28 +219,62 @@ class Commands:
         batch_size: int = BATCH_SIZE,
         seed: int = 0,
         sample: int | None = None,
+        workers: int | None = None,
         no_augment: bool = False,
     ) -> None:
         """Train a classifier and save it in MODEL. BACKBONE is an .onnx file or a model to take it from."""
-        profiles = ProfileTable(table).read()
+        profiles = self._profiles(table)
         chosen = training_sample(profiles, sample) if sample else profiles
-        training_set = training.TrainingSet.prepare(chosen, _host(pictures), load_base_model(backbone))
-        settings = TrainingSettings(epochs, batch_size, seed, augment=not no_augment)
+        training_set = self._examples(chosen, pictures, backbone)
+        settings = TrainingSettings(epochs, batch_size, seed, augment=not no_augment, workers=workers)
         training.train_classifier(training_set, model, settings)
 
     def finetune(
         self, table: Location, model: Location, tuned: Location, pictures: Location | None = None, steps: int = EPOCHS
     ) -> None:
         """Go on training the head of MODEL, saving it in TUNED and resuming from there."""
-        training_set = training.TrainingSet.prepare(ProfileTable(table).read(), _host(pictures), load_model(model))
-        training.finetune(training_set, tuned, steps)
+        training.finetune(self._examples(self._profiles(table), pictures, model), tuned, steps)
+
+    def cross_validate(
+        self,
+        table: Location,
+        backbone: Location,
+        output: Location,
+        pictures: Location | None = None,
+        folds: int = validation.FOLDS,
+        epochs: int = EPOCHS,
+        batch_size: int = BATCH_SIZE,
+        seed: int = 0,
+    ) -> None:
+        """Measure a fresh head on pictures that it has not seen, and write its scores and metrics to OUTPUT."""
+        settings = TrainingSettings(epochs, batch_size, seed, augment=False)
+        validation.cross_validate(self._examples(self._profiles(table), pictures, backbone), output, settings, folds)
+
+    def drift(
+        self,
+        table: Location,
+        topic: str,
+        model: Location,
+        pictures: Location | None = None,
+        output: Location | None = None,
+    ) -> None:
+        """Compare each day's pictures on the topic with the training pictures, feature by feature."""
+        scorer = self._scorer(model, pictures)
+        self._sink(output).append(feature_drift(self._profiles(table), self._topic(topic).read(), scorer))
 
     def learn_stream(
-        self, topic: str, model: Location, folder: Location, pictures: Location | None = None, once: bool = False
+        self,
+        topic: str,
+        model: Location,
+        folder: Location,
+        pictures: Location | None = None,
+        workers: int | None = None,
+        once: bool = False,
     ) -> None:
         """Score the topic and keep learning from it. FOLDER holds the scores and each version of the model."""
-        feed, scorer, scores = self._topic(topic), _scorer(model, pictures), FolderSink(folder / "scores")
-        finish(start_learning(feed, scorer, folder / "model", scores, folder / "checkpoint", _trigger(once)))
+        feed, scorer, scores = self._topic(topic), self._scorer(model, pictures), FolderSink(folder / "scores")
+        models, checkpoint = folder / "model", folder / "checkpoint"
+        finish(start_learning(feed, scorer, models, scores, checkpoint, _trigger(once), workers=workers))
 
     def score_stream(
         self,
@@ -185,8 +289,8 @@ class Commands:
     ) -> None:
         """Classify the picture of each profile on the topic."""
         start = start_scoring_unlabelled if only_unlabelled else start_scoring
-        scorer = _scorer(model, pictures)
-        finish(start(self._topic(topic), scorer, checkpoint, _sink(output), _trigger(once, seconds)))
+        scorer = self._scorer(model, pictures)
+        finish(start(self._topic(topic), scorer, checkpoint, self._sink(output), _trigger(once, seconds)))
 
     def score_urls(
         self,
@@ -201,11 +305,11 @@ class Commands:
         scaled = replace(loaded, scaling=scaling or loaded.scaling)
         scaled.check()
         requests = urls.read_table(schemas.SCORE_REQUESTS)
-        _sink(output).append(Scorer(scaled, _host(pictures)).score(requests, "request_id", "url"))
+        self._sink(output).append(Scorer(scaled, self._host(pictures)).score(requests, "request_id", "url"))
 
     def backfill(self, table: Location, model: Location, pictures: Location | None = None) -> None:
         """Fill in the predictions that nobody has typed, and print the outcomes' counts."""
-        editor.fill_predictions(ProfileTable(table), _scorer(model, pictures)).groupBy("outcome").count().show()
+        editor.fill_predictions(self._table(table), self._scorer(model, pictures)).groupBy("outcome").count().show()
 
     def run_all(
         self,
@@ -218,26 +322,28 @@ class Commands:
     ) -> None:
         """Ingest, train and score in one run that can be restarted. FOLDER holds all three results."""
         settings = TrainingSettings(epochs, augment=not no_augment)
-        run_all_stages(self._topic(topic), _host(pictures), load_base_model(backbone), folder, settings)
+        run_all_stages(self._topic(topic), self._host(pictures), load_base_model(backbone), folder, settings)
 
     def decode_folder(self, folder: Location, output: Location | None = None) -> None:
         """Decode a folder of JPEG or other picture files to RGB pixels."""
-        _sink(output).append(from_image_source(read_image_folder(folder)))
+        self._sink(output).append(from_image_source(read_image_folder(folder)))
 
     def load_vectors(self, lines: Location, output: Location, dimension: int = vocabulary.DIMENSION) -> None:
         """Store the vocabulary of LINES: a text file of word vectors, or a .parquet table of its lines."""
         vectors.store_vocabulary(_vector_lines(lines), output, dimension)
 
-    def index_vectors(self, source: Location, index: Location, dimension: int = vocabulary.DIMENSION) -> None:
+    def index_vectors(
+        self, source: Location, index: Location, dimension: int = vocabulary.DIMENSION, max_cells: int = MAX_CELLS
+    ) -> None:
         """Save a search index of SOURCE: a stored vocabulary, or lines as for load-vectors."""
-        vectors.store_index(_vocabulary(source, dimension), index)
+        vectors.store_index(_vocabulary(source, dimension), index, max_cells=max_cells)
 
     def lookup_words(
         self, source: Location, words: list[str], dimension: int = vocabulary.DIMENSION, output: Location | None = None
     ) -> None:
         """Give the vector of each of WORDS in SOURCE: a stored vocabulary, or lines as for load-vectors."""
         asked = small_frame(self._spark, zip(words), "word string")
-        _sink(output, len(words)).append(vocabulary.attach_vectors(asked, _vocabulary(source, dimension), "word"))
+        self._sink(output, len(words)).append(vocabulary.attach_vectors(asked, _vocabulary(source, dimension), "word"))
 
     def similar_words(
         self,
@@ -246,39 +352,58 @@ class Commands:
         neighbors: int = NEIGHBORS,
         dimension: int = vocabulary.DIMENSION,
         index: Location | None = None,
+        unknown_words: Location | None = None,
         output: Location | None = None,
     ) -> None:
         """Find the nearest words, by cosine, of each of WORDS in SOURCE: exactly, or through a saved index."""
         asked, saved = small_frame(self._spark, zip(words), "word string"), index and vectors.load_index(index)
-        found = vectors.similar_words(_vocabulary(source, dimension), asked, neighbors, saved)
-        _sink(output, len(words) * neighbors).append(found.orderBy("word", "rank"))
+        found = vectors.similar_words(_vocabulary(source, dimension), asked, neighbors, saved, unknown_words)
+        self._sink(output, len(words) * neighbors).append(found.orderBy("word", "rank"))
 
     def query(self, name: str, data_dir: str, output: Location | None = None) -> None:
         """Run one of the ready-made queries on a folder of tables."""
-        _sink(output).append(find_query(name)(self._spark, data_dir))
+        self._sink(output).append(find_query(name)(self._spark, data_dir))
 
     def _topic(self, address: str) -> FolderTopic | KafkaTopic:
-        if address.startswith("kafka://"):
-            return KafkaTopic(self._spark, *address.removeprefix("kafka://").split("/", 1))
-        return FolderTopic(Location(self._spark, address))
+        if not address.startswith("kafka://"):
+            return FolderTopic(Location(self._spark, address), bytes_per_batch=self._settings.batch_bytes)
+        options = dict(self._settings.kafka_option or ())
+        if self._settings.batch_messages:
+            options["maxOffsetsPerTrigger"] = str(self._settings.batch_messages)
+        return KafkaTopic(self._spark, *address.removeprefix("kafka://").split("/", 1), options)
 
+    def _feed(self, folder: Location, schema: str) -> FileFeed:
+        return FileFeed(folder, schema, bytes_per_batch=self._settings.batch_bytes)
 
-def _trigger(once: bool, seconds: float = 0) -> Trigger:
-    return CATCH_UP if once else every(seconds)
+    def _store(self) -> OutsideStore:
+        if not self._settings.store:
+            raise ValueError("this needs an outside store: name its format with --store")
+        return OutsideStore(self._spark, self._settings.store, dict(self._settings.store_option or ()))
+
+    def _table(self, folder: Location, name: str | None = None) -> ProfileTable:
+        return ProfileTable(folder, name, self._store() if self._settings.store else None)
 
+    def _profiles(self, table: Location, wanted: DataFrame | None = None) -> DataFrame:
+        return self._store().read() if table.path == "store:" else ProfileTable(table).read(wanted)
 
-def _sink(output: Location | None, rows_in_full: int | None = None) -> Sink:
-    if output:
-        return FolderSink(output)
-    return ConsoleSink(rows_in_full, truncate=False) if rows_in_full else ConsoleSink()
+    def _sink(self, output: Location | None, rows_in_full: int | None = None) -> Sink:
+        if output:
+            return FolderSink(output)
+        rows = self._settings.show_rows or rows_in_full or ConsoleSink.shown_rows
+        return ConsoleSink(rows, truncate=not (self._settings.full_cells or rows_in_full))
 
+    def _host(self, pictures: Location | None) -> PictureHost:
+        return StoredPictures(pictures.read_table(schemas.PICTURE_FILES)) if pictures else LivePictures(self._client)
 
-def _host(pictures: Location | None) -> PictureHost:
-    return StoredPictures(pictures.read_table(schemas.PICTURE_FILES)) if pictures else LivePictures()
+    def _scorer(self, model: Location, pictures: Location | None) -> Scorer:
+        return Scorer(load_model(model), self._host(pictures))
 
+    def _examples(self, profiles: DataFrame, pictures: Location | None, model: Location) -> training.TrainingSet:
+        return training.TrainingSet.prepare(profiles, self._host(pictures), load_base_model(model)).require_examples()
 
-def _scorer(model: Location, pictures: Location | None) -> Scorer:
-    return Scorer(load_model(model), _host(pictures))
+
+def _trigger(once: bool, seconds: float = 0) -> Trigger:
+    return CATCH_UP if once else every(seconds)
 
 
 def _vector_lines(lines: Location) -> DataFrame:
@@ -295,6 +420,11 @@ class _Path(str):
     """An argument that becomes a `Location` once there is a session."""
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _ARGUMENT_KINDS = {
     "str": {},
     "int": {"type": int},
@@ -302,6 +432,7 @@ _ARGUMENT_KINDS = {
     "bool": {"action": "store_true"},
     "list[str]": {"nargs": "+"},
     "Location": {"type": _Path},
+    "Pairs": {"type": _key_and_value, "action": "append", "metavar": "KEY=VALUE"},
 }
 
 
@@ -312,6 +443,10 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]
             parser.add_argument(name, metavar=name.upper(), **kind)
         else:
             parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **kind)
+    general = parser.add_argument_group("general options")
+    for option in fields(Settings):
+        kind = _ARGUMENT_KINDS[option.type.removesuffix(" | None")]
+        general.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **option.metadata, **kind)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -319,8 +454,8 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
         if not name.startswith("_"):
-            summary = command.__doc__
-            subparser = subcommands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+            summary = command.__doc__.splitlines()[0]
+            subparser = subcommands.add_parser(name.replace("_", "-"), help=summary, description=command.__doc__)
             subparser.set_defaults(command=command)
             _add_arguments(subparser, command)
     return parser
@@ -331,5 +466,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("profilemill").setLevel(logging.INFO)
     spark, command = SparkSession.getActiveSession() or build_session(), arguments.pop("command")
+    settings = Settings(**{option.name: arguments.pop(option.name) for option in fields(Settings)})
     located = {name: Location(spark, value) if isinstance(value, _Path) else value for name, value in arguments.items()}
-    command(Commands(spark), **located)
+    command(Commands(spark, settings), **located)

@@ -10,6 +10,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -22,8 +23,13 @@ except ImportError:
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 COLOUR_TYPES = {0: ("grey", 1), 2: ("rgb", 3), 3: ("palette", 1), 4: ("grey_alpha", 2), 6: ("rgba", 4)}
 
-# A few kilobytes can unpack to gigabytes. The tensor of a larger picture would not fit into a Spark row.
-MAX_PIXELS = 1 << 27
+if Image:
+    # Pillow would call large pictures damaged. A limit is for the caller to set.
+    Image.MAX_IMAGE_PIXELS = None
+
+
+class PictureTooLarge(Exception):
+    """A picture has more pixels than the caller allows."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,32 +45,47 @@ class Picture:
         return self.pixels[..., :3] if self.pixels.shape[2] >= 3 else self.pixels[..., [0, 0, 0]]
 
 
-def decode_picture(payload: bytes) -> Picture | None:
-    """The picture in `payload`, or None if the bytes are cut, damaged or no picture at all."""
+def can_decode_jpeg() -> bool:
+    return Image is not None
+
+
+def decode_picture(payload: bytes, max_pixels: int | None = None) -> Picture | None:
+    """The picture in `payload`, or None if the bytes are cut, damaged or no picture at all.
+
+    A few kilobytes can unpack to gigabytes, so beyond `max_pixels` it raises `PictureTooLarge` before unpacking.
+    """
     if not payload.startswith(PNG_SIGNATURE):
-        return _decode_with_pillow(payload)
+        return _decode_with_pillow(payload, max_pixels)
     try:
-        return _decode_png(payload)
-    except (ValueError, LookupError, struct.error, zlib.error):
+        return _decode_png(payload, max_pixels)
+    except (ValueError, LookupError, OverflowError, struct.error, zlib.error):
         return None
 
 
-def _decode_with_pillow(payload: bytes) -> Picture | None:
+def _check_size(width: int, height: int, max_pixels: int | None) -> None:
+    if max_pixels and width * height > max_pixels:
+        raise PictureTooLarge(f"{width} x {height} pixels")
+
+
+def _decode_with_pillow(payload: bytes, max_pixels: int | None) -> Picture | None:
     if Image is None:
         return None
     try:
-        return Picture("rgb", np.asarray(Image.open(io.BytesIO(payload)).convert("RGB")))
-    except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
+        image = Image.open(io.BytesIO(payload))
+        _check_size(*image.size, max_pixels)
+        return Picture("rgb", np.asarray(image.convert("RGB")))
+    except (OSError, ValueError, SyntaxError):
         return None
 
 
-def _decode_png(payload: bytes) -> Picture | None:
+def _decode_png(payload: bytes, max_pixels: int | None) -> Picture | None:
     (first, header), *chunks = _chunks(payload)
     width, height, depth, colour_type, compression, filtering, interlaced = struct.unpack(">IIBBBBB", header)
-    if first != b"IHDR" or compression or filtering or not 0 < width * height <= MAX_PIXELS:
+    if first != b"IHDR" or compression or filtering or not width * height:
         raise ValueError("bad header")
+    _check_size(width, height, max_pixels)
     if depth != 8 or interlaced:
-        return _decode_with_pillow(payload)
+        return _decode_with_pillow(payload, max_pixels)
     mode, channels = COLOUR_TYPES[colour_type]
     line_bytes = 1 + width * channels
     inflater = zlib.decompressobj()
@@ -97,29 +118,33 @@ def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
     if filters.max() > 4:
         raise ValueError("unknown filter")
     pixels = lines[:, 1:].reshape(len(lines), -1, channels).copy()
+    if filters.max() > 2:
+        pixels[filters == 0] = np.diff(pixels[filters == 0], axis=1, prepend=np.uint8(0))
+        return _restore_by_diagonals(pixels, np.maximum(filters, 1))
     pixels[filters == 1] = pixels[filters == 1].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(filters > 1).tolist():
-        above = pixels[y - 1] if y else np.zeros_like(pixels[0])
-        if filters[y] == 2:
-            pixels[y] += above
-        else:
-            restore = _restore_mean if filters[y] == 3 else _restore_paeth
-            pixels[y].T[:] = [list(restore(*pair)) for pair in zip(pixels[y].T.tolist(), above.T.tolist())]
+    for y in np.flatnonzero(filters[1:] == 2).tolist():
+        pixels[y + 1] += pixels[y]
     return pixels
 
 
-def _restore_mean(differences: list[int], above: list[int]) -> Iterator[int]:
-    left = 0
-    for difference, up in zip(differences, above):
-        left = (difference + (left + up) // 2) & 255
-        yield left
-
-
-def _restore_paeth(differences: list[int], above: list[int]) -> Iterator[int]:
-    left = corner = 0
-    for difference, up in zip(differences, above):
-        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        if off_left > off_up or off_left > off_corner:
-            left = up if off_up <= off_corner else corner
-        left, corner = (difference + left) & 255, up
-        yield left
+@cache
+def _predictions() -> np.ndarray:
+    """What the filters 1 to 4 predict, by left and upper neighbour. All three count from the corner between them."""
+    left, up = np.mgrid[-255:256, -255:256]
+    paeth = np.choose(np.argmin(np.abs([up, left, left + up]), axis=0), [left, up, 0])
+    return np.stack([left, up, (left + up) // 2, paeth]).astype(np.uint8)
+
+
+def _restore_by_diagonals(differences: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """The pixels of an anti-diagonal depend only on the two before it, so each is restored in one step."""
+    height, width, channels = differences.shape
+    framed = np.pad(differences, ((1, 0), (1, 0), (0, 0)))
+    cells, table = framed.reshape(-1, channels), _predictions()
+    origins = np.ravel_multi_index((filters - 1, 255, 255), table.shape)[:, None]
+    side = np.intp(table.shape[2])
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        start, stop = top * width + diagonal, (bottom - 1) * width + diagonal + 1
+        corner, up, left, own = (cells[start + skip : stop + skip : width] for skip in (0, 1, width + 1, width + 2))
+        own += corner + table.take(origins[top:bottom] + left * side + up - corner * (side + 1))
+    return framed[1:, 1:]

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A name that no document can know.
+_SEAL = f"seal{uuid4().hex[-15:]}"
+
 
 def evaluated_once(expensive: Column) -> Column:
     """The same value, through a one-row generator.
@@ -17,20 +22,41 @@ def evaluated_once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column, json_type: str) -> DataFrame:
-    """Add the column `name`: `text` parsed as `json_type`, or null unless it is one whole value of that type.
+def with_parsed(rows: DataFrame, name: str, text: Column, fields: str | None = None) -> DataFrame:
+    """Add the column `name`: the `fields` of `text`, or null unless it is exactly one JSON object.
 
-    By itself, `from_json` stops after the first value and returns what it could save of a broken one. So
-    the text is parsed as a field of an object whose last key must be reached without any error.
+    `fields` is a list of names and types. Without it, the result is a map of all keys to their text.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    frame_type = f"value {json_type}, closed boolean, broken string"
-    frame = F.from_json(framed, frame_type, {**STRICT, "columnNameOfCorruptRecord": "broken"})
+    object_type = f"struct<{fields}, {_SEAL} string>" if fields else "map<string, string>"
+    frame = _sealed(text, object_type, f'{{"{_SEAL}":""}}')
+    return rows.withColumn("_frame", evaluated_once(frame)).selectExpr(
+        "* EXCEPT (_frame)", f"IF({_is_whole(f'.{_SEAL} IS NOT NULL')}, _frame.{_SEAL}[0], NULL) AS {name}"
+    )
+
+
+def with_is_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column `name`, which is true if `text` is exactly one JSON value of any type."""
+    frame, sealed = _sealed(text, "string", f'"{_SEAL}"'), f" = '{_SEAL}'"
     return rows.withColumn("_frame", evaluated_once(frame)).selectExpr(
-        "* EXCEPT (_frame)", f"IF(_frame.closed AND _frame.broken IS NULL, _frame.value, NULL) AS {name}"
+        "* EXCEPT (_frame)", f"{_is_whole(sealed)} AS {name}"
     )
 
 
+def _sealed(text: Column, value_type: str, seal: str) -> Column:
+    """Parse `text` as the first of an array of two values, the second being a seal.
+
+    By itself, `from_json` stops after the first value and returns what it could save of a broken one. Here, text
+    that is more or less than one value moves the seal or breaks the array, and it cannot forge either.
+    """
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    options = {**STRICT, "columnNameOfCorruptRecord": "broken"}
+    return F.from_json(framed, f"{_SEAL} array<{value_type}>, broken string", options)
+
+
+def _is_whole(is_seal: str) -> str:
+    return f"_frame.broken IS NULL AND get(_frame.{_SEAL}, 1){is_seal}"
+
+
 def mark_strings(document: Column) -> Column:
     """A JSON document in which every string, and no other value, starts with a space.
 

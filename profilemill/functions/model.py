@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from typing import Protocol
@@ -20,8 +21,8 @@ class InvalidModel(ValueError):
 
 
 class Backbone(Protocol):
-    def feature_map(self, planes: np.ndarray) -> np.ndarray:
-        """Features by row, column and channel, for the scaled planes of one picture."""
+    def feature_maps(self, batch: Sequence[np.ndarray]) -> np.ndarray:
+        """Features by picture, row, column and channel, for the scaled planes of a batch of pictures."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,30 +39,37 @@ class PatchBackbone:
         slices = channels * (4 if height % 4 == 0 else 1)
         return self.kernel.transpose(2, 0, 1, 3).reshape(slices, -1, outputs)
 
-    def feature_map(self, planes: np.ndarray) -> np.ndarray:
+    def feature_maps(self, batch: Sequence[np.ndarray]) -> np.ndarray:
+        return (np.stack([self._convolve(planes) for planes in batch]) + self.bias).clip(0, 6)
+
+    def _convolve(self, planes: np.ndarray) -> np.ndarray:
         height, width, channels, _ = self.kernel.shape
         rows, columns = planes.shape[1] // height, planes.shape[2] // width
         slices = len(self._kernel_slices)
         patches = planes.reshape(channels, rows, slices // channels, -1, columns, width)
         patches = patches.transpose(0, 2, 1, 4, 3, 5).reshape(slices, rows * columns, -1)
-        return ((patches @ self._kernel_slices).sum(axis=0) + self.bias).clip(0, 6).reshape(rows, columns, -1)
+        return (patches @ self._kernel_slices).sum(axis=0).reshape(rows, columns, -1)
 
 
 @dataclass(frozen=True)
 class OnnxBackbone:
     """A pretrained network without its top, such as MobileNetV2, as the content of an ONNX file.
 
-    Its input and its first output have four axes, with the channels second or last.
+    Its input and its first output have four axes, with the channels second or last. A network that was
+    exported for a fixed number of pictures gets its batches in parts of that size.
     """
 
     graph: bytes
 
-    def feature_map(self, planes: np.ndarray) -> np.ndarray:
+    def feature_maps(self, batch: Sequence[np.ndarray]) -> np.ndarray:
         session = _onnx_session(self.graph)
         source = session.get_inputs()[0]
-        if source.shape[1] == 3:
-            return session.run(None, {source.name: planes[None]})[0][0].transpose(1, 2, 0)
-        return session.run(None, {source.name: np.stack(planes, axis=-1)[None]})[0][0]
+        channels_last = source.shape[1] != 3
+        pictures = np.stack(batch).transpose(0, 2, 3, 1) if channels_last else np.stack(batch)
+        step = source.shape[0] if isinstance(source.shape[0], int) else len(batch)
+        parts = (pictures.take(range(at, at + step), axis=0, mode="clip") for at in range(0, len(batch), step))
+        maps = np.concatenate([session.run(None, {source.name: part})[0] for part in parts])[: len(batch)]
+        return maps if channels_last else maps.transpose(0, 2, 3, 1)
 
 
 @lru_cache(maxsize=2)
@@ -86,7 +94,7 @@ class Model:
     @classmethod
     def untrained(cls, backbone: Backbone, input_size: int = INPUT_SIZE, scaling: str = "unit") -> Model:
         """A backbone under a fresh head of matching width."""
-        channels = backbone.feature_map(np.zeros((3, input_size, input_size), np.float32)).shape[2]
+        channels = backbone.feature_maps([np.zeros((3, input_size, input_size), np.float32)]).shape[3]
         return cls(backbone, Head.fresh(channels, seed=0), input_size, scaling)
 
     def check(self) -> None:
@@ -94,7 +102,7 @@ class Model:
         if self.scaling not in SCALINGS:
             raise InvalidModel(f"unknown scaling '{self.scaling}'")
         try:
-            features = self.features(np.zeros((3, self.input_size, self.input_size), np.float32))
+            (features,) = self.features([np.zeros((3, self.input_size, self.input_size), np.float32)])
         except ValueError as error:
             raise InvalidModel(f"the backbone does not take RGB input of size {self.input_size}") from error
         if len(features) != self.head.inputs:
@@ -104,16 +112,17 @@ class Model:
         """The picture as RGB planes of the input size, not yet scaled."""
         return resize(to_planes(picture.rgb), self.input_size)
 
-    def feature_map(self, planes: np.ndarray) -> np.ndarray:
-        return self.backbone.feature_map(SCALINGS[self.scaling](planes))
+    def feature_maps(self, batch: Sequence[np.ndarray]) -> np.ndarray:
+        """The backbone's output for a batch of resized pictures."""
+        return self.backbone.feature_maps([SCALINGS[self.scaling](planes) for planes in batch])
 
-    def features(self, planes: np.ndarray) -> np.ndarray:
-        """The mean of each channel of the feature map."""
-        return self.feature_map(planes).mean(axis=(0, 1))
+    def features(self, batch: Sequence[np.ndarray]) -> np.ndarray:
+        """For each picture, the mean of each channel of its feature map."""
+        return self.feature_maps(batch).mean(axis=(1, 2))
 
     @cached_property
     def _precise_head(self) -> Head:
         return self.head.astype(np.float64)
 
-    def probability(self, features: np.ndarray) -> float:
-        return float(self._precise_head.probabilities(features[None])[0])
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        return self._precise_head.probabilities(features)

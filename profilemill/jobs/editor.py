@@ -15,15 +15,17 @@ from profilemill.sources.profile_table import ProfileTable
 
 def apply_edits(table: ProfileTable, requests: DataFrame, label: str | None = None) -> None:
     """Apply a log of inserts, updates and deletes in the order of their times, and quarantine the rest."""
+    table.settle_order(MessageOrder.SEND_TIME)
     table.quarantine("requests").append(rejected_edits(requests), label)
     table.write(edit_changes(accepted_edits(requests)), label)
 
 
 def merge_writers(table: ProfileTable, messages: DataFrame, requests: DataFrame) -> None:
     """Apply an archive of messages and a log of edits as if each had happened at its own time."""
+    order = table.settle_order(MessageOrder.SEND_TIME)
     with cached(triage_messages(messages)) as triaged:
         table.quarantine("messages").append(dead_letters(triaged))
-        table.write(message_changes(with_valid_id(triaged), MessageOrder.SEND_TIME))
+        table.write(message_changes(with_valid_id(triaged), order))
     apply_edits(table, requests)
 
 

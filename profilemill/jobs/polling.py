@@ -1,9 +1,10 @@
-"""Polling the profile service from many workers."""
+"""Polling the profile service from many workers, and publishing the profiles as they come in."""
 
 from __future__ import annotations
 
 import math
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,54 +15,69 @@ from profilemill.sources.feeds import FileFeed
 from profilemill.sources.http import HttpClient, download
 from profilemill.sources.locations import Location
 from profilemill.sources.sinks import FolderSink, Sink
-from profilemill.streaming.producer import run_producer
+from profilemill.streaming.producer import start_producer
 
 RUN_SECONDS = 60.0
 CALLS_PER_SECOND = 10.0
 
 # A request id is the second in which its run began, followed by the call's number in this many bits.
-_CALL_BITS = 30
+CALL_BITS = 30
 
 
-def schedule_calls(spark: SparkSession, url: str, start: float, seconds: float, per_second: float) -> DataFrame:
-    """`request_id, run_id, url, due`: evenly spaced calls, dealt out in turn to one worker per core."""
-    run_id, calls = int(start), math.ceil(seconds * per_second)
-    workers = spark.sparkContext.defaultParallelism
-    numbers = spark.range(calls).repartitionById(workers, (F.col("id") % workers).cast("int"))
-    return numbers.sortWithinPartitions("id").select(
-        (F.col("id") + (run_id << _CALL_BITS)).alias("request_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(url).alias("url"),
-        (F.col("id") / per_second + start).alias("due"),
-    )
+@dataclass(frozen=True)
+class PollingRun:
+    """Call `url` at a steady rate for `seconds`, or until `calls` have been made.
 
+    `{call}` in the URL stands for the number of the call, from 0, for services that hand out pages. Responses
+    are stored, and so become ready to publish, every `flush_seconds`.
+    """
 
-def call_and_publish(
-    calls: DataFrame, topic: Sink, folder: Location, client: HttpClient, deadline: float | None = None
-) -> None:
-    """Make the calls, keep every response in `folder`/responses, and publish the profiles in them.
+    url: str
+    seconds: float = RUN_SECONDS
+    per_second: float = CALLS_PER_SECOND
+    calls: int | None = None
+    flush_seconds: float = 5.0
 
-    Responses are stored before anything is published, so a retried task publishes nothing twice, and
-    what an interrupted run had stored is published by the next one.
-    """
-    responses = download(calls, client, deadline).selectExpr(
-        *("request_id", "run_id", "requested_at", "http_status", "elapsed_ms"),
-        "make_valid_utf8(string(payload)) AS body",
-    )
-    FolderSink(folder / "responses").append(responses)
-    stored = FileFeed(folder / "responses", schemas.API_RESPONSES)
-    run_producer(stored, topic, FolderSink(folder / "skipped", SKIPPED_RESPONSES), folder / "checkpoint")
+    def stretches(self) -> list[range]:
+        """The numbers of the calls between one flush and the next."""
+        numbers = range(math.ceil(self.seconds * self.per_second))[: self.calls]
+        step = math.ceil(self.flush_seconds * self.per_second)
+        return [numbers[first : first + step] for first in numbers[::step]]
+
+    def schedule(self, spark: SparkSession, numbers: range, start: float) -> DataFrame:
+        """`request_id, run_id, url, due`: evenly spaced calls, dealt out in turn to one worker per core."""
+        run_id, workers = int(start), min(len(numbers), spark.sparkContext.defaultParallelism)
+        own_calls = F.sequence("id", F.lit(numbers[-1]).cast("long"), F.lit(workers).cast("long"))
+        call = F.col("call")
+        return (
+            spark.range(numbers.start, numbers.start + workers, numPartitions=workers)
+            .select(F.explode(own_calls).alias("call"))
+            .select(
+                (call + (run_id << CALL_BITS)).alias("request_id"),
+                F.lit(run_id).cast("bigint").alias("run_id"),
+                F.replace(F.lit(self.url), F.lit("{call}"), call.cast("string")).alias("url"),
+                (call / self.per_second + start).alias("due"),
+            )
+        )
 
 
-def poll(
-    url: str,
-    topic: Sink,
-    folder: Location,
-    seconds: float = RUN_SECONDS,
-    per_second: float = CALLS_PER_SECOND,
-    client: HttpClient | None = None,
-) -> None:
-    """One polling run: call `url` at a steady rate for `seconds`, then publish what came back."""
-    start = time.time()
-    calls = schedule_calls(folder.spark, url, start, seconds, per_second)
-    call_and_publish(calls, topic, folder, client or HttpClient(), deadline=start + seconds)
+def poll(run: PollingRun, topic: Sink, folder: Location, client: HttpClient = HttpClient()) -> None:
+    """Make the calls of one run, keep every response in `folder`/responses, and publish their profiles meanwhile.
+
+    Responses are stored before they are published, so a retried task publishes nothing twice, and what an
+    interrupted run had stored is published by the next one. No call starts after the run's time is up.
+    """
+    responses = FolderSink(folder / "responses")
+    stored, skipped = FileFeed(responses.folder, schemas.API_RESPONSES), FolderSink(folder / "skipped", SKIPPED_RESPONSES)
+    producer = start_producer(stored, topic, skipped, folder / "checkpoint")
+    try:
+        start = time.time()
+        deadline = start + run.seconds
+        for numbers in run.stretches():
+            if time.time() >= deadline or not producer.isActive:
+                break
+            replies = download(run.schedule(folder.spark, numbers, start), client, deadline)
+            responses.append(replies.selectExpr("* EXCEPT (due, payload)", "make_valid_utf8(string(payload)) AS body"))
+        producer.processAllAvailable()
+    finally:
+        producer.stop()

@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame
 from profilemill import schemas
 from profilemill.functions.arrays import as_lists, as_matrix
 from profilemill.operators.clustering import CLUSTERS, assign_clusters, fit_clusters
-from profilemill.operators.neighbors import NEIGHBORS, WordIndex, exact_neighbors
+from profilemill.operators.neighbors import MAX_CELLS, NEIGHBORS, WordIndex, exact_neighbors
 from profilemill.operators.vocabulary import DIMENSION, first_vectors, parse_vector_lines, restricted_to, with_direction
-from profilemill.runtime import cached, materialize
+from profilemill.runtime import cached, materialize, work_folder
 from profilemill.sources.locations import Location, Versions
 from profilemill.sources.text_lines import read_numbered_lines
 
 log = logging.getLogger(__name__)
 
-_UNKNOWN_WORDS_LOGGED = 50
-
 
 def store_vocabulary(lines: DataFrame | Location, output: Location, dimension: int = DIMENSION) -> DataFrame:
     """Write and return the vocabulary of a table of numbered lines, or of a plain UTF-8 text file.
@@ -44,23 +42,32 @@ def load_vocabulary(folder: Location) -> DataFrame:
 
 
 def similar_words(
-    vocabulary: DataFrame, asked: DataFrame, k: int = NEIGHBORS, index: WordIndex | None = None
+    vocabulary: DataFrame,
+    asked: DataFrame,
+    k: int = NEIGHBORS,
+    index: WordIndex | None = None,
+    unknown_words: Location | None = None,
 ) -> DataFrame:
     """The `k` nearest words of each `word` in `asked`: exact, or approximate if an `index` is given.
 
-    Words that are not in the vocabulary give no rows, and a warning names the first of them.
+    Words that are not in the vocabulary give no rows. All of them are written to the table `unknown_words`,
+    by default in a work folder, and a warning gives their number.
     """
-    unknown = asked.select("word").distinct().join(vocabulary, "word", "left_anti")
-    if shown := [row.word for row in unknown.orderBy("word").take(_UNKNOWN_WORDS_LOGGED)]:
-        log.warning("Words that are not in the vocabulary include %s", shown)
+    report = unknown_words or work_folder(asked.sparkSession)
+    unknown = Versions(report).publish_table(asked.select("word").distinct().join(vocabulary, "word", "left_anti"))
+    if count := unknown.count():
+        examples = [row.word for row in unknown.take(5)]
+        log.warning("%d words are not in the vocabulary, such as %s. %s lists them all.", count, examples, report)
     words = with_direction(vocabulary)
     queries = restricted_to(words, asked)
     return index.search(queries, k) if index else exact_neighbors(queries, words, k)
 
 
-def store_index(vocabulary: DataFrame, output: Location, max_neighbors: int = NEIGHBORS, seed: int = 0) -> None:
+def store_index(
+    vocabulary: DataFrame, output: Location, max_neighbors: int = NEIGHBORS, seed: int = 0, max_cells: int = MAX_CELLS
+) -> None:
     """Build, tune and save an index. Members are stored by cell, so a search reads only what it visits."""
-    index = WordIndex.build(with_direction(vocabulary), max_neighbors, seed).tuned()
+    index = WordIndex.build(with_direction(vocabulary), max_neighbors, seed, max_cells).tuned()
     cells = {
         "cell": np.arange(len(index.centres), dtype=np.int32),
         "centre": as_lists(index.centres),

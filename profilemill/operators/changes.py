@@ -1,8 +1,9 @@
 """Changes to the keyed table, and how they add up to its current rows.
 
-Each writer orders its own changes to a profile by `sequence`: ingest by offset, the editor by request
-time. Between the latest changes of different writers, `written_at` decides. The ten profile fields and the
-prediction are decided separately, because ingest must leave the prediction alone.
+Each writer orders its own changes to a profile by `sequence`. Between the latest changes of different writers,
+`written_at` decides. That is one order of all writes as long as every sequence starts with the time, so only a
+table without an editor may order its messages by offset alone. The ten profile fields and the prediction are
+decided separately, because ingest must leave the prediction alone.
 """
 
 from __future__ import annotations

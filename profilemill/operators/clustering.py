@@ -5,7 +5,6 @@ The start depends only on the seed and the words, so the result does not change
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -19,13 +18,8 @@ from profilemill.functions.arrays import directions, nearest, unit_rows
 from profilemill.operators.sums import Sums, shard_count, sum_partitions
 from profilemill.runtime import cached, map_batches
 
-log = logging.getLogger(__name__)
-
 CLUSTERS = 16
 
-# Every task gets a copy of the centres.
-MAX_CENTRES = 1 << 15
-
 # Refining ends when at most this share of the words would gain over this much cosine by moving.
 _UNSETTLED_SHARE = 0.005
 _UNSETTLED_GAIN = 0.001
@@ -60,30 +54,31 @@ def assign_clusters(words: DataFrame, clusters: Clusters) -> DataFrame:
     return map_batches(words.select("word", "vector"), assign, schema)
 
 
-def fit_clusters(words: DataFrame, count: int = CLUSTERS, seed: int = 0, max_passes: int = 200) -> Clusters:
-    """Refine `count` clusters until nearly stable. There are fewer only if there are fewer directions."""
-    if not 0 < count <= MAX_CENTRES:
-        raise ValueError(f"the number of clusters must be between 1 and {MAX_CENTRES}")
+def fit_clusters(words: DataFrame, count: int = CLUSTERS, seed: int = 0) -> Clusters:
+    """Refine `count` clusters until nearly stable. There are fewer only if there are fewer directions.
+
+    Each pass that leaves them unstable raises the mean cosine by a fixed amount at least, so this ends.
+    """
+    if count < 1:
+        raise ValueError("the number of clusters must be positive")
     candidates = directions(sample_words(words, count * _CANDIDATES_PER_CLUSTER, seed))
     if not len(candidates):
         return Clusters(candidates, candidates)
 
     centres, fitted = _spread_out(candidates, count, seed), None
     with _dealt_out(words, words.count(), centres.shape[1]) as (shards, partitions):
-        for _ in range(max_passes):
+        while True:
             dividers = _topped_up(shards, centres, count)
             complete = fitted if len(dividers) == len(centres) else None
             fitted, unsettled = _refine(shards, partitions, dividers, complete)
             if complete and unsettled <= _UNSETTLED_SHARE:
                 return complete
             centres = fitted.centres
-    log.warning("The clusters were still moving after %d passes.", max_passes)
-    return fitted
 
 
 def even_centres(words: DataFrame, total: int, count: int, seed: int = 0, passes: int = 3) -> np.ndarray:
     """Up to `count` centres that share `total` words roughly evenly: a uniform sample, briefly refined."""
-    centres = np.unique(directions(sample_words(words, min(count, MAX_CENTRES), seed)), axis=0)
+    centres = np.unique(directions(sample_words(words, count, seed)), axis=0)
     with _dealt_out(words, total, centres.shape[1]) as (shards, partitions):
         for _ in range(passes):
             centres = _refine(shards, partitions, centres, None)[0].centres
@@ -92,7 +87,7 @@ def even_centres(words: DataFrame, total: int, count: int, seed: int = 0, passes
 
 @contextmanager
 def _dealt_out(words: DataFrame, total: int, dimension: int) -> Iterator[tuple[DataFrame, int]]:
-    partitions = shard_count(words.sparkSession, total, 4 * dimension)
+    partitions = shard_count(total, 4 * dimension)
     with cached(words.select("word", "vector").repartition(partitions, "word")) as shards:
         yield shards, partitions
 

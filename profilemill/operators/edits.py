@@ -58,5 +58,5 @@ def inserted_ids(requests: DataFrame) -> DataFrame:
 def with_row_refs(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """Put `row_ref` first: `new:<request_id>` for the rows that `requests` inserted, otherwise the id."""
     return profiles.join(inserted_ids(requests), "id", "left").selectExpr(
-        "coalesce(concat('new:', request_id), id) AS row_ref", *TABLE_COLUMNS
+        "coalesce(concat('new:', request_id), id) AS row_ref", *profiles.columns
     )

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilemill.functions.ids import fingerprint
-from profilemill.operators.changes import SETS_PREDICTION, SETS_PROFILE, WRITER_RANK
+from profilemill.operators.changes import (
+    SETS_PREDICTION,
+    SETS_PROFILE,
+    WRITER_RANK,
+    edit_changes,
+    loaded_rows,
+    message_changes,
+)
 from profilemill.operators.edits import accepted_edits
 from profilemill.operators.messages import valid_messages
 from profilemill.operators.ordering import as_of_join, slice_cuts, with_slice
 from profilemill.operators.skew import latest_per_key, lookup_join
 from profilemill.runtime import materialize
-from profilemill.schemas import INGEST_FIELDS, PROFILE_FIELDS, TABLE_COLUMNS
+from profilemill.schemas import EDITABLE_FIELDS, INGEST_FIELDS, PROFILE_FIELDS, TABLE_COLUMNS
 
 
 def latest_messages(messages: DataFrame, fields: tuple[str, ...] = INGEST_FIELDS) -> DataFrame:
@@ -37,6 +44,15 @@ def change_feed(profiles: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def table_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each id of either table with its `change`: `created`, `deleted`, `changed` or `unchanged`, and its new row."""
+    old = before.select("id", fingerprint(EDITABLE_FIELDS).alias("old"))
+    new = after.withColumn("new", fingerprint(EDITABLE_FIELDS))
+    change = """CASE WHEN old IS NULL THEN 'created' WHEN new IS NULL THEN 'deleted'
+                     WHEN old != new THEN 'changed' ELSE 'unchanged' END AS change"""
+    return old.join(new, "id", "full").selectExpr("id", change, *EDITABLE_FIELDS)
+
+
 def changed_pictures(profiles: DataFrame, messages: DataFrame) -> DataFrame:
     """`id, reason, picture` of the profiles that ingest would create (`new`) or give another URL (`changed`)."""
     stored = profiles.select("id", F.struct("picture").alias("stored"))
@@ -123,21 +139,54 @@ def _runs_within_slices(messages: DataFrame) -> DataFrame:
     )
 
 
-def lookups_as_of(requests: DataFrame, changes: DataFrame) -> DataFrame:
-    """The row that each read request would have seen, given every change (see `operators.changes`)."""
-    probes = requests.selectExpr("request_id", "lower(target_id) AS key", "received_at AS at").distinct()
+def _rows_as_of(probes: DataFrame, profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add `found` and the struct `row`, with `last_writer`, to probes with `request_id, key, at`.
+
+    Within an instant, messages come first. Each edit follows at the step [its request id, 1], so a probe
+    with a `step` can ask between two of them.
+    """
+    changes = (
+        loaded_rows(profiles)
+        .unionByName(message_changes(valid_messages(messages)))
+        .unionByName(edit_changes(accepted_edits(requests.where("op != 'insert'"))))
+    )
     events = changes.selectExpr(
         "id AS key",
         "written_at AS at",
+        "IF(writer = 'edit', array(sequence.minor, 1), NULL) AS step",
         f"struct({WRITER_RANK} AS writer, sequence) AS order",
         f"IF({SETS_PROFILE}, struct(deleted, writer AS last_writer, {', '.join(PROFILE_FIELDS)}), NULL) AS profile",
         f"IF({SETS_PREDICTION}, struct(prediction), NULL) AS predicted",
     )
-    shown = [f"IF(found, {name}, NULL) AS {name}" for name in ("last_writer", *TABLE_COLUMNS)]
+    times = probes.select("at").union(messages.select("sent_at")).union(requests.select("received_at"))
+    columns = ["profile.last_writer", "key AS id", "predicted.prediction", *(f"profile.{n}" for n in PROFILE_FIELDS)]
+    return as_of_join(probes, events, ["profile", "predicted"], "request_id", times).selectExpr(
+        *probes.columns, "profile.deleted <=> false AS found", f"IF(found, struct({', '.join(columns)}), NULL) AS row"
+    )
+
+
+def lookups_as_of(lookups: DataFrame, profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """The row that each read request would have seen, had messages and edits been applied at their own times."""
+    probes = lookups.selectExpr("request_id", "lower(target_id) AS key", "received_at AS at").distinct()
+    seen = _rows_as_of(probes, profiles, messages, requests)
+    return seen.select("request_id", "found", *(f"row.{name}" for name in ("last_writer", *TABLE_COLUMNS)))
+
+
+def edit_audit(profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every value that an accepted request changed, before and after. An absent row counts as all null."""
+    edits = materialize(accepted_edits(requests).distinct())
+    probes = edits.where("op != 'insert'").selectExpr(
+        "request_id", "id AS key", "received_at AS at", "array(request_id, 0) AS step"
+    )
+    before = _rows_as_of(probes, profiles, messages, requests).select("request_id", "key", "found", "row")
+    cells = ", ".join(f"'{name}', row.{name}, {name}" for name in EDITABLE_FIELDS)
     return (
-        as_of_join(probes, events, ["profile", "predicted"], probe_key="request_id")
-        .selectExpr("request_id", "profile.deleted <=> false AS found", "key AS id", "profile.*", "predicted.*")
-        .selectExpr("request_id", "found", *shown)
+        edits.join(before, "request_id", "left")
+        .selectExpr("*", f"stack({len(EDITABLE_FIELDS)}, {cells}) AS (column_name, old_value, new_value)")
+        .where("NOT old_value <=> new_value")
+        .selectExpr(
+            "request_id", "column_name", "op", "key AS target_id", "found <=> true AS existed", "old_value", "new_value"
+        )
     )
 
 

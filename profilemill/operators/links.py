@@ -1,12 +1,13 @@
-"""Picture links that lead to nothing usable."""
+"""Links that lead to nothing usable, and why."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.operators.messages import parse_messages
 from profilemill.operators.pictures import attach_pictures, evened_out, linked_files, picture_sizes
+from profilemill.operators.responses import inspect_responses
 from profilemill.runtime import materialize
 from profilemill.sources.picture_hosts import PictureHost
 
@@ -23,3 +24,39 @@ def broken_links(profiles: DataFrame, messages: DataFrame, host: PictureHost) ->
     )
     checked = attach_pictures(uses, picture_sizes(evened_out(linked_files(uses, host))), row_key="picture")
     return checked.where("error IS NOT NULL").select("picture", "error", "http_status", "profiles", "messages")
+
+
+def download_failures(responses: DataFrame, messages: DataFrame, host: PictureHost) -> DataFrame:
+    """`source, ref, url, http_status, cause` of every response and every message's picture that is of no use.
+
+    `failure` and `failure_text` say more where a live download got no answer (see `sources.http.Reply`).
+    """
+    sent = materialize(parse_messages(messages, ("picture",)).select("msg_offset", "picture").dropna())
+    files = linked_files(sent, host).selectExpr("*", "length(payload) AS size", "failure AS unanswered")
+    outcomes = materialize(picture_sizes(evened_out(files)).withColumn("answered", F.isnull("unanswered")))
+    cause = (
+        F.when(F.col("answered"), _fault_of_answer(F.col("size")))
+        .when(F.col("picture").rlike(r"(?i)\Ahttps?://"), "unreachable")
+        .otherwise("bad_scheme")
+    )
+    pictures = attach_pictures(sent, outcomes, "msg_offset").where("error IS NOT NULL").withColumn("cause", cause)
+    pictures = pictures.selectExpr(
+        *("'picture' AS source", "msg_offset AS ref", "picture AS url", "http_status", "cause"),
+        *("unanswered AS failure", "failure_text"),
+    )
+
+    details = [name for name in ("failure", "failure_text") if name in responses.columns]
+    skipped = inspect_responses(responses).where("reason IS NOT NULL")
+    profiles = skipped.withColumn("cause", _fault_of_answer(F.length("body"))).selectExpr(
+        "'profile' AS source", "request_id AS ref", "http_status", "cause", *details
+    )
+    return pictures.unionByName(profiles, allowMissingColumns=True)
+
+
+def _fault_of_answer(size: Column) -> Column:
+    return (
+        F.when(size.isNull(), "no_answer")
+        .when(F.col("http_status") >= 400, "http_error")
+        .when(size == 0, "empty")
+        .otherwise("bad_content")
+    )

@@ -10,7 +10,7 @@ from profilemill.functions.json_text import with_parsed
 from profilemill.runtime import PARSE_TASK_BYTES, spread
 from profilemill.schemas import INGEST_FIELDS, MESSAGE_FIELDS, text_columns
 
-DEAD_LETTERS = "msg_offset bigint, reason string, id string, msg_value binary"
+DEAD_LETTERS = "msg_offset bigint, reason string, id string, msg_value binary, sent_at timestamp"
 
 
 def encode_messages(profiles: DataFrame, postcode_is_json: Column | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def encode_messages(profiles: DataFrame, postcode_is_json: Column | None = None)
 
 
 def messages_from_table(profiles: DataFrame) -> DataFrame:
-    """One topic message per stored profile. The table keeps no date of birth, so `dob` is null."""
+    """One message per stored profile, numbered from 0. The table keeps no date of birth, so `dob` is null."""
     return encode_messages(profiles.withColumn("dob", F.lit(None).cast("string"))).selectExpr(
         "monotonically_increasing_id() AS msg_offset", "msg_key", "msg_value", "current_timestamp() AS sent_at"
     )
@@ -40,7 +40,7 @@ def parse_messages(messages: DataFrame, fields: tuple[str, ...] = INGEST_FIELDS)
     Other values than strings give their JSON text. Unless the value is a whole JSON object, all are null.
     """
     text = F.col("msg_value").cast("string")
-    parsed = with_parsed(spread(messages, PARSE_TASK_BYTES), "_object", text, f"struct<{text_columns(fields)}>")
+    parsed = with_parsed(spread(messages, PARSE_TASK_BYTES), "_object", text, text_columns(fields))
     return parsed.selectExpr("* EXCEPT (_object)", "_object IS NOT NULL AS is_object", "_object.*")
 
 
@@ -79,4 +79,4 @@ def triage_messages(messages: DataFrame, fields: tuple[str, ...] = INGEST_FIELDS
 
 def dead_letters(triaged: DataFrame) -> DataFrame:
     """The rows of `DEAD_LETTERS`: the messages that cannot reach the keyed table."""
-    return triaged.where("reason IS NOT NULL").select("msg_offset", "reason", "id", "msg_value")
+    return triaged.where("reason IS NOT NULL").select("msg_offset", "reason", "id", "msg_value", "sent_at")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ NEIGHBORS = 10
 # Up to this many query words are sent to every task. More are routed through an index.
 MAX_BROADCAST_QUERIES = 10_000
 
+# Every task gets a copy of the centres of the cells, so by default there are no more than this.
+MAX_CELLS = 1 << 15
+
 # A cell is searched in tiles of about this many members by this many queries, however large it is.
 TILE_MEMBERS = 8192
 TILE_QUERIES = 8192
@@ -35,6 +39,10 @@ _PAIRS = pa.schema({"word": pa.string(), "neighbor": pa.string(), "similarity":
 _PAIR_COLUMNS = "word string, neighbor string, similarity double"
 _TUNING_WORDS = 512
 
+# Each round of an exact search goes this many times as far down a query's list of cells.
+_ROUND_GROWTH = 16
+_SHELL_MEMBERS = 32
+
 # From some queries' cosines to all centres, and their floors, to pairs of query number and cell.
 _CellChoice = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -78,6 +86,44 @@ def _best_pairs(queries: pa.Table, members: pa.Table, k: int, floors: np.ndarray
     return pa.table([queries["word"].take(rows), members["word"].take(columns), values], _PAIRS.names)
 
 
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _reach(floors: np.ndarray) -> np.ndarray:
+    """The angle around each query within which a word can still be among its best."""
+    return _angles(floors - _SLACK) + _SLACK
+
+
+def _possible_cells(
+    centres: np.ndarray, radii: np.ndarray, turns: slice, cosines: np.ndarray, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the cells at `turns` in each query's list, nearest first, those that come within its reach.
+
+    A cell lies within its radius, and beyond the plane halfway between its centre and the query's nearest.
+    """
+    order = np.argsort(-cosines.round(9), axis=1, kind="stable")
+    cells, reach = order[:, turns], _reach(floors)
+    rows, places = np.nonzero(_angles(np.take_along_axis(cosines, cells, 1)) - radii[cells] <= reach[:, None])
+    cells, home = cells[rows, places], order[rows, 0]
+    apart = np.linalg.norm(centres[home] - centres[cells], axis=1) + _SLACK
+    near = np.arcsin(((cosines[rows, home] - cosines[rows, cells]) / apart).clip(0, 1)) <= reach[rows]
+    return rows[near], cells[near]
+
+
+def _shell_by_shell(
+    visitors: pa.Table, members: pa.Table, centre: np.ndarray, k: int, floors: np.ndarray
+) -> Iterator[pa.Table]:
+    """Search a cell from its rim inwards, in shells of doubling size. A visitor from afar reaches only the first."""
+    own, theirs = _angles(directions(visitors) @ centre), _angles(directions(members) @ centre)
+    cuts = _SHELL_MEMBERS << np.arange(((len(members) - 1) // _SHELL_MEMBERS).bit_length())
+    for shell in np.split(np.argsort(-theirs), cuts):
+        rows = np.flatnonzero(own - theirs[shell[0]] <= _reach(floors))
+        raised = floors[rows]
+        yield _best_pairs(visitors.take(rows), members.take(shell), k, raised)
+        floors[rows] = raised
+
+
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("word").orderBy(F.rint(F.col("similarity") * _TIE_SCALE).desc(), "neighbor")
     ranked = pairs.withColumn("rank", F.row_number().over(order))
@@ -100,10 +146,12 @@ class WordIndex:
     probes: int = 1
 
     @classmethod
-    def build(cls, words: DataFrame, max_neighbors: int = NEIGHBORS, seed: int = 0) -> WordIndex:
-        """Divide n words into about sqrt(n) cells. `words` is read several times."""
+    def build(
+        cls, words: DataFrame, max_neighbors: int = NEIGHBORS, seed: int = 0, max_cells: int = MAX_CELLS
+    ) -> WordIndex:
+        """Divide all n words into about sqrt(n) cells, or `max_cells` larger ones. `words` is read several times."""
         total = words.count()
-        centres = even_centres(words, total, math.isqrt(total), seed) if total else np.empty((0, 0))
+        centres = even_centres(words, total, min(math.isqrt(total), max_cells), seed) if total else np.empty((0, 0))
         placed = assign_clusters(spread(words), Clusters(centres, centres)).withColumnRenamed("cluster", "cell")
         # Ties go by word, so of many words with one vector only the first few can be anybody's neighbors.
         twin_no = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("word"))
@@ -141,26 +189,28 @@ class WordIndex:
             rows, turns = np.nonzero((np.arange(width) < probes) | (words_before <= k))
             return rows, cells[rows, turns]
 
-        found = self._visit(queries.withColumn("floor", F.lit(-math.inf)), nearest_cells, k)
+        found = _ranked(self._visit(queries.withColumn("floor", F.lit(-math.inf)), nearest_cells, k), k)
         return found.withColumn("similarity", F.rint(F.col("similarity") * _TIE_SCALE) / _TIE_SCALE)
 
     def search_exactly(self, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         """The true `k` nearest words.
 
-        A first search gives each query a floor for its k-th similarity. By the triangle inequality, only
-        cells whose edge comes that close can hold anything better, and all of those are visited.
+        Each query goes through the cells, nearest first, in a few rounds. What it has found gives it a floor
+        for its k-th similarity, and it skips the cells, and the parts of cells, that cannot hold anything better.
         """
-        radii = self.radii
-
-        def possible_cells(cosines: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            reach = np.arccos((floors - _SLACK).clip(-1, 1)) + _SLACK
-            return np.nonzero(np.arccos(cosines.clip(-1, 1)) - radii <= reach[:, None])
-
-        floors = self.search(queries, k).where(F.col("rank") == k).selectExpr("word", "similarity AS floor")
-        return self._visit(queries.join(floors, "word", "left").fillna({"floor": -math.inf}), possible_cells, k)
+        asking, found, turns = queries.withColumn("floor", F.lit(-math.inf)), None, slice(0, 1)
+        while True:
+            pairs = self._visit(asking, partial(_possible_cells, self.centres, self.radii, turns), k)
+            found = _ranked(pairs if found is None else pairs.unionByName(found.drop("rank")), k)
+            if turns.stop >= len(self.centres):
+                return found
+            found = materialize(found)
+            floors = found.where(F.col("rank") == k).selectExpr("word", "similarity AS floor")
+            asking = queries.join(floors, "word", "left").fillna({"floor": -math.inf})
+            turns = slice(turns.stop, turns.stop * _ROUND_GROWTH)
 
     def _visit(self, queries: DataFrame, choose: _CellChoice, k: int) -> DataFrame:
-        """Send each query to the cells that `choose` picks, and rank what it finds there above its floor."""
+        """Send each query to the cells that `choose` picks, and give its best pairs there above its floor."""
         if k > self.max_neighbors:
             raise ValueError(f"this index was built for at most {self.max_neighbors} neighbors")
         centres = self.centres
@@ -172,16 +222,19 @@ class WordIndex:
                     yield batch.take(start + rows).append_column("cell", pa.array(cells, pa.int32()))
 
         def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return _best_pairs(visitors, members, k, visitors["floor"].to_numpy().copy())
+            floors = visitors["floor"].to_numpy().copy()
+            if not len(members) or np.isinf(floors).all():
+                return _best_pairs(visitors, members, k, floors)
+            return pa.concat_tables(_shell_by_shell(visitors, members, centres[members["cell"][0].as_py()], k, floors))
 
         schema = "word string, vector array<float>, floor double, cell int"
         visits = materialize(map_batches(spread(queries.select("word", "vector", "floor")), route, schema))
-        return _ranked(self._tiles(visits).applyInArrow(search_tile, _PAIR_COLUMNS), k)
+        return self._tiles(visits).applyInArrow(search_tile, _PAIR_COLUMNS)
 
     def _tiles(self, visits: DataFrame) -> PandasCogroupedOps:
         """Co-group visits and members by tile. A crowded or popular cell becomes a grid of tiles."""
         spark = visits.sparkSession
-        # One row per visited cell, and so no more than `clustering.MAX_CENTRES`.
+        # One row per visited cell, and so no more than there are centres.
         demand = visits.groupBy("cell").count().toArrow()
         cells = demand["cell"].to_numpy()
         grid = {

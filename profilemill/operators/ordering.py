@@ -7,19 +7,17 @@ window over one summary row per slice carry what crosses the cuts.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profilemill.functions.times import period_start
 from profilemill.operators.skew import lookup_join, narrowed
 from profilemill.runtime import materialize, task_count
 
 _SLICES_PER_TASK = 4
-_AS_OF_SLICE = timedelta(minutes=1)
 
 
 def slice_cuts(rows: DataFrame, column: str) -> list[float]:
@@ -60,29 +58,38 @@ def with_position(
     )
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, values: Sequence[str], probe_key: str) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, events: DataFrame, values: Sequence[str], probe_key: str, times: DataFrame | None = None
+) -> DataFrame:
     """Give each probe the last non-null of each of `values` among the events at or before its time.
 
-    Both sides have `key` and the timestamp `at`; an event with a null time comes before all others. Events
-    of one instant apply by their column `order`. `probe_key` is a column that tells probes apart.
+    Both sides have `key` and the timestamp `at`; an event with a null time comes before all others. If both
+    have a column `step`, it divides an instant further, nulls first. Events that still tie apply by their column
+    `order`. `probe_key` is a column that tells probes apart.
+
+    Time is cut into equally full slices, so a burst is shared out like a hot key. The cuts come from the `at` of
+    both sides, or from that of `times`, which may be a table that is cheaper to read.
     """
-    asked = probes.where("key IS NOT NULL").selectExpr("key", "at", "true AS asked")
+    moment = ["at", "step"] if "step" in probes.columns else ["at"]
+    clock = F.coalesce(F.unix_micros("at").cast("double"), F.lit(-sys.float_info.max)).alias("clock")
+    times = probes.select("at").union(events.select("at")) if times is None else times
+    asked = probes.where("key IS NOT NULL").selectExpr("key", *moment, "true AS asked")
     instants = (
         narrowed(events, asked.select("key"))
         .unionByName(asked, allowMissingColumns=True)
-        .groupBy("key", "at")
+        .groupBy("key", *moment)
         .agg(
             F.max("asked").alias("asked"),
             *[F.max_by(name, F.when(F.isnotnull(name), F.col("order"))).alias(name) for name in values],
         )
-        .withColumn("slice", period_start("at", _AS_OF_SLICE))
     )
+    instants = with_slice(instants.select("*", clock), "clock", slice_cuts(times.select(clock), "clock"))
 
-    within = Window.partitionBy("key", "slice").orderBy("at")
+    within = Window.partitionBy("key", "slice").orderBy(*moment)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = instants.select(
-        *("key", "at", "slice", "asked"),
-        F.lead("at").over(within).isNull().alias("closes_slice"),
+        *("key", *moment, "slice", "asked"),
+        F.lead("slice").over(within).isNull().alias("closes_slice"),
         F.max("asked").over(so_far).alias("slice_asked"),
         *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in values],
     )
@@ -94,6 +101,6 @@ def as_of_join(probes: DataFrame, events: DataFrame, values: Sequence[str], prob
     answers = (
         states.where("asked")
         .join(openings.select("key", "slice", "opening"), ["key", "slice"])
-        .select("key", "at", *[F.coalesce(name, f"opening.{name}").alias(name) for name in values])
+        .select("key", *moment, *[F.coalesce(name, f"opening.{name}").alias(name) for name in values])
     )
-    return lookup_join(probes, answers, ["key", "at"], probe_key)
+    return lookup_join(probes, answers, ["key", *moment], probe_key)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from profilemill.functions.decoding import Picture, decode_picture
+from profilemill.functions.decoding import Picture, PictureTooLarge, decode_picture
 from profilemill.functions.draws import augmentation_draws
 from profilemill.functions.model import INPUT_SIZE
 from profilemill.functions.pixels import SCALINGS, Rotator, flatten, resize, to_planes, zoom
 from profilemill.operators.skew import lookup_join
 from profilemill.runtime import map_batches, tasks_for
+from profilemill.sources.http import TOO_LARGE
 from profilemill.sources.picture_hosts import PictureHost
 
 # Why a row has no picture: it names none, nothing came for its URL, or what came cannot be decoded.
@@ -29,18 +31,24 @@ NO_URL = "no_url"
 NO_CONTENT = "no_content"
 UNREADABLE = "unreadable"
 
+# If the session has this setting, pictures with more pixels are not unpacked and get the error `too_large`.
+MAX_PIXELS_SETTING = "spark.profilemill.maxPixels"
+
+# A model is called with this many pictures at a time.
+MODEL_BATCH = 32
+
 # Results can be a thousand times the size of their payloads, so they are handed on by size.
 _RESULT_BYTES_HELD = 16 << 20
 
 
 def linked_files(rows: DataFrame, host: PictureHost, url: str = "picture") -> DataFrame:
-    """`url, http_status, payload` of the pictures that the column `url` links to, each fetched once."""
+    """What the host gives for the pictures that the column `url` links to, each fetched once."""
     return host.fetch(rows.where(F.isnotnull(url)).select(F.col(url).alias("url")).distinct())
 
 
 def linked_payloads(rows: DataFrame, host: PictureHost, url: str = "picture") -> DataFrame:
-    """`url, payload` of the linked pictures, evened out over the tasks that will decode them."""
-    return evened_out(linked_files(rows, host, url).select("url", "payload"))
+    """`url, payload, failure` of the linked pictures, evened out over the tasks that will decode them."""
+    return evened_out(linked_files(rows, host, url).select("url", "payload", "failure"))
 
 
 def evened_out(files: DataFrame) -> DataFrame:
@@ -57,33 +65,52 @@ def attach_pictures(rows: DataFrame, pictures: DataFrame, row_key: str, url: str
 
 def fetch_pictures(rows: DataFrame, host: PictureHost, row_key: str, url: str = "picture") -> DataFrame:
     """Add `http_status`, `payload`, `n_bytes` and `error` of each row's download. Nothing is decoded."""
-    files = linked_files(rows, host, url).withColumns(
-        {"n_bytes": F.length("payload").cast("bigint"), "error": F.when(F.isnull("payload"), NO_CONTENT)}
+    error = F.when(F.col("failure") == TOO_LARGE, TOO_LARGE).when(F.isnull("payload"), NO_CONTENT)
+    files = linked_files(rows, host, url).select(
+        "url", "http_status", "payload", F.length("payload").cast("bigint").alias("n_bytes"), error.alias("error")
     )
     return attach_pictures(rows, files, row_key, url)
 
 
 def map_pictures(
-    files: DataFrame, compute: Callable[..., Iterable[tuple]], columns: str, arguments: Sequence[str] = ()
+    files: DataFrame,
+    compute: Callable[..., Iterable[Sequence]],
+    columns: str,
+    arguments: Sequence[str] = (),
+    in_batches: Callable[[list], Iterable[Sequence]] | None = None,
 ) -> DataFrame:
     """Replace `payload` with the `columns` that `compute` yields for its picture, and `error`.
 
     `compute` gets the picture and the row's values of the columns in `arguments`, and yields one tuple
     per output row. Arguments named with a leading underscore are not carried along. A file without a
-    readable picture gives one row of nulls with its error.
+    readable picture gives one row of nulls with its error. `in_batches` gets the last values of up to
+    `MODEL_BATCH` tuples at once, and gives for each the values that take its place.
     """
-    used_up = ["payload", *(name for name in arguments if name.startswith("_"))]
+    used_up = ["payload", "failure", *(name for name in arguments if name.startswith("_"))]
     carried = [field for field in files.schema if field.name not in used_up]
     added = StructType.fromDDL(f"{columns}, error string")
     added_fields = to_arrow_schema(added)
-
-    def results(payload: bytes | None, values: list) -> Iterable[tuple]:
-        picture = None if payload is None else _decode_unless_repeated(payload)
-        if picture is None:
-            return [(*[None] * (len(added_fields) - 1), NO_CONTENT if payload is None else UNREADABLE)]
-        return ((*result, None) for result in compute(picture, *values))
-
-    def assemble(batch: pa.RecordBatch, held: list[tuple]) -> pa.RecordBatch:
+    nulls = [None] * (len(added_fields) - 1)
+    max_pixels = int(files.sparkSession.conf.get(MAX_PIXELS_SETTING, "0"))
+
+    def results(batch: pa.RecordBatch) -> Iterator[list]:
+        failures = batch["failure"].to_pylist() if "failure" in batch.schema.names else [None] * len(batch)
+        for row, (payload, failure) in enumerate(zip(batch["payload"], failures)):
+            picture = TOO_LARGE if failure == TOO_LARGE else _picture_or_error(payload.as_py(), max_pixels)
+            if isinstance(picture, str):
+                yield [row, *nulls, picture]
+            else:
+                values = [batch[name][row].as_py() for name in arguments]
+                yield from ([row, *result, None] for result in compute(picture, *values))
+
+    def finished(pending: Iterator[list]) -> Iterator[list]:
+        while some := list(islice(pending, MODEL_BATCH)):
+            if good := [result for result in some if result[-1] is None]:
+                for result, values in zip(good, in_batches([result[-2] for result in good])):
+                    result[-2:-1] = values
+            yield from some
+
+    def assemble(batch: pa.RecordBatch, held: list[list]) -> pa.RecordBatch:
         sources, *outputs = zip(*held)
         kept = {field.name: batch[field.name].take(pa.array(sources)) for field in carried}
         return pa.record_batch(kept | {f.name: pa.array(values, f.type) for f, values in zip(added_fields, outputs)})
@@ -91,20 +118,24 @@ def map_pictures(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
-            for row, payload in enumerate(batch["payload"]):
-                for result in results(payload.as_py(), [batch[name][row].as_py() for name in arguments]):
-                    held.append((row, *result))
-                    size += sum(memoryview(cell).nbytes for cell in result if isinstance(cell, bytes | np.ndarray))
-                if held and (size >= _RESULT_BYTES_HELD or row == len(batch) - 1):
+            for result in finished(results(batch)) if in_batches else results(batch):
+                held.append(result)
+                size += sum(memoryview(cell).nbytes for cell in result if isinstance(cell, bytes | np.ndarray))
+                if size >= _RESULT_BYTES_HELD:
                     yield assemble(batch, held)
                     held, size = [], 0
+            if held:
+                yield assemble(batch, held)
 
     return map_batches(files, run, StructType(carried + added.fields))
 
 
 @lru_cache(maxsize=1)
-def _decode_unless_repeated(payload: bytes) -> Picture | None:
-    return decode_picture(payload)
+def _picture_or_error(payload: bytes | None, max_pixels: int) -> Picture | str:
+    try:
+        return NO_CONTENT if payload is None else decode_picture(payload, max_pixels) or UNREADABLE
+    except PictureTooLarge:
+        return TOO_LARGE
 
 
 def readable(pictures: DataFrame) -> DataFrame:
@@ -208,8 +239,7 @@ def from_image_source(images: DataFrame) -> DataFrame:
             yield batch.select(["path", "height", "width"]).append_column("pixels", pixels)
 
     sized = images.selectExpr(
-        "url_decode(replace(origin, '+', '%2B')) AS path",
-        *("nullif(height, -1) AS height", "nullif(width, -1) AS width", "nChannels", "data"),
+        "origin AS path", "nullif(height, -1) AS height", "nullif(width, -1) AS width", "nChannels", "data"
     )
     converted = map_batches(sized, convert, "path string, height int, width int, pixels binary")
     return converted.withColumn("error", F.when(F.isnull("pixels"), UNREADABLE))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.ids import fingerprint
-from profilemill.functions.json_text import STRICT, evaluated_once, with_parsed
+from profilemill.functions.json_text import STRICT, evaluated_once, with_is_json, with_parsed
 from profilemill.functions.text import format_address
 from profilemill.functions.times import utc_day
 from profilemill.operators.messages import decode_messages, encode_messages
@@ -58,7 +58,7 @@ def _with_documents(responses: DataFrame) -> DataFrame:
     # As text, a string that spells out a document looks like one. It takes escaped quotes, which are rare.
     typed = F.when(body.contains('\\"'), F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>"))
     no_strings = F.zip_with(texts, typed, lambda text, value: F.when(F.schema_of_variant(value) != "STRING", text))
-    pages = with_parsed(spread(responses, PARSE_TASK_BYTES), "_page", body, "struct<results: array<string>>")
+    pages = with_parsed(spread(responses, PARSE_TASK_BYTES), "_page", body, "results array<string>")
     return pages.withColumn("documents", F.coalesce(no_strings, texts)).drop("_page")
 
 
@@ -90,18 +90,17 @@ def inspect_responses(responses: DataFrame, before_city: str = "") -> DataFrame:
         "* EXCEPT (documents)", "get(documents, 0) AS document", "coalesce(array_size(documents), 0) AS results"
     )
     has_result = F.col("results") > 0
-    # A body without results is parsed again, inside an array, to see whether it is any one JSON value.
-    wrapped = F.when(~has_result, F.concat(F.lit("["), "body", F.lit("]")))
-    checked = with_parsed(firsts, "values", wrapped, "array<string>")
+    # Only a body without results is parsed again, to see whether it is JSON at all.
+    checked = with_is_json(firsts, "is_json", F.when(~has_result, F.col("body")))
     reason = (
         F.when(F.isnull("body"), "no_body")
-        .when(F.array_size("values") == 1, "no_result")
+        .when(F.col("is_json"), "no_result")
         .when(~has_result, "bad_json")
         .when(F.size("missing_paths") > 0, "missing_field")
     )
     missing_paths = F.when(has_result, F.col("missing_paths")).otherwise(F.array())
     flat = _flatten(checked, before_city)
-    return flat.withColumns({"reason": reason, "missing_paths": missing_paths}).drop("results", "values")
+    return flat.withColumns({"reason": reason, "missing_paths": missing_paths}).drop("results", "is_json")
 
 
 def flatten_pages(responses: DataFrame, before_city: str = "") -> DataFrame:
@@ -114,14 +113,31 @@ def flatten_pages(responses: DataFrame, before_city: str = "") -> DataFrame:
 def prepare_publishing(responses: DataFrame, before_city: str = "") -> DataFrame:
     """One row per response: the columns of its message if `reason` is null, else those of a skip record."""
     inspected = inspect_responses(responses, before_city)
-    postcode = F.from_json("document", "location struct<postcode: variant>", STRICT)["location"]["postcode"]
-    encoded = encode_messages(inspected, postcode_is_json=~F.schema_of_variant(postcode).eqNullSafe("STRING"))
+    encoded = encode_messages(inspected, postcode_is_json=~_postcode_is_text(F.col("document")))
     return encoded.selectExpr(
         *("request_id AS msg_offset", "msg_key", "msg_value", "requested_at AS sent_at"),
         *("request_id", "http_status", "reason", "missing_paths", "IF(reason IS NULL, NULL, body) AS body"),
     )
 
 
+def _postcode_is_text(document: Column) -> Column:
+    """The document is compact JSON, so a quote after the key tells. Only one with several such keys is parsed."""
+    parsed = F.from_json(document, "location struct<postcode: variant>", STRICT)["location"]["postcode"]
+    several = F.regexp_count(document, F.lit('"postcode":')) != 1
+    quoted = document.contains('"postcode":"')
+    return F.when(several, F.schema_of_variant(parsed).eqNullSafe("STRING")).otherwise(quoted)
+
+
+def with_profile_ids(responses: DataFrame, name: str) -> DataFrame:
+    """Add `name`: the distinct lower-cased ids in all results of each response, however incomplete they are."""
+
+    def profile_id(document: Column) -> Column:
+        return F.lower(F.from_json(document, "login struct<uuid: string>", STRICT)["login"]["uuid"])
+
+    ids = F.array_distinct(F.array_compact(F.transform("documents", profile_id)))
+    return _with_documents(responses).withColumn(name, ids).drop("documents")
+
+
 def skipped_responses(inspected: DataFrame) -> DataFrame:
     """The rows of `SKIPPED_RESPONSES`: why each response is skipped, and its raw body."""
     return inspected.where("reason IS NOT NULL").select("request_id", "http_status", "reason", "missing_paths", "body")

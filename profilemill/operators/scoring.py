@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -22,7 +22,7 @@ from profilemill.functions.model import Model
 from profilemill.functions.pixels import Rotator, zoom
 from profilemill.operators.messages import with_valid_id
 from profilemill.operators.pictures import attach_pictures, linked_payloads, map_pictures, readable
-from profilemill.runtime import map_batches
+from profilemill.runtime import map_batches, sent_once
 from profilemill.sources.picture_hosts import PictureHost
 
 SCORE_COLUMNS = ("probability", "predicted_gender", "error")
@@ -40,13 +40,13 @@ class Scorer:
 
     def describe(self, rows: DataFrame, url: str = "picture") -> DataFrame:
         """`url, features, probability, error` for each picture that the rows link to and the host has."""
-        model = self.model
 
-        def score(picture: Picture):
-            features = model.features(model.resized(picture))
-            yield features, model.probability(features)
+        def score(model: Model, batch: list[np.ndarray]) -> Iterable[tuple]:
+            features = model.features(batch)
+            return zip(features, model.probabilities(features))
 
-        return map_pictures(linked_payloads(rows, self.host, url), score, "features array<float>, probability double")
+        files = linked_payloads(rows, self.host, url)
+        return _run_model(files, self.model, score, "features array<float>, probability double")
 
     def score(self, rows: DataFrame, row_key: str, url: str = "picture") -> DataFrame:
         """Add `SCORE_COLUMNS`. A row whose picture fails stays, with only its error. `rows` is read twice."""
@@ -55,14 +55,36 @@ class Scorer:
         return named.select(*rows.columns, *SCORE_COLUMNS)
 
 
+def _resized(model: Model, picture: Picture) -> Iterable[tuple]:
+    return [(model.resized(picture),)]
+
+
+def _pooled(model: Model, batch: list[np.ndarray]) -> Iterable[tuple]:
+    return zip(model.features(batch))
+
+
+def _run_model(
+    files: DataFrame,
+    model: Model,
+    infer: Callable[[Model, list[np.ndarray]], Iterable[tuple]],
+    columns: str,
+    prepare: Callable[..., Iterable[tuple]] = _resized,
+    arguments: Sequence[str] = (),
+) -> DataFrame:
+    """`map_pictures` with functions that take the model first. It reaches each executor once, however often used."""
+    sent = sent_once(files.sparkSession, model)
+    return map_pictures(
+        files, lambda *values: prepare(sent.value, *values), columns, arguments, lambda batch: infer(sent.value, batch)
+    )
+
+
 def feature_maps(files: DataFrame, model: Model) -> DataFrame:
     """`shape, feature_map`: the backbone's output by row, column and channel, for each readable picture."""
 
-    def describe(picture: Picture):
-        feature_map = model.feature_map(model.resized(picture))
-        yield feature_map.shape, feature_map.ravel()
+    def describe(model: Model, batch: list[np.ndarray]) -> Iterable[tuple]:
+        return ((feature_map.shape, feature_map.ravel()) for feature_map in model.feature_maps(batch))
 
-    return readable(map_pictures(files, describe, "shape array<int>, feature_map array<float>"))
+    return readable(_run_model(files, model, describe, "shape array<int>, feature_map array<float>"))
 
 
 def pool_feature_maps(maps: DataFrame) -> DataFrame:
@@ -80,10 +102,10 @@ def pool_feature_maps(maps: DataFrame) -> DataFrame:
 def picture_features(files: DataFrame, model: Model) -> DataFrame:
     """`source_height, source_width, features, error`, the features being the backbone's channel means."""
 
-    def describe(picture: Picture):
-        yield *picture.pixels.shape[:2], model.features(model.resized(picture))
+    def measure(model: Model, picture: Picture):
+        yield *picture.pixels.shape[:2], model.resized(picture)
 
-    return map_pictures(files, describe, "source_height int, source_width int, features array<float>")
+    return _run_model(files, model, _pooled, "source_height int, source_width int, features array<float>", measure)
 
 
 def augmented_features(files: DataFrame, model: Model, key: str, epochs: Sequence[int], seed: int = 0) -> DataFrame:
@@ -97,15 +119,15 @@ def augmented_features(files: DataFrame, model: Model, key: str, epochs: Sequenc
         drawn = augmentation_draws(seed, epoch, F.col(key))
         return F.struct(epoch.alias("epoch"), *[drawn[name].alias(name) for name in NO_AUGMENTATION])
 
-    def describe(picture: Picture, all_draws: list[dict]):
+    def augment(model: Model, picture: Picture, all_draws: list[dict]):
         rotator = _rotator(model, picture)
         for draw in all_draws:
             turned = rotator.turn(draw["angle"], draw["flip_x"], draw["flip_y"])
-            yield *draw.values(), model.features(zoom(turned, draw["factor"]))
+            yield *draw.values(), zoom(turned, draw["factor"])
 
     columns = "epoch int, flip_x boolean, flip_y boolean, angle double, factor double, features array<float>"
     drawn = files.withColumn("_draws", F.transform(F.lit(list(epochs)), draws))
-    return readable(map_pictures(drawn, describe, columns, ["_draws"]))
+    return readable(_run_model(drawn, model, _pooled, columns, augment, ["_draws"]))
 
 
 @lru_cache(maxsize=1)
@@ -131,13 +153,11 @@ def apply_head(rows: DataFrame, head: Head, features: str = "features") -> DataF
 
 def compare_scalings(files: DataFrame, profiles: DataFrame, model: Model) -> DataFrame:
     """Each readable picture's class under `unit` and `mean` scaling, and how many profiles show it."""
-    variants = [replace(model, scaling=scaling) for scaling in ("unit", "mean")]
 
-    def score(picture: Picture):
-        planes = model.resized(picture)
-        yield [variant.probability(variant.features(planes)) for variant in variants]
+    def score(model: Model, batch: list[np.ndarray]) -> Iterable[tuple]:
+        return zip(*(model.probabilities(replace(model, scaling=name).features(batch)) for name in ("unit", "mean")))
 
-    labels = readable(map_pictures(files.select("url", "payload"), score, "unit double, mean double")).select(
+    labels = readable(_run_model(files.select("url", "payload"), model, score, "unit double, mean double")).select(
         "url", class_name(F.col("unit")).alias("unit_label"), class_name(F.col("mean")).alias("mean_label")
     )
     uses = profiles.groupBy(F.col("picture").alias("url")).count()

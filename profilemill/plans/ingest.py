@@ -7,25 +7,46 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from profilemill.jobs.editor import apply_edits, merge_writers
+from profilemill.jobs.erasure import erase_deleted
+from profilemill.jobs.repairs import Quarantine, replay_repairs
 from profilemill.operators import history
-from profilemill.operators.changes import edit_changes, loaded_rows, message_changes
-from profilemill.operators.edits import accepted_edits, with_row_refs
-from profilemill.operators.messages import valid_messages
+from profilemill.operators.changes import MessageOrder, latest_changes
+from profilemill.operators.edits import with_row_refs
 from profilemill.runtime import work_folder
+from profilemill.schemas import INGEST_FIELDS
+from profilemill.sources.locations import Versions
+from profilemill.sources.outside_store import OutsideStore
 from profilemill.sources.profile_table import ProfileTable
 from profilemill.sources.tables import Tables
+from profilemill.streaming.consumers import keep_store_current
 from profilemill.streaming.ingest import start_ingest
 from profilemill.streaming.runner import CATCH_UP, finish
 
 
 def ingest_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new keyed table, and return each profile as its last message left it."""
-    work = work_folder(spark)
-    table = ProfileTable(work / "table", name=f"profilemill_work.profiles_{uuid4().hex}")
-    finish(start_ingest(Tables(spark, data_dir).topic(), table, work / "checkpoint", CATCH_UP))
+    work, namespace = work_folder(spark), f"profilemill_work_{uuid4().hex}"
+    try:
+        table = ProfileTable(work / "table", name=f"{namespace}.profiles")
+        finish(start_ingest(Tables(spark, data_dir).topic(), table, work / "checkpoint", CATCH_UP))
+    finally:
+        # The folder goes when the application ends, so its names must not outlive this call.
+        spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
     return table.read().drop("prediction")
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic and replay its repaired dead letters. Each row says which write it has, and if that is a repair."""
+    tables, work = Tables(spark, data_dir), work_folder(spark)
+    table = ProfileTable(work / "table")
+    finish(start_ingest(tables.topic(), table, work / "checkpoint", CATCH_UP))
+    quarantine = Quarantine(table.quarantine("messages").folder)
+    replay_repairs(quarantine, tables.read("message_repairs"), table)
+    winners = latest_changes(table.changes()).selectExpr(*INGEST_FIELDS, "sequence.minor AS msg_offset")
+    marked = winners.join(quarantine.outcomes(), "msg_offset", "left")
+    return marked.selectExpr(*winners.columns, "resolved <=> true AS repaired")
+
+
 def merge_messages_into_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the stored profiles, keeping the predictions that people have typed."""
     tables = Tables(spark, data_dir)
@@ -46,7 +67,7 @@ def compact_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and editor on one table at the same time, as deployed, then compact it and read it."""
     tables = Tables(spark, data_dir)
     table, requests = tables.working_table(), tables.read("edit_requests")
-    ingest = start_ingest(tables.topic(), table, work_folder(spark), CATCH_UP)
+    ingest = start_ingest(tables.topic(), table, work_folder(spark), CATCH_UP, order=MessageOrder.SEND_TIME)
     try:
         apply_edits(table, requests)
     finally:
@@ -55,6 +76,16 @@ def compact_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_refs(table.read(), requests)
 
 
+def sync_outside_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages and edits into a Parquet store of the profiles, and report from it what has changed."""
+    tables, work = Tables(spark, data_dir), work_folder(spark)
+    before, requests = tables.read("stored_profiles"), tables.feed("edit_requests")
+    (work / "store").write_table(before)
+    store = OutsideStore(spark, "parquet", {"path": str(work / "store")})
+    keep_store_current(store, tables.topic(), requests, work / "sync")
+    return with_row_refs(history.table_differences(before, store.read()), requests.read())
+
+
 def profile_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that an ingest run creates or changes, and in which columns."""
     tables = Tables(spark, data_dir)
@@ -74,12 +105,20 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_profiles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile that each read request would have seen at its time."""
     tables = Tables(spark, data_dir)
-    changes = (
-        loaded_rows(tables.read("stored_profiles"))
-        .unionByName(message_changes(valid_messages(tables.read("profile_messages"))))
-        .unionByName(edit_changes(accepted_edits(tables.read("edit_requests").where("op != 'insert'"))))
-    )
-    return history.lookups_as_of(tables.read("lookup_requests"), changes)
+    writes = (tables.read(name) for name in ("stored_profiles", "profile_messages", "edit_requests"))
+    return history.lookups_as_of(tables.read("lookup_requests"), *writes)
+
+
+def edit_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every value that an editor request changed, so that blanked fields can be restored."""
+    writes = (Tables(spark, data_dir).read(name) for name in ("stored_profiles", "profile_messages", "edit_requests"))
+    return Versions(work_folder(spark)).publish_table(history.edit_audit(*writes))
+
+
+def erase_deleted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archives without the profiles whose last write is a delete, and return a receipt for each."""
+    archives = (Tables(spark, data_dir).whole(name) for name in ("profile_messages", "edit_requests", "api_responses"))
+    return erase_deleted(*archives, work_folder(spark))
 
 
 def edits_undone_by_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profilemill.operators import pictures
-from profilemill.operators.links import broken_links
+from profilemill.operators.links import broken_links, download_failures
+from profilemill.runtime import work_folder
+from profilemill.sources.locations import Versions
 from profilemill.sources.tables import Tables
 
 
@@ -27,6 +29,13 @@ def broken_picture_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_links(tables.read("stored_profiles"), tables.read("profile_messages"), tables.picture_host())
 
 
+def download_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the cause of every failed download of the poller and of the scoring stream."""
+    tables = Tables(spark, data_dir)
+    failures = download_failures(tables.read("api_responses"), tables.read("profile_messages"), tables.picture_host())
+    return Versions(work_folder(spark)).publish_table(failures).drop("failure", "failure_text")
+
+
 def decode_picture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels of each picture file, or why it cannot be read."""
     return pictures.decode_pictures(_files(spark, data_dir))

@@ -27,7 +27,7 @@ def _published_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def publish_api_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each response's profile as a JSON message, and return the messages as read back."""
-    messages = parse_messages(_published_topic(spark, data_dir).read(), MESSAGE_FIELDS)
+    messages = parse_messages(_published_topic(spark, data_dir).as_produced(), MESSAGE_FIELDS)
     return messages.selectExpr("msg_offset AS request_id", *MESSAGE_FIELDS)
 
 

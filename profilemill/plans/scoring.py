@@ -11,6 +11,7 @@ from profilemill.functions.labels import VALIDATION, class_name, label_of
 from profilemill.functions.text import country_of
 from profilemill.jobs.editor import fill_predictions
 from profilemill.operators import metrics, scoring
+from profilemill.operators.drift import feature_drift
 from profilemill.operators.examples import split_examples
 from profilemill.operators.history import changed_pictures
 from profilemill.operators.pictures import readable
@@ -123,6 +124,12 @@ def scaling_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.compare_scalings(tables.payloads(), tables.read("stored_profiles"), tables.model())
 
 
+def picture_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's pictures are from the training pictures, feature by feature, to know when to retrain."""
+    tables = Tables(spark, data_dir)
+    return feature_drift(tables.read("stored_profiles"), tables.read("profile_messages"), _scorer(tables))
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of the saved model on both splits."""
     return metrics.loss_and_accuracy(_scored_splits(spark, data_dir), by="split")

@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +40,7 @@ PARSE_TASK_BYTES = 256 << 10
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
+_broadcasts: WeakKeyDictionary[object, dict[str, Broadcast]] = WeakKeyDictionary()
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived_tables", default=None)
 
 
@@ -102,10 +104,10 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    # Only where tasks run in this very process do they share its temporary folder.
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="profilemill-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -153,6 +155,26 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+class _ByValue:
+    """Unpickles as the object itself, also if its class was defined in a script or notebook."""
+
+    def __init__(self, value: object):
+        self._content = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._content,)
+
+
+def sent_once(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast of an immutable object of bounded size, which is reused for as long as the object lives."""
+    context = spark.sparkContext
+    with _shipping:
+        sent = _broadcasts.setdefault(value, {})
+        if context.applicationId not in sent:
+            sent[context.applicationId] = context.broadcast(_ByValue(value))
+        return sent[context.applicationId]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     package = Path(__file__).parent

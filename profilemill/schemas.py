@@ -53,6 +53,7 @@ MESSAGES = "msg_offset bigint, msg_key binary, msg_value binary, sent_at timesta
 PROFILES = text_columns(TABLE_COLUMNS)
 LOOKUP_REQUESTS = "request_id bigint, received_at timestamp, target_id string"
 EDIT_REQUESTS = f"{LOOKUP_REQUESTS}, op string, form struct<{PROFILES}>"
+MESSAGE_REPAIRS = "repair_id bigint, msg_offset bigint, new_value binary"
 PICTURE_FILES = "url string, http_status int, payload binary"
 SCORE_REQUESTS = "request_id bigint, url string"
 MODEL_LAYERS = "layer string, shape array<int>, kernel array<float>, bias array<float>"

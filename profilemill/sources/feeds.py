@@ -1,23 +1,39 @@
-"""Inputs that can be read as a stream, and that notice when unread input has disappeared."""
+"""Inputs that can be read as a stream in batches of bounded size, and that notice when unread input is lost."""
 
 from __future__ import annotations
 
-import json
 import re
+from collections.abc import Collection
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from profilemill.runtime import PARSE_TASK_BYTES, spread
+from profilemill.runtime import PARSE_TASK_BYTES, spread, task_count
 from profilemill.sources.locations import Location
 
+# By default, a batch takes this much stored input for each task of a full-width stage.
+BATCH_BYTES_PER_TASK = 32 << 20
+
+_OPENS_FILE = "_opens_file"
+
 
 class DataLossError(RuntimeError):
     """Input was removed before a stream that needs all of it had read it."""
 
 
+class LossWatch(Protocol):
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """The feed's stream, from which no row has been filtered out yet, with what `checked` needs to know."""
+
+    def check_backlog(self) -> None:
+        """Raise `DataLossError` if input was dropped while the stream was down."""
+
+    def checked(self, batch: DataFrame, number: int) -> DataFrame:
+        """Record a batch and take its marks off. Raises `DataLossError` if input has vanished."""
+
+
 class Feed(Protocol):
     def read(self) -> DataFrame:
         """Everything that the feed holds now."""
@@ -25,68 +41,122 @@ class Feed(Protocol):
     def stream(self, skip_lost: bool = False) -> DataFrame:
         """The feed from its earliest record. With `skip_lost`, input that has vanished is passed over."""
 
-    def check_backlog(self, checkpoint: Location) -> None:
-        """Raise `DataLossError` if input was dropped while the stream of `checkpoint` was down."""
-
-    def check_batch(self, checkpoint: Location) -> None:
-        """Raise `DataLossError` if input of the batch that `checkpoint` awaits has vanished."""
+    def loss_watch(self, checkpoint: Location) -> LossWatch | None:
+        """What notices lost input for the stream of `checkpoint`, unless the source does so by itself."""
 
 
 class FileFeed:
     """A Parquet file, or a growing folder of them.
 
-    Spark's file source quietly skips files that are gone by the time their batch is planned or replayed,
-    so the checks compare the checkpoint's list of files with what is still there.
+    A batch takes whole files: `files_per_batch` of them, or else as many as fit into `bytes_per_batch`, which by
+    default grows with the cluster. A backlog is worked off in as many batches as that takes.
     """
 
-    def __init__(self, location: Location, schema: str, files_per_batch: int | None = None):
+    def __init__(
+        self, location: Location, schema: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+    ):
         self.location = location
         self.schema = schema
         self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
 
     def read(self) -> DataFrame:
         return self.location.read_table(self.schema)
 
+    def batch_limit(self) -> dict[str, int]:
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch or BATCH_BYTES_PER_TASK * task_count(self.location.spark)}
+
     def stream(self, skip_lost: bool = False) -> DataFrame:
         reader = self.location.spark.readStream.schema(self.schema).options(
-            recursiveFileLookup=True, ignoreMissingFiles=skip_lost, maxFileAge="36500d"
+            recursiveFileLookup=True, ignoreMissingFiles=skip_lost, maxFileAge="36500d", **self.batch_limit()
         )
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.location.is_file():
             # The file source takes folders and patterns only, so name the one file by a pattern.
             parent, _, name = self.location.uri.rpartition("/")
             return spread(reader.parquet(f"{parent}/{{{name}}}"), PARSE_TASK_BYTES, self.location.size())
         return reader.parquet(self.location.path)
 
-    def check_backlog(self, checkpoint: Location) -> None:
-        self.check_batch(checkpoint)
+    def loss_watch(self, checkpoint: Location) -> FileLedger:
+        return FileLedger(self, checkpoint / "ledger")
+
+    def announced(self, since: int | None) -> tuple[set[str], int]:
+        """The files that producers have reported since a point, and the present point. A plain folder has none."""
+        return set(), 0
 
-    def check_batch(self, checkpoint: Location) -> None:
-        awaited = listed_files(checkpoint, after=_committed_listing(checkpoint))
-        if not awaited:
-            return
-        literal_paths = [re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path) for path in awaited]
+    def holding_rows(self, files: Collection[str]) -> set[str]:
+        """Those of some files that are not empty."""
+        literal_paths = [re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path) for path in files]
+        return _opened(_marked(self.location.spark.read.schema(self.schema).parquet(*literal_paths))) if files else set()
+
+
+class FileLedger:
+    """A consumer's own record of the files that it has read, and of those that it has seen but not yet read.
+
+    Spark's file source quietly skips files that are gone by the time their batch is planned or replayed. So each
+    batch tells, by the first row of each file, what it really holds. Files that were read are forgotten once they
+    are gone, so the record is never longer than the listing that the file source makes for every batch anyway.
+    """
+
+    def __init__(self, feed: FileFeed, folder: Location):
+        self._feed, self._folder = feed, folder
+        saved = max(filter(None, map(self._load, range(2))), key=lambda state: state["edition"], default={})
+        self._edition, self._batch, self._announced = saved.get("edition", 0), saved.get("batch"), saved.get("announced")
+        self._last, self._read, self._awaited = (set(saved.get(name, ())) for name in ("last", "read", "awaited"))
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        return rows if _OPENS_FILE in rows.columns else _marked(rows)
+
+    def check_backlog(self) -> None:
+        # A new consumer starts at the earliest input that is left, and never misses what went before.
+        self._take_stock()
+        self._save()
+
+    def checked(self, batch: DataFrame, number: int) -> DataFrame:
+        delivered = _opened(batch)
+        if number == self._batch:
+            _refuse(self._last - delivered)
+        self._batch, self._last = number, delivered
+        self._read |= delivered
+        new = self._take_stock() - self._read - self._awaited
+        self._awaited |= self._feed.holding_rows(new)
+        self._read |= new - self._awaited
+        self._save()
+        return batch.drop(_OPENS_FILE)
+
+    def _take_stock(self) -> set[str]:
+        announced, self._announced = self._feed.announced(self._announced)
+        present = self._feed.location.table_files()
+        self._awaited = (self._awaited | announced) - self._read
+        _refuse(self._awaited - present)
+        self._read &= present
+        return present
+
+    def _save(self) -> None:
+        """Editions take turns between two files, so a write that is cut short leaves the one before it."""
+        self._edition += 1
+        state = {"edition": self._edition, "batch": self._batch, "announced": self._announced}
+        files = {"last": sorted(self._last), "read": sorted(self._read), "awaited": sorted(self._awaited)}
+        (self._folder / f"{self._edition % 2}.json").write_json(state | files, overwrite=True)
+
+    def _load(self, slot: int) -> dict | None:
+        file = self._folder / f"{slot}.json"
         try:
-            # Resolving a batch read checks all paths in parallel and reads no data.
-            self.location.spark.read.schema(self.schema).parquet(*literal_paths)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise DataLossError(f"unread input has vanished: {error.getMessageParameters()['path']}") from None
-
-
-def listed_files(checkpoint: Location, after: int = -1) -> set[str]:
-    """The files that a stream's source has taken on in its listings after number `after`."""
-    log = checkpoint / "sources/0"
-    names = [name for name in log.names() if int(name.partition(".")[0]) > after]
-    entries = (json.loads(line) for name in names for line in (log / name).read_bytes().splitlines()[1:])
-    return {unquote(entry["path"]) for entry in entries if entry["batchId"] > after}
-
-
-def _committed_listing(checkpoint: Location) -> int:
-    commits = (checkpoint / "commits").names()
-    if not commits:
-        return -1
-    offsets = checkpoint / f"offsets/{max(map(int, commits))}"
-    return json.loads(offsets.read_bytes().splitlines()[-1])["logOffset"]
+            return file.read_json() if file.exists() else None
+        except ValueError:
+            return None
+
+
+def _marked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_OPENS_FILE, F.expr("IF(_metadata.row_index = 0, _metadata.file_path, NULL)"))
+
+
+def _opened(marked: DataFrame) -> set[str]:
+    paths = marked.select(_OPENS_FILE).dropna().collect()
+    return {unquote(path).replace(":///", ":/", 1) for (path,) in paths}
+
+
+def _refuse(vanished: set[str]) -> None:
+    if vanished:
+        raise DataLossError(f"{len(vanished)} files of unread input have vanished, first of all {min(vanished)}")

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException, InvalidURL
+from socket import gaierror
+from ssl import SSLError
 from typing import NamedTuple
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -21,70 +23,95 @@ from profilemill.runtime import map_batches
 # Statuses that mean "try again later".
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
-# A larger answer counts as a failed download, so that an endless one cannot exhaust a worker's memory.
-MAX_PAYLOAD_BYTES = 64 << 20
+# Why a request got no answer.
+BAD_SCHEME = "bad_scheme"
+TOO_LARGE = "too_large"
+_FAILURES = {TimeoutError: "timeout", gaierror: "unknown_host", ConnectionRefusedError: "refused", SSLError: "tls"}
 
-_REPLY_COLUMNS = "requested_at timestamp, http_status int, elapsed_ms int, payload binary"
+_REPLY_COLUMNS = (
+    "requested_at timestamp, http_status int, elapsed_ms int, payload binary, failure string, failure_text string"
+)
 _REPLIES_HELD = 256
 
 
+class AnswerTooLarge(Exception):
+    """An answer has more bytes than the client allows."""
+
+
 class Reply(NamedTuple):
-    """The last attempt at one URL. Without an answer, all but the time in microseconds is None."""
+    """The outcome for one URL, at a time in microseconds. Without an answer, `failure` names the cause.
+
+    It is `bad_scheme`, `bad_url`, `too_large`, `timeout`, `unknown_host`, `refused`, `tls` or `connection`.
+    """
 
     requested_at: int
     http_status: int | None = None
     elapsed_ms: int | None = None
     payload: bytes | None = None
+    failure: str | None = None
+    failure_text: str | None = None
 
 
-def send_get(url: str, timeout: float) -> tuple[int | None, bytes]:
+def send_get(url: str, timeout: float, max_bytes: int | None) -> tuple[int | None, bytes]:
     """One GET request. An error status is an answer like any other."""
     try:
         response = urlopen(url, timeout=timeout)
     except HTTPError as error:
         response = error
     with response:
-        payload = response.read(MAX_PAYLOAD_BYTES + 1)
-        if len(payload) > MAX_PAYLOAD_BYTES:
-            raise ValueError(f"the answer for {url} is too large")
+        start = response.read(max_bytes + 1) if max_bytes else b""
+        if max_bytes and len(start) > max_bytes:
+            raise AnswerTooLarge(f"the answer has more than {max_bytes} bytes")
         # Only a read without a limit raises if the answer broke off early.
-        return response.status, payload + response.read()
+        return response.status, start + response.read()
 
 
 @dataclass(frozen=True)
 class HttpClient:
-    """How each task downloads. URLs come from data, so only the listed schemes are followed."""
+    """How each task downloads. URLs come from data, so only the listed schemes are followed.
+
+    Answers may have any size, unless `max_bytes` is set to guard against hosts that are not trusted.
+    """
 
     timeout_seconds: float = 10.0
     retries: int = 2
     backoff_seconds: float = 0.25
     threads: int = 16
     schemes: tuple[str, ...] = ("http", "https")
-    send: Callable[[str, float], tuple[int | None, bytes]] = send_get
+    max_bytes: int | None = None
+    send: Callable[[str, float, int | None], tuple[int | None, bytes]] = send_get
 
     def get(self, url: str | None) -> Reply:
-        """Fetch a URL, retrying with exponential back-off. A failure gives an empty reply."""
-        reply = Reply(time.time_ns() // 1000)
+        """Fetch a URL, retrying with exponential back-off. It gives the last answer, or else the last failure."""
+        reply = Reply(time.time_ns() // 1000, failure=BAD_SCHEME, failure_text=f"only {self.schemes} are followed")
         if url is None or url.partition(":")[0].lower() not in self.schemes:
             return reply
         for attempt in range(self.retries + 1):
             if attempt:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            requested_at, started = time.time_ns() // 1000, time.monotonic()
-            try:
-                status, payload = self.send(url, self.timeout_seconds)
-            except (ValueError, OverflowError, InvalidURL):
-                break
-            except (OSError, HTTPException):
-                continue
-            reply = Reply(requested_at, status, int((time.monotonic() - started) * 1000), payload)
-            if status not in RETRY_STATUSES:
+            latest = self._attempt(url)
+            reply = latest if reply.failure or not latest.failure else reply
+            if latest.failure in (None, "bad_url", TOO_LARGE) and latest.http_status not in RETRY_STATUSES:
                 break
         return reply
 
+    def _attempt(self, url: str) -> Reply:
+        requested_at, started = time.time_ns() // 1000, time.monotonic()
+        try:
+            status, payload = self.send(url, self.timeout_seconds, self.max_bytes)
+        except (OSError, HTTPException, ValueError, OverflowError, AnswerTooLarge) as error:
+            cause = error.reason if isinstance(error, URLError) else error
+            return Reply(requested_at, failure=_failure(cause), failure_text=ascii(cause))
+        return Reply(requested_at, status, int((time.monotonic() - started) * 1000), payload)
+
+
+def _failure(cause: object) -> str:
+    names = {**_FAILURES, AnswerTooLarge: TOO_LARGE, (ValueError, OverflowError, InvalidURL): "bad_url"}
+    return next((name for kind, name in names.items() if isinstance(cause, kind)), "connection")
+
 
 def download(calls: DataFrame, client: HttpClient, deadline: float | None = None) -> DataFrame:
-    """Fetch each row's `url`, adding `requested_at`, `http_status`, `elapsed_ms` and `payload`.
+    """Fetch each row's `url`, adding the fields of its `Reply`.
 
     A call waits for the time in its `due` column, if there is one. Calls whose turn comes after `deadline`
     are not made and give no row. Both are seconds since 1970. Spark repeats the downloads whenever it

@@ -11,12 +11,19 @@ import re
 from collections.abc import Callable
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """How a Python task reaches a location's `uri`: on a shared mount, HDFS, S3, GCS or Azure."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 class Location:
     """A path on local disk, HDFS or cloud storage, with the session through which it is reached."""
 
@@ -61,12 +68,19 @@ class Location:
         """The sorted names in this folder, without hidden ones. Empty if there is no such folder."""
         if not self._file_system.isDirectory(self._hadoop_path):
             return []
-        # Joined in the JVM, a listing of any length takes a few calls instead of three per entry.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in self._as_texts(paths))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def table_files(self) -> set[str]:
+        """The `uri` of each file that `read_table` would read."""
+        paths = self._as_texts(self.read_table("unused int")._jdf.inputFiles())
+        return {unquote(path).replace(":///", ":/", 1) for path in paths}
+
+    def _as_texts(self, array) -> list[str]:
+        # Joined in the JVM, a listing of any length takes a few calls instead of three per entry.
+        return self._java("scala.Predef").genericWrapArray(array).mkString("\n").splitlines()
+
     def create(self, temporary: bool = False) -> None:
         """Make this folder if it is absent. A temporary one must be new, and goes when the JVM exits."""
         if temporary and self.exists():
@@ -96,9 +110,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_bytes(self, content: bytes) -> None:
-        """Write a new file. It is an error if one exists."""
-        stream = self._file_system.create(self._hadoop_path, False)
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        """Write a file. Without `overwrite`, it is an error if one exists."""
+        stream = self._file_system.create(self._hadoop_path, overwrite)
         try:
             stream.write(content)
         finally:
@@ -107,8 +121,8 @@ class Location:
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
-    def write_json(self, value: Any) -> None:
-        self.write_bytes(json.dumps(value, indent=1).encode())
+    def write_json(self, value: Any, overwrite: bool = False) -> None:
+        self.write_bytes(json.dumps(value, indent=1).encode(), overwrite)
 
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         """All Parquet files at and below this path."""

@@ -6,8 +6,10 @@ A model folder holds numbered versions, of which the newest is the model. A vers
 
 from __future__ import annotations
 
+import hashlib
 import io
 import math
+import pickle
 from collections.abc import Mapping
 
 import numpy as np
@@ -101,6 +103,13 @@ def load_report(folder: Location) -> dict:
     return (Versions(folder).latest() / "report.json").read_json()
 
 
+def model_version(model: Model) -> str:
+    """A short digest of all that decides the model's results."""
+    backbone = [value for name, value in vars(model.backbone).items() if not name.startswith("_")]
+    parts = (model.input_size, model.scaling, model.head.weights, *backbone)
+    return hashlib.sha256(b"".join(pickle.dumps(part, protocol=4) for part in parts)).hexdigest()[:16]
+
+
 def layer_table(model: Model) -> pa.Table:
     """One row per layer, with its kernel flattened so that the last index runs fastest."""
     hidden_kernel, hidden_bias, output_kernel, output_bias = model.head.astype(np.float32).layers

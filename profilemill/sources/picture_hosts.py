@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.decoding import PNG_SIGNATURE
-from profilemill.runtime import materialize, small_frame, task_count
+from profilemill.operators.skew import fits_broadcast
+from profilemill.runtime import map_batches, materialize, small_frame, spread, task_count
 from profilemill.sources.http import HttpClient, download
-from profilemill.sources.locations import Location
+from profilemill.sources.locations import Location, arrow_path
 
 # How JPEG and PNG files start, and the marker that a whole one contains.
 _END_MARKERS = {b"\xff\xd8": b"\xff\xd9", PNG_SIGNATURE: b"IEND"}
@@ -19,7 +23,10 @@ _END_MARKERS = {b"\xff\xd8": b"\xff\xd9", PNG_SIGNATURE: b"IEND"}
 
 class PictureHost(Protocol):
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """`url, http_status, payload` for distinct `url`s. A failure has no row or a null payload."""
+        """`url, http_status, payload, failure, failure_text` for distinct `url`s, as in `http.Reply`.
+
+        A URL that the host knows nothing of may have no row.
+        """
 
 
 @dataclass(frozen=True)
@@ -29,7 +36,8 @@ class StoredPictures:
     files: DataFrame
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        return self.files.select("url", "http_status", "payload").join(urls, "url", "left_semi")
+        files = self.files.selectExpr("url", "http_status", "payload", "string(NULL) failure", "failure failure_text")
+        return files.join(F.broadcast(urls) if fits_broadcast(urls) else urls, "url", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -40,21 +48,45 @@ class LivePictures:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         replies = download(urls.repartition(task_count(urls.sparkSession), "url"), self.client)
-        return materialize(replies.select("url", "http_status", "payload"))
+        return materialize(replies.drop("requested_at", "elapsed_ms"))
 
 
 def read_image_folder(folder: Location) -> DataFrame:
     """Decode every file below `folder` with Spark's image source, which reads JPEG, PNG, GIF and BMP.
 
-    The columns are the source's own; `operators.pictures.from_image_source` converts them.
+    The columns are the source's own, with a plain path as `origin`; `operators.pictures.from_image_source`
+    converts them.
     """
     spark = folder.spark
     images = spark.read.load(folder.path, format="image", recursiveFileLookup=True)
     # The source passes over empty files and fills up cut ones. Both are reported as it reports other bad files.
     files = spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
+    is_cut = F.lit(False)
     for start, end in _END_MARKERS.items():
-        files = files.where(~F.startswith("content", F.lit(start)) | F.contains("content", F.lit(end)))
-    listed = small_frame(spark, zip(images.inputFiles()), "origin string")
-    bad = materialize(listed.subtract(files.select(F.regexp_replace("_metadata.file_path", "^file:/+", "file:///"))))
-    decoded = images.select("image.*").join(bad, "origin", "left_anti")
+        is_cut |= F.startswith("content", F.lit(start)) & ~F.contains("content", F.lit(end))
+    bad = materialize(files.where(is_cut).select(_plain(F.col("_metadata.file_path"))).union(_empty_files(folder)))
+    decoded = images.select("image.*").withColumn("origin", _plain(F.col("origin"))).join(bad, "origin", "left_anti")
     return decoded.unionByName(bad.withColumn("nChannels", F.lit(-1)), allowMissingColumns=True)
+
+
+def _plain(uri: Column) -> Column:
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:/+", "file:/").alias("origin")
+
+
+def _empty_files(folder: Location) -> DataFrame:
+    """Tasks list the tree, one level of folders at a time."""
+
+    def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["origin"].to_pylist()):
+            file_system, path = arrow_path(uri)
+            entries = file_system.get_file_info(FileSelector(path))
+            if found := [entry for entry in entries if not entry.size and entry.base_name[0] not in "_."]:
+                names = [f"{uri}/{entry.base_name}" for entry in found]
+                yield pa.record_batch({"origin": names, "is_file": [entry.is_file for entry in found]})
+
+    level = everything = small_frame(folder.spark, [(folder.uri, False)], "origin string, is_file boolean")
+    while not (folders := level.where("NOT is_file")).isEmpty():
+        level = materialize(map_batches(spread(folders), look_inside, level.schema))
+        everything = everything.union(level)
+    return everything.where("is_file").select("origin")

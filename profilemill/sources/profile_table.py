@@ -8,29 +8,44 @@ once. `compact` folds the changes so that reads stay proportional to the number
 from __future__ import annotations
 
 import time
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from profilemill.operators.changes import CHANGES, current_rows, current_rows_sql, latest_changes, loaded_rows
+from profilemill.operators.changes import (
+    CHANGES,
+    MessageOrder,
+    current_rows,
+    current_rows_sql,
+    latest_changes,
+    loaded_rows,
+)
 from profilemill.operators.skew import narrowed
-from profilemill.runtime import small_frame
+from profilemill.runtime import materialize, small_frame
 from profilemill.schemas import TABLE_COLUMNS
 from profilemill.sources.locations import Location
+from profilemill.sources.outside_store import OutsideStore
 from profilemill.sources.sinks import FolderSink, segment_name
 
 _COMPACTED = segment_name("compacted-")
 _REPLACES = "_replaces.json"
 
 
+class TableConflict(ValueError):
+    """A name or a write order does not fit the table as it exists."""
+
+
 class ProfileTable:
     """Opens the table in `folder`, creating it if it is absent. An existing table is never cleared.
 
     With a `name` such as `people.profiles`, the namespace and the table are also created in Spark's
-    catalog if they are absent, so that SQL users can query the current rows under that name.
+    catalog if they are absent, so that SQL users can query the current rows under that name. A `mirror`
+    gets the new state of every profile that a write touches, whichever writer made it.
     """
 
-    def __init__(self, folder: Location, name: str | None = None):
+    def __init__(self, folder: Location, name: str | None = None, mirror: OutsideStore | None = None):
         self.folder = folder
+        self.mirror = mirror
         self._log = FolderSink(folder / "changes", CHANGES)
         self._catalog_log = self._register(name) if name else None
 
@@ -44,12 +59,30 @@ class ProfileTable:
             f"CREATE TABLE IF NOT EXISTS {log} ({CHANGES}) USING parquet "
             f"OPTIONS (recursiveFileLookup 'true') {_located(self._log.folder)}"
         )
+        place = spark.sql(f"DESCRIBE EXTENDED {log}").where("col_name = 'Location'").first().data_type
+        if Location(spark, place).uri != self._log.folder.uri:
+            raise TableConflict(f"the name {name} belongs to the table at {place}")
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS {_quoted(name)} AS "
             f"SELECT {', '.join(TABLE_COLUMNS)} FROM ({current_rows_sql(log)})"
         )
         return log
 
+    def settle_order(self, order: MessageOrder | None = None) -> MessageOrder:
+        """The table's write order. The first writer fixes it, by default to `ARRIVAL`, and others must agree.
+
+        Edits have no offsets, so a table that the editor writes to is in `SEND_TIME` order. If the two were
+        mixed, a message could win by its offset and then lose to an old delete by its time.
+        """
+        name = (order or MessageOrder.ARRIVAL).name
+        # Of two writers that start at once, one may fail to publish. Both then read the other's choice.
+        with suppress(OSError):
+            self.folder.publish("_settings", lambda staging: (staging / "order.json").write_json(name))
+        settled = MessageOrder[(self.folder / "_settings/order.json").read_json()]
+        if order not in (None, settled):
+            raise TableConflict(f"{self.folder} is written in {settled.name} order, but this writer needs {order.name}")
+        return settled
+
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """One row per id, with the twelve columns of `schemas.PROFILES`.
 
@@ -64,13 +97,18 @@ class ProfileTable:
 
     def write(self, changes: DataFrame, label: str | None = None) -> None:
         """Apply a batch of changes at once. It is reduced first, so a hot id takes up a single row."""
-        self._log.append(latest_changes(changes), label)
+        segment = self._log.append(latest_changes(changes), label)
         if self._catalog_log:
             self.folder.spark.catalog.refreshTable(self._catalog_log)
+        if self.mirror:
+            touched = materialize(segment.read_table(CHANGES).select("id").distinct())
+            # Taken before the table is read, so that the highest revision has seen all writes before it.
+            revision = time.time_ns()
+            self.mirror.deliver(touched, self.read(wanted=touched), revision)
 
-    def load(self, profiles: DataFrame) -> None:
+    def load(self, profiles: DataFrame, label: str | None = None) -> None:
         """Take in an export with one row per id, as the state before all messages and edits."""
-        self._log.append(loaded_rows(profiles))
+        self._log.append(loaded_rows(profiles), label)
 
     def quarantine(self, kind: str) -> FolderSink:
         """Where rejected input of one kind, such as `messages` or `requests`, is kept beside the table."""

@@ -13,7 +13,7 @@ from profilemill.sources.locations import Location
 
 
 class Sink(Protocol):
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None) -> object:
         """Add a batch. `label` names it, so that a sink can ignore a batch that it already has."""
 
 
@@ -30,8 +30,9 @@ class FolderSink:
         self.schema = schema
         folder.create()
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self.folder.publish(segment_name(label), lambda staging: staging.write_table(rows))
+    def append(self, rows: DataFrame, label: str | None = None) -> Location:
+        """Also says where the batch is stored."""
+        return self.folder.publish(segment_name(label), lambda staging: staging.write_table(rows))
 
     def read(self) -> DataFrame:
         return self.folder.read_table(self.schema)

@@ -17,6 +17,7 @@ from profilemill.sources.topics import FolderTopic
 TABLE_SCHEMAS = {
     "api_responses": schemas.API_RESPONSES,
     "profile_messages": schemas.MESSAGES,
+    "message_repairs": schemas.MESSAGE_REPAIRS,
     "stored_profiles": schemas.PROFILES,
     "edit_requests": schemas.EDIT_REQUESTS,
     "lookup_requests": schemas.LOOKUP_REQUESTS,
@@ -37,6 +38,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.feed(name).read()
 
+    def whole(self, name: str) -> DataFrame:
+        """A table with all the columns that it is stored with, for jobs that copy it."""
+        return self.feed(name).location.read_table()
+
     def feed(self, name: str) -> FileFeed:
         return FileFeed(self.folder / f"{name}.parquet", TABLE_SCHEMAS[name])
 

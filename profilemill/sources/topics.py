@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,21 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilemill import schemas
-from profilemill.runtime import estimated_bytes
-from profilemill.sources.feeds import DataLossError, FileFeed, listed_files
+from profilemill.runtime import estimated_bytes, task_count
+from profilemill.sources.feeds import FileFeed
 from profilemill.sources.locations import Location
 from profilemill.sources.sinks import segment_name
 
+# By default, a batch from Kafka takes this many messages for each task of a full-width stage.
+BATCH_MESSAGES_PER_TASK = 200_000
+
+# How long a producer waits for a broker that does not answer.
+PRODUCER_BLOCK_MS = 5000
+
 _REPLAY_FILE_BYTES = 128 << 20
 _SAMPLED_OFFSETS_PER_BATCH = 50
 
 
 class FolderTopic(FileFeed):
-    """A topic kept as Parquet files. There is no broker, so the producer numbers the messages."""
+    """A topic kept as Parquet files, for one producer at a time and any number of consumers."""
 
-    def __init__(self, location: Location, files_per_batch: int | None = None):
-        super().__init__(location, schemas.MESSAGES, files_per_batch)
-        # One empty file per published segment. It outlives the segment, and so gives away its loss.
+    def __init__(self, location: Location, files_per_batch: int | None = None, bytes_per_batch: int | None = None):
+        super().__init__(location, schemas.MESSAGES, files_per_batch, bytes_per_batch)
+        # A numbered file per published segment, with its files and the next free offset. It outlives the
+        # segment, and so gives away its loss.
         self._receipts = location / "_receipts"
 
     def create(self) -> FolderTopic:
@@ -33,21 +41,49 @@ class FolderTopic(FileFeed):
         return self
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        segment = segment_name(label)
-        self.location.publish(segment, lambda staging: staging.write_table(rows))
-        if not (self._receipts / segment).exists():
-            (self._receipts / segment).write_bytes(b"")
-
-    def check_backlog(self, checkpoint: Location) -> None:
-        super().check_backlog(checkpoint)
-        dropped = set(self._receipts.names()) - set(self.location.names())
-        # A new consumer starts at the earliest message that is left, and never misses what went before.
-        before_start = checkpoint / "dropped_before_start.json"
-        if not before_start.exists():
-            before_start.write_json(sorted(dropped))
-        dropped -= set(before_start.read_json())
-        if dropped and (unread := dropped - {path.split("/")[-2] for path in listed_files(checkpoint)}):
-            raise DataLossError(f"unread input has vanished: {self.location / min(unread)}")
+        """Add messages after all that the topic has ever held, in the order of their `msg_offset`.
+
+        Their offsets are raised by as much as that takes. The producer's own numbers stay as `source_offset`.
+        """
+        segment, number = segment_name(label), self._receipt_count()
+        last = (self._receipts / str(number - 1)).read_json() if number else {}
+        if last.get("segment") == segment:
+            return
+        free = last.get("free") if last else _next_offset(self.create().read())
+
+        def write(staging: Location) -> None:
+            lowest = None if free is None else rows.agg(F.min("msg_offset")).first()[0]
+            raised = F.col("msg_offset") + (0 if lowest is None else max(0, free - lowest))
+            staging.write_table(rows.withColumns({"msg_offset": raised, "source_offset": F.col("msg_offset")}))
+
+        stored = self.location.publish(segment, write).read_table(self.schema)
+        ends = dict(stored.groupBy("_metadata.file_name").agg(F.max("msg_offset") + 1).collect())
+        free = max((offset for offset in (free, *ends.values()) if offset is not None), default=None)
+        receipt = {"segment": segment, "files": sorted(ends), "free": free}
+        self._receipts.publish(str(number), lambda staging: staging.write_json(receipt))
+
+    def as_produced(self) -> DataFrame:
+        """The messages under the numbers that their producers gave them."""
+        rows = self.location.read_table(f"{self.schema}, source_offset bigint")
+        return rows.withColumn("msg_offset", F.coalesce("source_offset", "msg_offset")).drop("source_offset")
+
+    def announced(self, since: int | None) -> tuple[set[str], int]:
+        count, folder = self._receipt_count(), self.location.uri
+        receipts = ((self._receipts / str(n)).read_json() for n in range(count if since is None else since, count))
+        return {f"{folder}/{receipt['segment']}/{name}" for receipt in receipts for name in receipt["files"]}, count
+
+    def _receipt_count(self) -> int:
+        """Receipts are numbered without gaps, so a few probes count them without a listing."""
+
+        def absent(number: int) -> bool:
+            return not (self._receipts / str(number)).exists()
+
+        beyond = next(number for number in ((1 << bits) - 1 for bits in range(63)) if absent(number))
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=absent)
+
+
+def _next_offset(messages: DataFrame) -> int | None:
+    return messages.agg(F.max("msg_offset") + 1).first()[0] if estimated_bytes(messages) else None
 
 
 def replay_in_order(archive: DataFrame, location: Location, batches: int) -> FolderTopic:
@@ -75,7 +111,11 @@ def replay_in_order(archive: DataFrame, location: Location, batches: int) -> Fol
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path; publishing is at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector on the class path; publishing is at least once.
+
+    `options` go to the connector as they are and override the defaults: credentials such as
+    `kafka.sasl.jaas.config`, the batch size `maxOffsetsPerTrigger`, or the blocking limit `kafka.max.block.ms`.
+    """
 
     spark: SparkSession
     servers: str
@@ -90,24 +130,24 @@ class KafkaTopic:
             "failOnDataLoss": str(not skip_lost).lower(),
             # Without this, a topic with one partition would be parsed by one task.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_TASK * task_count(self.spark)),
             **self.options,
         }
 
+    def writer_options(self) -> dict[str, str]:
+        address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**address, "kafka.max.block.ms": str(PRODUCER_BLOCK_MS), **self.options}
+
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()))
 
     def stream(self, skip_lost: bool = False) -> DataFrame:
-        records = self.spark.readStream.load(format="kafka", **self.reader_options(skip_lost))
-        return from_kafka_records(records)
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.reader_options(skip_lost)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka_records(rows).write.save(format="kafka", mode="append", **options)
-
-    def check_backlog(self, checkpoint: Location) -> None:
-        """The connector notices lost offsets by itself."""
+        to_kafka_records(rows).write.save(format="kafka", mode="append", **self.writer_options())
 
-    def check_batch(self, checkpoint: Location) -> None:
+    def loss_watch(self, checkpoint: Location) -> None:
         """The connector notices lost offsets by itself."""
 
 

@@ -1,14 +1,16 @@
-"""Ingest and scoring side by side on one topic, as they are deployed."""
+"""Streams that are deployed side by side."""
 
 from __future__ import annotations
 
+from profilemill.operators.changes import MessageOrder
 from profilemill.operators.scoring import Scorer
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location
+from profilemill.sources.outside_store import OutsideStore
 from profilemill.sources.profile_table import ProfileTable
 from profilemill.sources.sinks import Sink
-from profilemill.streaming.ingest import start_ingest
-from profilemill.streaming.runner import CATCH_UP, finish
+from profilemill.streaming.ingest import start_edits, start_ingest
+from profilemill.streaming.runner import CATCH_UP, Trigger, finish
 from profilemill.streaming.scoring import start_scoring
 
 
@@ -23,3 +25,20 @@ def catch_up_both(topic: Feed, table: ProfileTable, scorer: Scorer, scores: Sink
         finish(start_ingest(topic, table, checkpoints / "ingest", CATCH_UP))
     finally:
         finish(scoring)
+
+
+def keep_store_current(
+    store: OutsideStore, topic: Feed, requests: Feed, folder: Location, trigger: Trigger = CATCH_UP
+) -> None:
+    """Bring an outside store to the state that all messages and edits give in time order, batch by batch.
+
+    `folder` holds the checkpoints and a keyed table that starts as a copy of the store. That table decides between
+    late and repeated writes, so the store only ever gets outcomes. Rejected input is in its quarantine.
+    """
+    table = ProfileTable(folder / "table", mirror=store)
+    table.settle_order(MessageOrder.SEND_TIME)
+    table.load(store.read(), label="store")
+    finish(
+        start_ingest(topic, table, folder / "checkpoints/ingest", trigger),
+        start_edits(requests, table, folder / "checkpoints/edits", trigger),
+    )

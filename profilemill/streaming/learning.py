@@ -12,11 +12,13 @@ from profilemill.functions.labels import label_of
 from profilemill.operators.fitting import learn_once
 from profilemill.operators.messages import parse_messages
 from profilemill.operators.pictures import attach_pictures, readable
-from profilemill.operators.scoring import Scorer
+from profilemill.operators.scoring import Scorer, apply_head
+from profilemill.operators.sums import shard_count
 from profilemill.runtime import cached
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location, Versions
 from profilemill.sources.model_store import load_learner, load_report, save_model
+from profilemill.sources.score_table import RememberingScorer
 from profilemill.sources.sinks import Sink
 from profilemill.streaming.runner import WITHOUT_PAUSE, MicroBatch, Trigger, start_stream
 
@@ -34,12 +36,15 @@ def start_learning(
     checkpoint: Location,
     trigger: Trigger = WITHOUT_PAUSE,
     rate: float = ONLINE_RATE,
+    workers: int | None = None,
 ) -> StreamingQuery:
     """Score each batch with the current head, append `ONLINE_SCORES`, and only then learn from its labels.
 
     Every version is saved in `models` with the optimizer's state and the label of the batch that made it.
-    A replayed batch is recognised by that label, so none is learned twice. The backbone stays frozen.
+    A replayed batch is recognised by that label, so none is learned twice. The backbone stays frozen, so
+    the features of a picture are remembered. `workers` follows from the size of each batch unless it is given.
     """
+    remembering = RememberingScorer.of(scorer, checkpoint)
     if not Versions(models).exist():
         first = Learner.starting_from(scorer.model.head, rate)
         save_model(scorer.model, models, learner=first, report={"model_version": 0})
@@ -48,17 +53,16 @@ def start_learning(
         if Versions(models).latest_label() == batch.label:
             return
         learner, version = load_learner(models), load_report(models)["model_version"]
-        current = replace(scorer, model=replace(scorer.model, head=learner.head))
-        with (
-            cached(batch.rows) as rows,
-            cached(readable(attach_pictures(rows, current.describe(rows), "msg_offset"))) as scored,
-        ):
+        pictures = remembering.describe(batch.rows).withColumn("input", F.col("features")).drop("probability")
+        pictures = apply_head(pictures, learner.head, "input")
+        with cached(readable(attach_pictures(batch.rows, pictures, "msg_offset"))) as scored:
             scores = scored.select("msg_offset", "label", F.lit(version).alias("model_version"), "probability")
             sink.append(scores, batch.label)
             labelled = scored.where("label IS NOT NULL")
             if count := labelled.count():
-                learner = learn_once(labelled, count, learner)
-                report = {"model_version": version + 1, "examples": count}
+                shards = workers or shard_count(count, 4 * learner.inputs)
+                learner = learn_once(labelled, shards, learner)
+                report = {"model_version": version + 1, "examples": count, "workers": shards}
                 updated = replace(scorer.model, head=learner.head)
                 save_model(updated, models, label=batch.label, learner=learner, report=report)
 

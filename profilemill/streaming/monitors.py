@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from profilemill.functions.ids import is_uuid
 from profilemill.functions.labels import label_of
 from profilemill.functions.times import micros, period_start, utc_day
-from profilemill.operators.messages import parse_messages, valid_messages
+from profilemill.operators.messages import parse_messages, with_valid_id
 from profilemill.operators.scoring import Scorer
-from profilemill.runtime import cached, small_frame
+from profilemill.runtime import small_frame
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location, Versions
+from profilemill.sources.score_table import RememberingScorer
 from profilemill.sources.sinks import FolderSink
 from profilemill.streaming.runner import WITHOUT_PAUSE, MicroBatch, Trigger, start_stream
 
@@ -64,18 +65,18 @@ def start_daily_agreement(
         "mean_probability": F.try_divide("probability_sum", "scored"),
         "agreement": F.try_divide("agreeing", "labelled"),
     }
+    remembering = RememberingScorer.of(scorer, checkpoint)
 
     def measure(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            days = scorer.score(rows, "msg_offset").groupBy("day")
-            sums = days.agg(
-                F.count("*").alias("messages"),
-                F.count("probability").alias("scored"),
-                F.count(agrees).alias("labelled"),
-                F.count_if(agrees).alias("agreeing"),
-                F.sum("probability").alias("probability_sum"),
-            )
-            _add_to_figures(output, batch, sums, ratios)
+        days = remembering.score(batch.rows, "msg_offset").groupBy("day")
+        sums = days.agg(
+            F.count("*").alias("messages"),
+            F.count("probability").alias("scored"),
+            F.count(agrees).alias("labelled"),
+            F.count_if(agrees).alias("agreeing"),
+            F.sum("probability").alias("probability_sum"),
+        )
+        _add_to_figures(output, batch, sums, ratios)
 
     return start_stream(messages, measure, checkpoint, trigger, topic)
 
@@ -107,11 +108,11 @@ def start_activity_log(
     Slots are as long as the gap that ends a burst, so all messages of a slot belong to one burst, and a
     profile takes one row per slot and batch however often it is written.
     """
-    messages = valid_messages(topic.stream(), ("id",)).select("id", "sent_at")
+    messages = parse_messages(topic.stream(), ("id",)).select("id", "sent_at")
     log = FolderSink(output)
 
     def record(batch: MicroBatch) -> None:
-        slots = batch.rows.groupBy("id", period_start("sent_at", BURST_GAP).alias("slot")).agg(
+        slots = with_valid_id(batch.rows).groupBy("id", period_start("sent_at", BURST_GAP).alias("slot")).agg(
             F.min("sent_at").alias("first_at"), F.max("sent_at").alias("last_at"), F.count("*").alias("messages")
         )
         log.append(slots, batch.label)

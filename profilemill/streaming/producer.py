@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from profilemill.operators.responses import prepare_publishing, skipped_responses
-from profilemill.runtime import cached
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location
 from profilemill.sources.sinks import Sink
@@ -26,10 +25,9 @@ def start_producer(
     """
 
     def publish(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            accepted = rows.where("reason IS NULL")
-            topic.append(accepted.select("msg_offset", "msg_key", "msg_value", "sent_at"), batch.label)
-            skip_log.append(skipped_responses(rows), batch.label)
+        accepted = batch.rows.where("reason IS NULL")
+        topic.append(accepted.select("msg_offset", "msg_key", "msg_value", "sent_at"), batch.label)
+        skip_log.append(skipped_responses(batch.rows), batch.label)
 
     return start_stream(prepare_publishing(responses.stream(), before_city), publish, checkpoint, trigger, responses)
 

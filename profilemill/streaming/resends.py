@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profilemill.operators.messages import valid_messages
 from profilemill.operators.skew import lookup_join
-from profilemill.runtime import cached, materialize
+from profilemill.runtime import materialize
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location
 from profilemill.sources.sinks import Sink
@@ -36,19 +36,20 @@ def start_dropping_resends(
     The first run fixes the number of `state_partitions`, by default that of the session's shuffles.
     """
     sending = F.concat(F.concat(F.unix_micros("sent_at"), F.lit(":")).cast("binary"), "msg_value")
-    messages = topic.stream().where("msg_value IS NOT NULL").withColumn("sending", F.unhex(F.sha2(sending, 256)))
+    messages = topic.stream().withColumn("sending", F.unhex(F.sha2(sending, 256)))
     sendings = messages.groupBy("sending").agg(F.min("msg_offset").alias("first_offset"), F.count("*").alias("copies"))
 
     def pass_on(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            repeated = materialize(rows.where("copies > 1").select("sending", "first_offset"))
-            arrived = rows.where("copies IS NULL").drop("first_offset")
-            firsts = lookup_join(arrived, repeated, ["sending"], "msg_offset").where(
-                "first_offset IS NULL OR first_offset = msg_offset"
-            )
-            valid = valid_messages(firsts, ("id",))
-            output.append(valid.selectExpr("msg_offset", "binary(id) AS msg_key", "msg_value", "sent_at"), batch.label)
+        repeated = materialize(batch.rows.where("copies > 1").select("sending", "first_offset"))
+        arrived = batch.rows.where("msg_value IS NOT NULL").drop("first_offset")
+        firsts = lookup_join(arrived, repeated, ["sending"], "msg_offset").where(
+            "first_offset IS NULL OR first_offset = msg_offset"
+        )
+        valid = valid_messages(firsts, ("id",)).selectExpr("msg_offset", "binary(id) AS msg_key", "msg_value", "sent_at")
+        output.append(valid, batch.label)
 
+    if watch := topic.loss_watch(checkpoint):
+        messages = watch.marked(messages)
     # Each batch holds its messages, and the state of those among them that have been sent more than once.
     both = messages.drop("msg_key").unionByName(sendings.where("copies > 1"), allowMissingColumns=True)
     spark = both.sparkSession

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from profilemill.runtime import CACHE_COMPRESSION, ship_package, short_lived_tables
+from profilemill.runtime import CACHE_COMPRESSION, cached, ship_package, short_lived_tables
 from profilemill.sources.feeds import Feed
 from profilemill.sources.locations import Location
 
@@ -43,22 +44,22 @@ def start_stream(
 ) -> StreamingQuery:
     """Run `handle` on each micro-batch of `rows`, resuming from `checkpoint`.
 
-    A batch that was cut short is handled again, so `handle` should pass its label to whatever it writes
-    to. The stream fails if unread input of the feed `needs_all_of` has vanished.
+    The rows of a batch are cached, so `handle` may read them several times. A batch that was cut short is
+    handled again, so it should pass its label to whatever it writes to. The stream fails if unread input of
+    the feed `needs_all_of` has vanished; for that, `rows` must still have a row for each of its records.
     """
     ship_package(rows.sparkSession)
-    if needs_all_of:
-        needs_all_of.check_backlog(checkpoint)
+    if watch := needs_all_of and needs_all_of.loss_watch(checkpoint):
+        watch.check_backlog()
+        rows = watch.marked(rows)
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        if needs_all_of:
-            needs_all_of.check_batch(checkpoint)
-        stream_id = (checkpoint / "metadata").read_json()["id"]
         # The stream has a session of its own, so this does not reach the caller's.
         batch.sparkSession.conf.set(CACHE_COMPRESSION, "false")
-        with short_lived_tables():
-            handle(MicroBatch(batch, number, f"{stream_id}-{number:09d}"))
+        with short_lived_tables(), cached(batch):
+            handle(MicroBatch(watch.checked(batch, number) if watch else batch, number, f"{stream_id}-{number:09d}"))
 
+    stream_id = checkpoint.publish("stream-id.json", lambda file: file.write_json(uuid4().hex)).read_json()
     writer = rows.writeStream.foreachBatch(run_batch).outputMode("update").trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint.path).start()
 

@@ -178,6 +178,16 @@ def _edit_requests(draw, urls):
     return requests + requests[::9]
 
 
+def _message_repairs(messages):
+    draw, offsets = random.Random(1), [None, -1, *(row["msg_offset"] for row in messages)]
+    values = [None, b"{", {"id": "bad"}, *({"id": uuid(n).upper(), "email": "repaired"} for n in (0, 25, *range(300, 309)))]
+    repairs = [
+        {"repair_id": number, "msg_offset": offset, "new_value": message(0, draw.choice(values))["msg_value"]}
+        for number, offset in enumerate([*offsets, *draw.choices(offsets, k=40)])
+    ]
+    return repairs + repairs[::5]
+
+
 def _vector_lines():
     random_vectors = np.random.default_rng(0).normal(size=(40, 25)).round(3)
     words = ["ada", "bo", "émile", "жанна", "cy", "Ada", '"', "null", "7", "🌿", *(f"w{n}" for n in range(30))]
@@ -237,6 +247,7 @@ def write_odd_tables(folder):
         "word_queries": [{"query_id": number, "word": word} for number, word in enumerate(words)],
         "model_layers": _model_layers(),
     }
+    tables["message_repairs"] = _message_repairs(tables["profile_messages"])
     for name, rows in tables.items():
         draw.shuffle(rows)
         write_table(folder / f"{name}.parquet", TABLE_SCHEMAS.get(name, schemas.MODEL_LAYERS), rows)

@@ -3,11 +3,17 @@
 import pytest
 
 from profilemill.cli import main
+from profilemill.jobs import training
+from profilemill.schemas import EDIT_REQUESTS, PICTURE_FILES
 from profilemill.sources.model_store import load_report
 from profilemill.sources.profile_table import ProfileTable
+from profilemill.sources.topics import KafkaTopic
 from profilemill.streaming import monitors
+from tests.support.jpeg import encode_jpeg
+from tests.support.odd_tables import write_table
 from tests.support.onnx_graph import patch_network
-from tests.support.rows import keyed, tuples
+from tests.support.pictures import noise
+from tests.support.rows import edit, keyed, tuples, uuid
 
 
 @pytest.fixture
@@ -46,6 +52,7 @@ def test_training_and_then_scoring_with_the_new_model(run, folder, truth, capsys
     run("train ~table @model_layers ~model --pictures @picture_files --epochs 2 --batch-size 8 --seed 3 --sample 40")
     settings = load_report(folder / "model")["settings"]
     assert (settings["epochs"], settings["batch_size"], settings["seed"], settings["augment"]) == (2, 8, 3, True)
+    assert settings["workers"] == 2
     run("finetune ~table ~model ~tuned --pictures @picture_files --steps 1")
     run("score-urls @score_requests ~tuned --scaling mean --pictures @picture_files --output ~labels")
     run("score-stream @profile_messages ~tuned ~checkpoint --pictures @picture_files --output ~scores --once")
@@ -93,6 +100,61 @@ def test_a_republished_table_can_be_ingested_again(run, folder, truth):
     assert keyed(ProfileTable(folder / "copy").read(), "id") == expected
 
 
+def test_a_second_republishing_wins_over_the_first(run, folder, tmp_path):
+    write_table(tmp_path / "change", EDIT_REQUESTS, [edit(1, "update", uuid(1), email="new")])
+    for line in ("load-profiles ~table @stored_profiles", "edit ~table ~change"):
+        run(line)
+        run("republish ~table ~topic")
+    run("ingest ~topic ~copy ~checkpoint --once --by-offset --batch-bytes 1")
+    assert len(keyed((folder / "topic").read_table(), "msg_offset")) == 120
+    assert len((folder / "copy/changes").names()) > 1
+    assert keyed(ProfileTable(folder / "copy").read(), "id")[uuid(1)]["email"] == "new"
+
+
+def test_training_saves_nothing_if_no_picture_can_be_decoded(run, folder, tmp_path):
+    if training.can_decode_jpeg():
+        pytest.skip("Pillow is installed")
+    write_table(tmp_path / "jpegs", PICTURE_FILES, [{"url": "rgb", "payload": encode_jpeg(noise(8, 8))}])
+    run("load-profiles ~table @stored_profiles")
+    with pytest.raises(training.NoExamples, match="Pillow"):
+        run("train ~table @model_layers ~model --pictures ~jpegs")
+    assert not (folder / "model").exists()
+
+
+def test_edits_reach_an_outside_store_that_commands_can_read(run, tables, folder, capsys):
+    store = f"--store parquet --store-option path={folder}/store"
+    (folder / "store").write_table(tables.read("stored_profiles"))
+    run("load-profiles ~table @stored_profiles")
+    run(f"edit ~table @edit_requests {store}")
+    run(f"list-profiles store:// {store} --output ~outside")
+    run("list-profiles ~table --output ~inside")
+    listed = tuples((folder / "inside").read_table())
+    assert tuples((folder / "outside").read_table()) == listed
+    run("list-profiles ~table --show-rows 1000 --full-cells")
+    printed = capsys.readouterr().out
+    assert len(listed) > 20 and all(row[0] in printed for row in listed)
+
+
+def test_kafka_options_reach_the_connector(run, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(KafkaTopic, "append", lambda topic, rows: seen.update(topic.writer_options()))
+    run("republish ~table kafka://broker:9092/people --kafka-option kafka.max.block.ms=9 --kafka-option a=b=c")
+    assert seen == {"kafka.bootstrap.servers": "broker:9092", "topic": "people", "kafka.max.block.ms": "9", "a": "b=c"}
+
+
+def test_repairing_erasing_and_reporting(run, folder, capsys):
+    run("ingest @profile_messages ~table ~checkpoint --once")
+    run("replay ~table/rejected_messages @message_repairs ~table")
+    run("erase @profile_messages @edit_requests @api_responses ~erased")
+    run("audit @stored_profiles @profile_messages @edit_requests")
+    run("failures @api_responses @profile_messages --pictures @picture_files")
+    run("drift ~table @profile_messages @model_layers --pictures @picture_files")
+    run("cross-validate ~table @model_layers ~folds --pictures @picture_files --folds 2 --epochs 1")
+    printed = capsys.readouterr().out
+    assert all(word in printed for word in ("match no dead letter", "old_value", "cause", "shift"))
+    assert (folder / "erased").names() and (folder / "folds").names()
+
+
 def test_a_query_by_name(run, odd_dir, capsys):
     run(f"query profile_completeness {odd_dir}")
     assert "registrationdate" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Flattening responses, and encoding and parsing messages."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,20 @@ from tests.support.odd_tables import document, page, responses
 from tests.support.rows import frame, keyed, message, tuples, uuid
 
 
+def is_json(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def with_suffixes(text, other):
+    """Corrupted on purpose: the text followed by up to four pieces that might break out of a frame around it."""
+    pieces = ["", " ", ",", "]", "}", "[", ',"x":', ',"value":', "1", other]
+    return sorted({text + "".join(suffix) for suffix in product(pieces, repeat=4)})
+
+
 def inspected(spark, bodies, **options):
     rows = keyed(inspect_responses(frame(spark, API_RESPONSES, responses(bodies)), **options), "request_id")
     return [rows[number] for number in range(len(bodies))]
@@ -64,13 +79,6 @@ def test_a_response_is_bad_json_wherever_it_is_cut(spark):
 
 
 def test_damaged_text_is_judged_as_by_a_strict_parser(spark):
-    def is_json(text):
-        try:
-            json.loads(text)
-        except ValueError:
-            return False
-        return True
-
     # Corrupted on purpose for this test: one character is dropped or replaced, at every place in turn.
     body = page(document(phone=None, email=[True, 1.5], name__last='é"\\'))
     damaged = [body[:at] + char + body[at + 1 :] for at in range(len(body)) for char in ["", *'"{}],:\\x\n']]
@@ -86,6 +94,24 @@ def test_a_message_gives_only_nulls_wherever_it_is_cut_or_broken(spark):
     assert set(tuples(parsed, "is_object", "id", "phone")) == {(False, None, None)}
 
 
+@pytest.mark.parametrize("start", [page(document()), '{"results":[]}'], ids=["page", "no results"])
+def test_no_suffix_makes_a_response_pass_for_json(spark, start):
+    bodies = with_suffixes(start, page(document(2)))
+    assert [row["reason"] != "bad_json" for row in inspected(spark, bodies)] == list(map(is_json, bodies))
+
+
+def test_no_suffix_smuggles_a_second_object_into_a_message(spark):
+    values = with_suffixes('{"id":"A"}', '{"id":"B"}')
+    parsed = parse_messages(frame(spark, MESSAGES, [message(n, value.encode()) for n, value in enumerate(values)]))
+    assert tuples(parsed, "msg_offset", "id") == [(n, "A" if is_json(v) else None) for n, v in enumerate(values)]
+
+
+def test_the_postcode_type_is_that_of_the_location_among_several_postcodes(spark):
+    bodies = [page(document(location__postcode=own, postcode=other)) for own, other in ((1, "2"), ("1", 2))]
+    published = tuples(prepare_publishing(frame(spark, API_RESPONSES, responses(bodies))), "msg_offset", "msg_value")
+    assert [json.loads(value)["postcode"] for _, value in published] == [1, "1"]
+
+
 def test_republished_messages_parse_back_to_the_stored_values(spark, odd_dir, truth):
     messages = dict(tuples(producer.republish_stored_profiles(spark, odd_dir)))
     assert {key: list(json.loads(text).items()) for key, text in messages.items()} == {

@@ -8,11 +8,11 @@ import pytest
 
 from profilemill.functions.head import Head, Learner
 from profilemill.functions.model import InvalidModel, Model, OnnxBackbone
-from profilemill.operators.scoring import Scorer
+from profilemill.operators.scoring import Scorer, picture_features
 from profilemill.sources import model_store
 from profilemill.sources.model_store import layer_table, load_learner, load_model, model_from_layers, save_model
 from tests.support.onnx_graph import patch_network
-from tests.support.rows import keyed
+from tests.support.rows import frame, keyed, tuples
 
 
 def test_gradient_matches_finite_differences():
@@ -40,6 +40,17 @@ def test_equal_rows_score_equally_in_any_batch():
     assert head.probabilities(features).tolist() == [head.probabilities(row[None])[0] for row in features]
 
 
+def test_the_backbone_gets_batches_and_equal_pictures_score_equally_in_them(spark, scorer, truth):
+    class Counting:
+        def feature_maps(self, batch):
+            return np.full((len(batch), 1, 1, 1), len(batch), np.float32)
+
+    files = frame(spark, "payload binary", [truth.files["rgb"]] * 40).coalesce(1)
+    sizes = tuples(picture_features(files, Model.untrained(Counting())), "features")
+    assert sizes == [([8],)] * 8 + [([32],)] * 32
+    assert picture_features(files, scorer.model).distinct().count() == 1
+
+
 def test_descending_keeps_the_short_last_batch_and_learns():
     features = np.random.default_rng(0).normal(size=(120, 4)).astype(np.float32)
     labels = (features[:, 0] > 0).astype(np.int32)

@@ -13,6 +13,7 @@ from profilemill.plans import pictures, training
 from profilemill.sources.locations import Versions
 from profilemill.sources.picture_hosts import read_image_folder
 from tests.support import pictures as slow
+from tests.support.jpeg import encode_jpeg
 from tests.support.rows import in_order, keyed, tuples
 
 
@@ -142,3 +143,13 @@ def test_a_folder_of_files_is_read_as_rgb(folder, tmp_path):
     expected = [(name, *pixels.shape[:2], slow.to_rgb(pixels).tobytes(), None) for name, pixels in originals.items()]
     expected += [(name, None, None, None, "unreadable") for name in bad]
     assert tuples(decoded) == in_order(expected)
+
+
+def test_a_tree_of_jpeg_files(folder, tmp_path):
+    original = slow.noise(20, 30)
+    (tmp_path / "deep/deeper").mkdir(parents=True)
+    for name, end in (("a+ whole.jpg", None), ("deep/cut.jpg", -40), ("deep/deeper/empty.jpg", 0)):
+        (tmp_path / name).write_bytes(encode_jpeg(original)[:end])
+    whole, *bad = tuples(from_image_source(read_image_folder(folder)))
+    assert whole[:3] == (f"file:{tmp_path}/a+ whole.jpg", 20, 30) and [row[-1] for row in bad] == ["unreadable"] * 2
+    assert np.abs(np.frombuffer(whole[3], np.uint8) - original.ravel().astype(int)).mean() < 2.5

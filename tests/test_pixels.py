@@ -36,6 +36,10 @@ def test_decoding_undoes_encoding(shape_and_seed, filters, mask):
     assert np.array_equal(decode_picture(encode_png(original, filters)).pixels, original)
 
 
+def test_a_picture_may_have_any_number_of_pixels():
+    assert decode_picture(raw_png(11_600, 11_600, 0, bytes(11_600 * 11_601))).pixels.shape == (11_600, 11_600, 1)
+
+
 def test_every_cut_and_every_changed_byte_is_noticed():
     payload = encode_png(noise(4, 4))
     for at in range(len(payload)):

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from profilemill.operators import skew
-from profilemill.operators.duplicates import connected_components
+from profilemill.operators import ordering, skew
+from profilemill.operators.components import connected_components
 from profilemill.operators.edits import answer_lookups
 from profilemill.operators.history import latest_messages
 from profilemill.operators.ordering import as_of_join, slice_cuts, with_slice
@@ -35,6 +35,24 @@ def test_a_hot_key_is_dealt_out_over_the_tasks_of_a_join(spark, as_if_large, hot
     assert tuples(joined) == tuples(rows.join(table, "key", "left"))
 
 
+def test_over_a_thousand_heavy_keys_are_all_split_in_proportion(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "task_count", lambda _: 4000)
+    rows = spark.range(9_000_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1201) AS key")
+    shares = skew.hot_key_shares(rows, ["key"])
+    sizes = dict(rows.groupBy(F.xxhash64("key")).count().collect())
+    assert shares.keys() == sizes.keys() and sum(shares.values()) < 3 * 4000
+    assert max(sizes[key] / shares[key] for key in sizes) < 9_000_000 / 4000
+
+
+def test_a_burst_within_one_minute_is_shared_out_in_an_as_of_join(spark, as_if_large, monkeypatch):
+    sliced = []
+    monkeypatch.setattr(ordering, "with_slice", lambda *call: sliced.append(with_slice(*call)) or sliced[0])
+    moments = spark.range(30_000).selectExpr("id", "'hot' AS key", "timestamp_millis(id) AS at")
+    events = moments.where("id % 2 = 0").selectExpr("key", "at", "id AS order", "id AS x")
+    assert as_of_join(moments, events, ["x"], "id").where("x = id - id % 2").count() == 30_000
+    assert largest_share(sliced[0], "slice") < 0.06
+
+
 def test_a_small_table_is_broadcast(spark):
     joined = lookup_join(spark.range(10**9), spark.range(10).selectExpr("id", "1 AS value"), ["id"], "id")
     assert "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)

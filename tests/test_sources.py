@@ -1,21 +1,26 @@
 """Folders, downloads and Kafka records. Nothing here opens a connection."""
 
 import dataclasses
+import shutil
 import time
 from pathlib import Path
+from socket import gaierror
+from urllib.error import URLError
 
 import pytest
 
 from profilemill import runtime
-from profilemill.jobs.polling import poll
+from profilemill.jobs.polling import PollingRun, poll
+from profilemill.operators.pictures import MAX_PIXELS_SETTING
 from profilemill.operators.scoring import Scorer
+from profilemill.schemas import MESSAGES
 from profilemill.sources.http import HttpClient, download
 from profilemill.sources.locations import Versions
 from profilemill.sources.picture_hosts import LivePictures
 from profilemill.sources.sinks import FolderSink
 from profilemill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tests.support.odd_tables import document, page
-from tests.support.rows import at, frame, keyed, tuples
+from tests.support.rows import at, frame, keyed, message, tuples
 
 FROM_DISK = HttpClient(schemes=("file",), backoff_seconds=0)
 
@@ -24,7 +29,7 @@ def scripted(*outcomes):
     """A client that meets these outcomes in turn, and the list of those that are still to come."""
     left = list(outcomes)
 
-    def send(url, timeout):
+    def send(url, timeout, max_bytes):
         if isinstance(outcome := left.pop(0), Exception):
             raise outcome
         return outcome
@@ -74,12 +79,57 @@ def test_calls_wait_until_they_are_due_and_end_at_the_deadline(spark):
     assert replies.keys() == {b"0", b"2"} and replies[b"2"]["requested_at"].timestamp() >= now + 1.99
 
 
-def test_polling_stores_every_response_and_publishes_its_profile(folder, tmp_path):
+def test_polling_publishes_during_its_run_and_stores_every_response(folder, tmp_path):
     (tmp_path / "service").write_text(page(document()))
-    topic = FolderTopic(folder / "topic")
-    poll((tmp_path / "service").as_uri(), topic, folder / "run", seconds=8, per_second=5, client=FROM_DISK)
+    topic, run = FolderTopic(folder / "topic"), PollingRun((tmp_path / "service").as_uri(), 20, 2, flush_seconds=2)
+    poll(run, topic, folder / "run", FROM_DISK)
     calls = keyed((folder / "run/responses").read_table(), "request_id")
-    assert 0 < len(calls) <= 40 and keyed(topic.read(), "msg_offset").keys() == calls.keys()
+    assert 0 < len(calls) <= 40 and keyed(topic.as_produced(), "msg_offset").keys() == calls.keys()
+    times = [call["requested_at"].timestamp() for call in calls.values()]
+    assert min(path.stat().st_mtime for path in tmp_path.glob("topic/segment=*")) < max(times) <= min(times) + 20
+
+
+@pytest.mark.parametrize(
+    ("error", "failure"),
+    [
+        (URLError(TimeoutError("timed out")), "timeout"),
+        (URLError(gaierror(-2, "Name or service not known")), "unknown_host"),
+        (ConnectionRefusedError(), "refused"),
+        (ConnectionResetError(), "connection"),
+        (ValueError("no host"), "bad_url"),
+    ],
+)
+def test_a_failed_download_tells_its_cause(error, failure):
+    reply = scripted(*[error] * 3)[0].get("https://example.com/picture")
+    assert (reply.failure, reply.failure_text) == (failure, repr(getattr(error, "reason", error)))
+    assert HttpClient().get("ftp://example.com/picture").failure == "bad_scheme"
+
+
+def test_answers_may_have_any_size(tmp_path):
+    (tmp_path / "large").write_bytes(bytes(65 << 20))
+    assert len(FROM_DISK.get((tmp_path / "large").as_uri()).payload) == 65 << 20
+
+
+def test_limits_that_the_caller_sets_have_their_own_error(spark, scorer, truth, tmp_path):
+    (tmp_path / "rgb").write_bytes(truth.files["rgb"]["payload"])
+    session, picture = spark.newSession(), [{"picture": (tmp_path / "rgb").as_uri()}]
+
+    def error(client):
+        return Scorer(scorer.model, LivePictures(client)).score(frame(session, "picture string", picture), "picture").first().error
+
+    assert (error(FROM_DISK), error(dataclasses.replace(FROM_DISK, max_bytes=50))) == (None, "too_large")
+    session.conf.set(MAX_PIXELS_SETTING, 4)
+    assert error(FROM_DISK) == "too_large"
+
+
+def test_appends_are_numbered_after_all_that_the_topic_ever_held(spark, folder):
+    topic, pair = FolderTopic(folder / "topic"), frame(spark, MESSAGES, [message(0, None), message(1, None)])
+    topic.location.write_table(pair)
+    for label in "abbcdef":
+        topic.append(pair.limit(0) if label == "d" else pair, label)
+    shutil.rmtree((topic.location / "segment=f").path)
+    topic.append(pair)
+    assert [offset for (offset,) in tuples(topic.read(), "msg_offset")] == [*range(10), 12, 13]
 
 
 def test_kafka_options_and_records(spark):
@@ -87,6 +137,9 @@ def test_kafka_options_and_records(spark):
     strict, lenient = topic.reader_options(), topic.reader_options(skip_lost=True)
     assert (strict["startingOffsets"], strict["maxOffsetsPerTrigger"]) == ("earliest", "10")
     assert (strict["failOnDataLoss"], lenient["failOnDataLoss"]) == ("true", "false")
+    plain = KafkaTopic(spark, "broker.example.com:9092", "profiles")
+    assert int(plain.reader_options()["maxOffsetsPerTrigger"]) > 0
+    assert plain.writer_options()["kafka.max.block.ms"] == "5000"
 
     record = {"key": b"k", "value": b"v", "offset": 7, "timestamp": at(0)}
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

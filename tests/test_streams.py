@@ -2,20 +2,28 @@
 
 import shutil
 import time
+from dataclasses import replace
+from datetime import timedelta
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from profilemill import schemas
+from profilemill.cli import build_parser
+from profilemill.operators.scoring import Scorer
 from profilemill.plans import ingest, producer, scoring
 from profilemill.plans import topic as topic_queries
+from profilemill.sources import feeds, score_table
 from profilemill.sources.feeds import DataLossError, FileFeed
 from profilemill.sources.model_store import load_learner
+from profilemill.sources.picture_hosts import StoredPictures
 from profilemill.sources.profile_table import ProfileTable
-from profilemill.sources.sinks import ConnectorSink, FolderSink, segment_name
+from profilemill.sources.score_table import RememberingScorer
+from profilemill.sources.sinks import FolderSink, segment_name
 from profilemill.sources.topics import FolderTopic, replay_in_order
 from profilemill.streaming import monitors
 from profilemill.streaming.consumers import catch_up_both
@@ -69,7 +77,8 @@ def test_the_producer_loses_and_doubles_nothing(spark, odd_dir, truth, folder):
     assert tuples(skipped.read().drop("body")) == tuples(producer.api_reject_log(spark, odd_dir))
     bodies = {row["request_id"]: row["body"] for row in calls}
     assert all(bodies.pop(request_id) == body for request_id, body in tuples(skipped.read(), "request_id", "body"))
-    assert keyed(topic.read(), "msg_offset").keys() == bodies.keys()
+    assert keyed(topic.as_produced(), "msg_offset").keys() == bodies.keys()
+    assert len(keyed(topic.read(), "msg_offset")) == len(bodies)
 
 
 def test_the_producer_stops_at_its_time_limit(spark, folder):
@@ -90,11 +99,48 @@ def test_ingest_gives_the_same_table_however_the_topic_is_cut(spark, odd_dir, tr
     assert len(rejected) == len(truth.messages) - len(truth.valid_messages)
 
 
-def test_ingest_mirrors_its_upserts_to_a_connector(folder):
-    rig, mirror = Rig(folder), ConnectorSink("parquet", {"path": f"{folder}/mirror"})
-    rig.add([message(2, {"id": uuid(1), "email": "new"}), message(1, {"id": uuid(1)}), message(3, {"id": "bad"})])
-    finish(start_ingest(rig.feed, ProfileTable(rig.output), rig.checkpoint, CATCH_UP, mirror=mirror))
-    assert tuples((folder / "mirror").read_table(), "id", "email") == [(uuid(1), "new")]
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tables, folder, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCH_BYTES_PER_TASK", 100)
+    topic, table = FolderTopic(folder / "topic"), ProfileTable(folder / "table")
+    topic.append(tables.read("profile_messages").repartition(4))
+    query = start_ingest(topic, table, folder / "checkpoint", CATCH_UP)
+    finish(query)
+    assert len(query.recentProgress) == 4
+    assert tuples(table.read().drop("prediction")) == tuples(ingest.ingest_profile_stream(spark, odd_dir))
+
+
+@pytest.mark.parametrize("segments", [256, 1])
+def test_a_url_is_fetched_once_across_batches_and_restarts(scorer, folder, monkeypatch, segments):
+    class CountingHost:
+        def fetch(self, urls):
+            fetched.extend(url for (url,) in tuples(urls))
+            return scorer.host.fetch(urls)
+
+    def run(model, *parts):
+        batches = [[message(n, {"picture": url}) for n, url in enumerate(urls)] for urls in parts]
+        rig.run(lambda: start_scoring(rig.feed, Scorer(model, CountingHost()), rig.checkpoint, sink, CATCH_UP), *batches)
+
+    monkeypatch.setattr(score_table, "_SEGMENTS_PER_EDITION", segments)
+    rig, sink, fetched = Rig(folder), FolderSink(folder / "scores"), []
+    run(scorer.model, ["rgb", "html", "absent"], ["rgb", "html", "absent", "other"])
+    assert fetched == ["absent", "html", "rgb", "other"]
+    assert len(set(tuples(sink.read(), "picture", "probability", "error"))) == 4
+    run(replace(scorer.model, scaling="mean"), ["rgb"])
+    assert fetched.count("rgb") == 2
+
+
+def test_a_url_that_gave_nothing_is_tried_again_later(spark, scorer, folder):
+    rows, nothing = frame(spark, "picture string", [{"picture": "rgb"}]), StoredPictures(scorer.host.files.limit(0))
+    scorers = [RememberingScorer(scorer.model, host, folder, retry=timedelta(0)) for host in (nothing, scorer.host)]
+    assert [tuples(one.score(rows, "picture"), "error") for one in scorers] == [[("no_content",)], [(None,)]]
+
+
+def test_scoring_runs_every_five_seconds_by_default(scorer, folder, monkeypatch):
+    triggers = []
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, **trigger: triggers.append(trigger) or writer)
+    start_scoring(Rig(folder).feed, scorer, folder / "checkpoint").stop()
+    assert triggers == [{"processingTime": "5000 milliseconds"}]
+    assert build_parser().parse_args(["score-stream", "topic", "model", "checkpoint"]).seconds == 5
 
 
 def test_stored_predictions_do_not_depend_on_the_batches(spark, odd_dir, tables, scorer, truth, folder):
@@ -238,8 +284,19 @@ def test_ingest_fails_if_the_input_of_an_unfinished_batch_is_gone(folder):
     finish(start_ingest(rig.feed, ProfileTable(rig.output), rig.checkpoint, CATCH_UP))
     rig.crash()
     rig.files[0].unlink()
-    with pytest.raises(DataLossError, match="0.parquet"):
-        start_ingest(rig.feed, ProfileTable(rig.output), rig.checkpoint, CATCH_UP)
+    with pytest.raises(StreamingQueryException, match="DataLossError.*0.parquet"):
+        finish(start_ingest(rig.feed, ProfileTable(rig.output), rig.checkpoint, CATCH_UP))
+
+
+def test_files_that_were_read_or_are_empty_may_go(folder):
+    rig = Rig(folder / "a+b c%20")
+    for rows in ([message(1, None)], [], [message(2, b"not valid")]):
+        rig.add(rows)
+    finish(monitors.start_activity_log(rig.feed, rig.output, rig.checkpoint, CATCH_UP))
+    for path in rig.files:
+        path.unlink()
+    rig.add([message(3, None)])
+    finish(monitors.start_activity_log(rig.feed, rig.output, rig.checkpoint, CATCH_UP))
 
 
 def test_scoring_goes_on_if_the_input_of_an_unfinished_batch_is_gone(scorer, folder):

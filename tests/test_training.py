@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from profilemill.jobs.end_to_end import run_all_stages
 from profilemill.jobs.training import TrainingSet, finetune, store_epoch_features, train_classifier
+from profilemill.jobs.validation import cross_validate
 from profilemill.operators import fitting, sums
 from profilemill.operators.examples import shuffled_batches, split_examples, training_sample
 from profilemill.operators.fitting import TrainingSettings, fit_head
@@ -110,11 +112,42 @@ def test_the_splits_of_an_epoch_are_stored_apart(training_set, folder):
         assert set(tuples((Versions(folder).latest() / split).read_table(), "split")) == {(split,)}
 
 
-def test_every_epoch_draws_afresh(training_set):
+def test_every_row_draws_afresh_in_every_epoch(training_set):
     train = tuples(training_set.examples.where("split = 'train'"), "picture")
-    for augment, draws in ((training_set.augmented, len(set(train))), (training_set.augmented_apart, len(train))):
-        rows = keyed(augment([1, 2, 3], seed=0), "id", "epoch")
-        assert len(rows) == 3 * len(train) and len({row["angle"] for row in rows.values()}) == 3 * draws
+    rows = keyed(training_set.augmented([1, 2, 3], seed=0), "id", "epoch")
+    assert len(set(train)) < len(train)
+    assert len(rows) == len({row["angle"] for row in rows.values()}) == 3 * len(train)
+
+
+def test_accuracy_holds_when_many_workers_are_averaged_several_times_an_epoch(spark):
+    noise = "transform(sequence(1, 8), n -> float(pmod(xxhash64(id, n), 2001) / 1000 - 1)) AS features"
+    examples = spark.range(40_000).selectExpr(
+        "id", "IF(id % 5 = 0, 'validation', 'train') AS split", noise, "int(features[0] * features[1] > 0) AS label"
+    )
+    settings = TrainingSettings(epochs=3, batch_size=8, augment=False, workers=40, steps_apart=50)
+    assert fit_head(examples, 8, settings)[1][-1].accuracy > 0.95
+
+
+def test_the_number_of_workers_follows_from_the_data_alone():
+    assert [sums.shard_count(rows, 256) for rows in (0, 20_000, 10**6, 10**9)] == [2, 10, 32, 3815]
+
+
+def test_cross_validation_keeps_pictures_together_and_is_blind_to_held_out_labels(training_set, truth, folder):
+    settings = TrainingSettings(epochs=2, augment=False)
+    scores = keyed(cross_validate(training_set, folder, settings, folds=3), "id")
+    folds = {row["id"]: int(md5(row["picture"].encode()).hexdigest()[:8], 16) % 3 for row in truth.examples}
+    assert {key: row["fold"] for key, row in scores.items()} == folds
+    metrics = dict(tuples((Versions(folder).latest() / "metrics").read_table(), "fold", "examples"))
+    assert metrics == {None: len(folds), **Counter(folds.values())}
+
+    first_fold = [key for key, fold in folds.items() if fold == 0]
+    flipped = F.when(F.col("id").isin(first_fold), 1 - F.col("label")).otherwise(F.col("label"))
+    relabelled = replace(training_set, examples=training_set.examples.withColumn("label", flipped))
+    again = keyed(cross_validate(relabelled, folder, settings, folds=3), "id")
+    assert {key for key in scores if scores[key]["probability"] == again[key]["probability"]} == set(first_fold)
+
+    alone = replace(training_set, examples=training_set.examples.where(F.col("id").isin(first_fold)))
+    assert set(tuples(cross_validate(alone, folder, settings, folds=3), "probability")) == {(None,)}
 
 
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
@@ -211,6 +244,10 @@ def test_the_head_learns_from_stored_features(spark, data_dir, supplied):
     assert curve[40, "validation"]["accuracy"] >= max(labels.mean(), 1 - labels.mean()) + 0.1
 
 
+def test_the_head_generalises_to_unseen_pictures(spark, data_dir):
+    assert_beats_the_majority(*zip(*tuples(training.cross_validate_head(spark, data_dir), "label", "probability")))
+
+
 def test_a_model_trained_on_the_ingested_table_scores_the_topic(spark, data_dir, supplied):
     rows = keyed(training.ingest_train_score(spark, data_dir), "msg_offset")
     assert {offset: (row["id"], row["error"]) for offset, row in rows.items()} == {

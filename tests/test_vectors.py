@@ -1,8 +1,10 @@
 """Loading, searching and clustering word vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from profilemill.functions.arrays import as_lists, unit_rows
 from profilemill.jobs import vectors as jobs
 from profilemill.jobs.names import load_name_model, train_on_names
 from profilemill.operators import neighbors
@@ -104,6 +106,30 @@ def test_unknown_words_are_reported_and_a_small_vocabulary_runs_out(spark, caplo
     assert "['south']" in caplog.text
 
 
+def test_all_unknown_words_are_listed_and_counted(spark, folder, caplog):
+    asked = spark.range(300).selectExpr("string(id) AS word")
+    jobs.similar_words(words_of(spark, {"7": [1, 0]}), asked, unknown_words=folder)
+    assert folder.read_table().count() == 299 and "299 words" in caplog.text
+
+
+def test_the_exact_search_compares_few_pairs_of_clustered_words(monkeypatch):
+    random, compared, best_pairs = np.random.default_rng(0), [], neighbors._best_pairs
+    vectors = unit_rows(random.normal(size=(20, 25)).repeat(200, axis=0) + 0.55 * random.normal(size=(4000, 25)))
+    words = pa.table({"word": [str(n) for n in range(4000)], "vector": as_lists(vectors)})
+    centres = unit_rows(vectors.reshape(20, 200, 25).sum(axis=1))
+    cosines, floors = vectors @ centres.T, np.sort(vectors @ vectors.T)[:, -11]
+    own_cell = cosines.argmax(axis=1)
+    radii = np.array([np.arccos(cosines[own_cell == cell, cell].min()) for cell in range(20)])
+
+    monkeypatch.setattr(neighbors, "_best_pairs", lambda a, b, *rest: compared.append(len(a) * len(b)) or best_pairs(a, b, *rest))
+    rows, cells = neighbors._possible_cells(centres, radii, slice(0, 20), cosines, floors)
+    visits = ((rows[cells == cell], words.filter(own_cell == cell), centres[cell]) for cell in range(20))
+    found = [part for asking, *cell in visits for part in neighbors._shell_by_shell(words.take(asking), *cell, 10, floors[asking])]
+    by_radius_alone = 200 * (np.arccos(cosines) - radii <= np.arccos(floors)[:, None]).sum()
+    assert sum(map(len, found)) == 4000 * 10
+    assert sum(compared) < 0.5 * by_radius_alone
+
+
 def test_a_saved_index_finds_nearly_all_neighbors(spark, tables_dir, units):
     asked = {row["word"] for row in Truth(tables_dir).table("word_queries")} & units.keys()
     assert_nearly_exact(vectors.approx_most_similar_words(spark, tables_dir), units, asked)
