@@ -67,9 +67,8 @@ def poll(run: PollingRun, topic: Sink, folder: Location, client: HttpClient = Ht
     Responses are stored before they are published, so a retried task publishes nothing twice, and what an
     interrupted run had stored is published by the next one. No call starts after the run's time is up.
     """
-    responses = FolderSink(folder / "responses")
-    stored, skipped = FileFeed(responses.folder, schemas.API_RESPONSES), FolderSink(folder / "skipped", SKIPPED_RESPONSES)
-    producer = start_producer(stored, topic, skipped, folder / "checkpoint")
+    responses, skipped = FolderSink(folder / "responses"), FolderSink(folder / "skipped", SKIPPED_RESPONSES)
+    producer = start_producer(FileFeed(responses.folder, schemas.API_RESPONSES), topic, skipped, folder / "checkpoint")
     try:
         start = time.time()
         deadline = start + run.seconds

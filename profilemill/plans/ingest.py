@@ -36,7 +36,7 @@ def ingest_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic and replay its repaired dead letters. Each row says which write it has, and if that is a repair."""
+    """Ingest the topic and replay its repaired dead letters. Each row says whether it comes from a repair."""
     tables, work = Tables(spark, data_dir), work_folder(spark)
     table = ProfileTable(work / "table")
     finish(start_ingest(tables.topic(), table, work / "checkpoint", CATCH_UP))

@@ -87,8 +87,10 @@ class FileFeed:
 
     def holding_rows(self, files: Collection[str]) -> set[str]:
         """Those of some files that are not empty."""
+        if not files:
+            return set()
         literal_paths = [re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path) for path in files]
-        return _opened(_marked(self.location.spark.read.schema(self.schema).parquet(*literal_paths))) if files else set()
+        return _opened(_marked(self.location.spark.read.schema(self.schema).parquet(*literal_paths)))
 
 
 class FileLedger:
@@ -102,7 +104,8 @@ class FileLedger:
     def __init__(self, feed: FileFeed, folder: Location):
         self._feed, self._folder = feed, folder
         saved = max(filter(None, map(self._load, range(2))), key=lambda state: state["edition"], default={})
-        self._edition, self._batch, self._announced = saved.get("edition", 0), saved.get("batch"), saved.get("announced")
+        self._edition = saved.get("edition", 0)
+        self._batch, self._announced = saved.get("batch"), saved.get("announced")
         self._last, self._read, self._awaited = (set(saved.get(name, ())) for name in ("last", "read", "awaited"))
 
     def marked(self, rows: DataFrame) -> DataFrame:

@@ -180,7 +180,8 @@ def _edit_requests(draw, urls):
 
 def _message_repairs(messages):
     draw, offsets = random.Random(1), [None, -1, *(row["msg_offset"] for row in messages)]
-    values = [None, b"{", {"id": "bad"}, *({"id": uuid(n).upper(), "email": "repaired"} for n in (0, 25, *range(300, 309)))]
+    values = [{"id": uuid(n).upper(), "email": "repaired"} for n in (0, 25, *range(300, 309))]
+    values += [None, b"{", {"id": "bad"}]
     repairs = [
         {"repair_id": number, "msg_offset": offset, "new_value": message(0, draw.choice(values))["msg_value"]}
         for number, offset in enumerate([*offsets, *draw.choices(offsets, k=40)])

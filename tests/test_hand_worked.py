@@ -12,7 +12,8 @@ ONES, TWOS = " 1" * 25, " 2" * 25
 
 
 def call(request_id, run_id, elapsed_ms, body):
-    return {"request_id": request_id, "run_id": run_id, "requested_at": at(request_id), "elapsed_ms": elapsed_ms, "body": body}
+    request = {"request_id": request_id, "run_id": run_id, "requested_at": at(request_id)}
+    return request | {"elapsed_ms": elapsed_ms, "body": body}
 
 
 TABLES = {
@@ -62,12 +63,18 @@ CASES = {
             (C, "created", 6, ["phone"]),
         ],
     ),
-    ingest.merge_messages_into_profiles: ("id email prediction", [(A, "late", "typed"), (B, "SAME", None), (C, None, None)]),
+    ingest.merge_messages_into_profiles: (
+        "id email prediction",
+        [(A, "late", "typed"), (B, "SAME", None), (C, None, None)],
+    ),
     ingest.profile_history: (
         "id version from_offset to_offset messages",
         [(A, 1, 1, 5, 2), (A, 2, 5, None, 1), (C, 1, 6, None, 1)],
     ),
-    ingest.lookup_profiles_as_of: ("request_id email", list(enumerate(["same", "late", "edited", "first", None, None]))),
+    ingest.lookup_profiles_as_of: (
+        "request_id email",
+        list(enumerate(["same", "late", "edited", "first", None, None])),
+    ),
     ingest.edits_undone_by_ingest: ("*", [(A, 1, "update", 1, at(20), 2)]),
     editor.registrations_by_country: ("*", [("Freeland", "2020-02", 2, 1, 0, 1)]),
     editor.list_profiles: ("id firstname", [(A, "Ada"), (B, "")]),
@@ -99,7 +106,9 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, tiny_dir, query):
 
 def test_completeness_by_hand(spark, tiny_dir):
     report = {name: tuple(figures) for name, *figures in tuples(editor.profile_completeness(spark, tiny_dir))}
-    assert (report["gender"], report["email"], report["phone"]) == ((0, 1, 1, 1, 4), (0, 0, 2, 2, 4), (2, 0, 0, 0, None))
+    assert report["gender"] == (0, 1, 1, 1, 4)
+    assert report["email"] == (0, 0, 2, 2, 4)
+    assert report["phone"] == (2, 0, 0, 0, None)
 
 
 def test_schema_drift_by_hand(spark, tiny_dir):

@@ -115,7 +115,8 @@ def test_limits_that_the_caller_sets_have_their_own_error(spark, scorer, truth,
     session, picture = spark.newSession(), [{"picture": (tmp_path / "rgb").as_uri()}]
 
     def error(client):
-        return Scorer(scorer.model, LivePictures(client)).score(frame(session, "picture string", picture), "picture").first().error
+        rows = frame(session, "picture string", picture)
+        return Scorer(scorer.model, LivePictures(client)).score(rows, "picture").first().error
 
     assert (error(FROM_DISK), error(dataclasses.replace(FROM_DISK, max_bytes=50))) == (None, "too_large")
     session.conf.set(MAX_PIXELS_SETTING, 4)

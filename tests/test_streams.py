@@ -118,7 +118,8 @@ def test_a_url_is_fetched_once_across_batches_and_restarts(scorer, folder, monke
 
     def run(model, *parts):
         batches = [[message(n, {"picture": url}) for n, url in enumerate(urls)] for urls in parts]
-        rig.run(lambda: start_scoring(rig.feed, Scorer(model, CountingHost()), rig.checkpoint, sink, CATCH_UP), *batches)
+        counting = Scorer(model, CountingHost())
+        rig.run(lambda: start_scoring(rig.feed, counting, rig.checkpoint, sink, CATCH_UP), *batches)
 
     monkeypatch.setattr(score_table, "_SEGMENTS_PER_EDITION", segments)
     rig, sink, fetched = Rig(folder), FolderSink(folder / "scores"), []

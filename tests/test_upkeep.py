@@ -1,4 +1,7 @@
-"""Repairs, erasure, audits, failure logs, drift and outside stores, against row-by-row Python."""
+"""Repairs, erasure, audits, failure logs, drift and outside stores, against row-by-row Python.
+
+The broken messages and cut responses here are made up for the tests.
+"""
 
 import json
 import re
@@ -14,6 +17,7 @@ from profilemill.operators.edits import with_row_refs
 from profilemill.operators.history import edit_audit
 from profilemill.operators.links import download_failures
 from profilemill.plans import ingest, pictures, producer, scoring
+from profilemill.runtime import small_frame
 from profilemill.schemas import EDITABLE_FIELDS, INGEST_FIELDS
 from profilemill.sources.feeds import FileFeed
 from profilemill.sources.http import HttpClient
@@ -50,7 +54,8 @@ def test_repairs_take_the_places_of_their_letters(spark, known):
         repaired = not is_uuid(row["id"])
         fields = parse_value(new_values.get(row["msg_offset"])) if repaired else row
         if is_uuid(fields["id"]):
-            expected[fields["id"].lower()] = (*(fields[name] for name in INGEST_FIELDS[1:]), row["msg_offset"], repaired)
+            key, *values = (fields[name] for name in INGEST_FIELDS)
+            expected[key.lower()] = (*values, row["msg_offset"], repaired)
     assert any(row[-1] for row in expected.values())
     assert tuples(ingest.replay_dead_letters(spark, known.data_dir)) == in_order((k, *v) for k, v in expected.items())
 
@@ -62,7 +67,7 @@ def test_a_replay_resolves_letters_reports_strays_and_can_be_repeated(spark, fol
     finish(start_ingest(FileFeed(topic.folder, schemas.MESSAGES), table, folder / "checkpoint", CATCH_UP))
     good = json.dumps({"id": uuid(1), "email": "repaired"}).encode()
     handed_in = enumerate([(1, good), (3, good), (3, b'{"id":"x"}'), (2, good), (None, good)])
-    repairs = frame(spark, schemas.MESSAGE_REPAIRS, ({"repair_id": n, "msg_offset": o, "new_value": v} for n, (o, v) in handed_in))
+    repairs = small_frame(spark, ((number, *repair) for number, repair in handed_in), schemas.MESSAGE_REPAIRS)
 
     quarantine = Quarantine(table.quarantine("messages").folder)
     for _ in range(2):
@@ -141,7 +146,8 @@ def test_erasure_removes_all_of_a_profile_and_nothing_else(spark, folder):
     gone, spared = uuid(1), uuid(2)
     sent = [message(1, {"id": gone.upper()}, 5), message(2, {"id": spared}, 6), message(3, f'{{"id":"{gone}"'.encode())]
     edits = [edit(1, "update", gone), edit(1, "update", gone), edit(2, "delete", gone, 5), edit(3, "delete", spared, 5)]
-    bodies = [page(document(2), {"login": {"uuid": gone}}, document(1)), page(document(2)), page(document(1))[:-1], None]
+    mixed = page(document(2), {"login": {"uuid": gone}}, document(1))
+    bodies = [mixed, page(document(2)), page(document(1))[:-1], None]
     archives = {
         "profile_messages": frame(spark, schemas.MESSAGES, sent).selectExpr("*", "'extra' AS msg_topic"),
         "edit_requests": frame(spark, schemas.EDIT_REQUESTS, edits),
@@ -176,7 +182,8 @@ def test_a_live_host_adds_the_text_of_the_error(spark):
 
     urls = ["https://slow.example.com/", "https://example.com/", "ftp://example.com/"]
     sent = frame(spark, schemas.MESSAGES, [message(n, {"picture": url}) for n, url in enumerate(urls)])
-    log = download_failures(frame(spark, schemas.API_RESPONSES, []), sent, LivePictures(HttpClient(retries=0, send=send)))
+    host = LivePictures(HttpClient(retries=0, send=send))
+    log = download_failures(frame(spark, schemas.API_RESPONSES, []), sent, host)
     found = tuples(log, "ref", "cause", "failure", "failure_text")
     assert found[:2] == [(0, "unreachable", "timeout", "TimeoutError('timed out')"), (1, "http_error", None, None)]
     assert found[2][:3] == (2, "bad_scheme", "bad_scheme")
@@ -189,7 +196,8 @@ def test_feature_drift(spark, odd_dir, truth):
         if row["picture"] in truth.features:
             days.setdefault(row["sent_at"].date(), []).append(truth.features[row["picture"]])
     rows = tuples(scoring.picture_feature_drift(spark, odd_dir))
-    assert [row[:4] for row in rows] == [(day, n, len(days[day]), len(train)) for day in sorted(days) for n in range(64)]
+    counts = [(day, channel, len(days[day]), len(train)) for day in sorted(days) for channel in range(64)]
+    assert [row[:4] for row in rows] == counts
     for day, channel, _, _, *figures, shift in rows:
         live, base = np.array(days[day])[:, channel], train[:, channel]
         assert figures == pytest.approx([live.mean(), live.std(), base.mean(), base.std()], abs=0.001)

@@ -121,10 +121,16 @@ def test_the_exact_search_compares_few_pairs_of_clustered_words(monkeypatch):
     own_cell = cosines.argmax(axis=1)
     radii = np.array([np.arccos(cosines[own_cell == cell, cell].min()) for cell in range(20)])
 
-    monkeypatch.setattr(neighbors, "_best_pairs", lambda a, b, *rest: compared.append(len(a) * len(b)) or best_pairs(a, b, *rest))
+    def counting(queries, members, *rest):
+        compared.append(len(queries) * len(members))
+        return best_pairs(queries, members, *rest)
+
+    monkeypatch.setattr(neighbors, "_best_pairs", counting)
     rows, cells = neighbors._possible_cells(centres, radii, slice(0, 20), cosines, floors)
-    visits = ((rows[cells == cell], words.filter(own_cell == cell), centres[cell]) for cell in range(20))
-    found = [part for asking, *cell in visits for part in neighbors._shell_by_shell(words.take(asking), *cell, 10, floors[asking])]
+    found = []
+    for cell, centre in enumerate(centres):
+        asking, members = rows[cells == cell], words.filter(own_cell == cell)
+        found += neighbors._shell_by_shell(words.take(asking), members, centre, 10, floors[asking])
     by_radius_alone = 200 * (np.arccos(cosines) - radii <= np.arccos(floors)[:, None]).sum()
     assert sum(map(len, found)) == 4000 * 10
     assert sum(compared) < 0.5 * by_radius_alone
