@@ -15,6 +15,7 @@ import heapq
 import sys
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from profilemill.llm.batches import (
@@ -36,10 +36,9 @@ from profilemill.llm.batches import (
     packed,
     run_bounds,
     unpacked,
-    whole_groups,
 )
 from profilemill.llm.tokenizing import SPLIT_PATTERN, read_vocabulary
-from profilemill.runtime import map_batches, small_frame, task_count
+from profilemill.runtime import map_batches, ship_package, task_count
 
 Ranks = dict[bytes, int]
 
@@ -54,8 +53,8 @@ def read_ranks(spark: SparkSession, path: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 12 << 20) -> DataFrame:
-    """`doc_id, ids, packed_ids` for every row, the last being the ids as little-endian unsigned 32-bit integers.
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 8 << 20, as_lists: bool = False) -> DataFrame:
+    """`doc_id, ids` for every row. The ids are packed as little-endian unsigned 32-bit integers, or `as_lists`.
 
     There are no special tokens. A null or empty text has no ids. Every row is a document, whether its id is
     null or repeated. Other columns are ignored. A task holds `block_bytes` of text, or one longer document.
@@ -71,27 +70,28 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 12 << 20) -> DataFr
     answers = map_batches(by_word, partial(_encode_words, ranks), "owner int, asker long, ids binary")
 
     def reassemble(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _lay_out(block, its_answers, owners)
+        return _lay_out(block, its_answers, owners, as_lists)
 
     joined = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
-    return joined.applyInArrow(reassemble, "doc_id long, ids array<int>, packed_ids binary")
+    return joined.applyInArrow(reassemble, f"doc_id long, ids {'array<int>' if as_lists else 'binary'}")
 
 
 def decode(encoded: DataFrame, ranks: Ranks, ids: str = "ids", output: str = "decoded") -> DataFrame:
-    """Replace the column `ids` with `output`, the bytes that it stands for. A namesake of `output` is replaced too.
+    """Replace the column `ids`, packed or a list, with `output`, the bytes that it stands for.
 
-    A null list is empty. A list with a null or unknown id decodes to null. The token-byte table has the size of
-    the vocabulary and is broadcast, so tokens stay in their order and nothing is shuffled.
+    The token-byte table has the size of the vocabulary, so it goes to every task and is hash-joined there with
+    the ids, which keeps them in order and shuffles nothing. Null decodes to no bytes, and a row with a null or
+    unknown id to null. A column that is already called `output` is replaced.
     """
-    token_bytes = small_frame(encoded.sparkSession, ranks.items(), "bytes binary, id int")
-    own_ids = F.coalesce(F.col(ids).cast("array<int>"), F.array())
-    kept = encoded.drop(ids, output)
-    row = F.struct(F.size(own_ids), *(F.col(f"`{name}`") for name in kept.columns))
-    # The other columns ride on the first token. Zipping also gives a row without tokens one entry.
-    tokens = encoded.select(F.posexplode(F.arrays_zip(own_ids.alias("id"), F.array(row).alias("row"))))
-    spelled = tokens.select("pos", "col.*").join(F.broadcast(token_bytes), "id", "left").drop("id")
-    schema = StructType([*kept.schema, StructField(output, BinaryType())])
-    return map_batches(spelled, partial(_join_bytes, schema.names), schema)
+    token_bytes = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+    def spell(rows: pa.Array) -> pa.Array:
+        lists = _id_lists(rows.fill_null(b"")) if pa.types.is_binary(rows.type) else rows.fill_null([])
+        bounds = run_bounds(lists.offsets.to_numpy()[:-1] // _DECODED_TOKENS_HELD)
+        return pa.concat_arrays([_join_bytes(lists[first:last], token_bytes) for first, last in pairwise(bounds)])
+
+    ship_package(encoded.sparkSession)
+    return encoded.withColumn(output, F.arrow_udf(spell, "binary")(ids)).drop(ids)
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -184,31 +184,25 @@ def _encode_words(ranks: Ranks, batches: Batches) -> Batches:
         yield batch.drop_columns(["words"]).append_column("ids", pa.array(answers, pa.binary()))
 
 
-def _lay_out(block: pa.Table, answers: pa.Table, owners: int) -> pa.Table:
+def _lay_out(block: pa.Table, answers: pa.Table, owners: int, as_lists: bool) -> pa.Table:
     as_asked = np.argsort(_owners_of(_unbundle(block["words"][0].as_py()), owners), kind="stable")
     bundles = [_unbundle(bundle.as_py()) for bundle in answers.sort_by("owner")["ids"]]
     word_ids = pa.chunked_array(bundles, pa.binary()).combine_chunks().take(np.argsort(as_asked))
     positions = _from_planes(zstandard.decompress(block["positions"][0].as_py()))
     packed_ids = concatenated(word_ids, positions, offsets_of(block["word_counts"][0].values.to_numpy()))
+    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": _id_lists(packed_ids) if as_lists else packed_ids})
+
+
+def _id_lists(packed_ids: pa.Array) -> pa.Array:
     ids, offsets = unpacked(packed_ids, "<i4")
-    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": lists, "packed_ids": packed_ids})
-
-
-def _join_bytes(names: list[str], batches: Batches) -> Batches:
-    def first_tokens(tokens: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return np.flatnonzero(tokens["pos"].to_numpy() == 0)
-
-    for tokens in whole_groups(batches, first_tokens, _DECODED_TOKENS_HELD):
-        starts = first_tokens(tokens)
-        counts, *columns = tokens["row"].take(starts).combine_chunks().flatten()
-        bounds = np.append(starts, len(tokens))
-        if not np.array_equal(np.diff(bounds), np.maximum(counts, 1)):
-            raise RuntimeError("the join did not keep the tokens of each row together")
-        content, offsets = unpacked(tokens["bytes"].fill_null(b""))
-        found = np.diff(offsets_of(tokens["bytes"].is_valid().to_numpy())[bounds])
-        decoded = pc.if_else(found == counts.to_numpy(), packed(content, offsets[bounds]), None)
-        yield pa.record_batch([*columns, decoded], names=names)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
+def _join_bytes(lists: pa.Array, token_bytes: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(lists.flatten(), token_bytes["id"])
+    bounds = offsets_of(lists.value_lengths().to_numpy())
+    unmatched = np.diff(np.searchsorted(pc.indices_nonzero(matches.is_null()), bounds))
+    return pc.if_else(unmatched == 0, concatenated(token_bytes["bytes"], matches.fill_null(0), bounds), None)
 
 
 def _planes(numbers: np.ndarray) -> bytes:

@@ -84,7 +84,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the token ids of every document and of the bytes that they decode to."""
     ranks = bpe.read_ranks(spark, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids"
+        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "ids"
     )
     return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 

@@ -31,14 +31,14 @@ def test_merging_one_word(ranks, library, word):
 
 @pytest.mark.parametrize("block_bytes", [1, 3000, 1 << 20])
 def test_odd_rows_encode_as_in_the_library_and_decode_back(spark, ranks, library, as_if_large, block_bytes):
-    encoded = bpe.encode(documents(spark, odd_rows()), ranks, block_bytes).selectExpr("doc_id", "ids", "ids AS kept")
+    encoded = bpe.encode(documents(spark, odd_rows()), ranks, block_bytes, as_lists=True).selectExpr("*", "ids AS kept")
     expected = ((n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in odd_rows())
     assert tuples(bpe.decode(encoded, ranks)) == in_order(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, ranks, rows):
-    assert tuples(bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)) == [(n, b"", b"") for n, _ in rows]
+    assert tuples(bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)) == [(n, b"") for n, _ in rows]
 
 
 def test_decoding_odd_and_very_long_lists(spark, ranks):
