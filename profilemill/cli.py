@@ -202,7 +202,7 @@ class Commands:
 
     def republish(self, table: Location, topic: str) -> None:
         """Publish every profile of the keyed table, to fill a topic for a new consumer."""
-        self._topic(topic).append(messages_from_table(self._profiles(table)))
+        self._topic(topic).append(materialize(messages_from_table(self._profiles(table))))
 
     def extract_features(self, pictures: Location, backbone: Location, output: Location) -> None:
         """Store the pooled features of a table of pictures. BACKBONE is an .onnx file or a model to take it from."""

@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 640
 # The sketch that finds hot keys sees about this many rows of a key that has `HOT_KEY_ROWS`.
 _SAMPLED_PER_HOT_KEY = 8
 
+_FILTER_SLOTS = 1 << 22
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the highest `order` for each key. Every task reduces its own rows before the shuffle."""
@@ -43,6 +45,18 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def thinned(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `narrowed`, but keys that are too many to broadcast are sent as hash slots, whose number is bounded.
+
+    Some unwanted rows share a slot and stay, so this is a filter to put before a join that shuffles wide rows.
+    """
+    if fits_broadcast(table) or fits_broadcast(wanted):
+        return narrowed(table, wanted)
+    slot = F.pmod(F.xxhash64(*wanted.columns), F.lit(_FILTER_SLOTS)).alias("_slot")
+    slots = F.broadcast(wanted.select(slot).distinct())
+    return table.select("*", slot).join(slots, "_slot", "left_semi").drop("_slot")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Column | str, how: str = "left"
 ) -> DataFrame:

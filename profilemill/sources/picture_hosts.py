@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.functions.decoding import PNG_SIGNATURE
-from profilemill.operators.skew import fits_broadcast
+from profilemill.operators.skew import thinned
 from profilemill.runtime import map_batches, materialize, small_frame, spread, task_count
 from profilemill.sources.http import HttpClient, download
 from profilemill.sources.locations import Location, arrow_path
@@ -37,7 +37,7 @@ class StoredPictures:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         files = self.files.selectExpr("url", "http_status", "payload", "string(NULL) failure", "failure failure_text")
-        return files.join(F.broadcast(urls) if fits_broadcast(urls) else urls, "url", "left_semi")
+        return thinned(files, urls).join(urls, "url", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,7 @@ class FolderTopic(FileFeed):
         """Add messages after all that the topic has ever held, in the order of their `msg_offset`.
 
         Their offsets are raised by as much as that takes. The producer's own numbers stay as `source_offset`.
+        Unless the topic is new, `rows` is read twice.
         """
         segment, number = segment_name(label), self._receipt_count()
         last = (self._receipts / str(number - 1)).read_json() if number else {}

@@ -53,6 +53,12 @@ def test_a_burst_within_one_minute_is_shared_out_in_an_as_of_join(spark, as_if_l
     assert largest_share(sliced[0], "slice") < 0.06
 
 
+def test_unwanted_rows_go_before_the_shuffle_even_if_the_keys_cannot_be_broadcast(spark, as_if_large):
+    table, wanted = spark.range(100_000), spark.range(0, 100_000, 50)
+    kept = skew.thinned(table, wanted)
+    assert kept.count() < 2100 and wanted.subtract(kept).isEmpty()
+
+
 def test_a_small_table_is_broadcast(spark):
     joined = lookup_join(spark.range(10**9), spark.range(10).selectExpr("id", "1 AS value"), ["id"], "id")
     assert "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
