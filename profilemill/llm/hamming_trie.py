@@ -42,8 +42,9 @@ def spanning_links(fingerprints: DataFrame, budget: int, node_rows: int = NODE_R
     rotations = [_rotated(F.col("fingerprint"), trie * stretch) for trie in range(budget + 1)]
     keys = fingerprints.select("fingerprint", F.posexplode(F.array(*rotations)).alias("trie", "key"))
     parts = (part.select(*_PAIR, "side", "key", "fingerprint") for part in _descend(keys, stretch, budget, node_rows))
+    work = reduce(DataFrame.union, parts).repartition(*_PAIR)
     # Negative keys last, which is the order of their bits.
-    work = reduce(DataFrame.union, parts).repartition(*_PAIR).sortWithinPartitions(*_PAIR, "side", F.expr("key < 0"), "key")
+    work = work.sortWithinPartitions(*_PAIR, "side", F.col("key") < 0, "key")
     return map_batches(work, partial(_walk_pairs, stretch, budget), "a long, b long")
 
 

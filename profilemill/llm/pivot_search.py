@@ -115,8 +115,9 @@ class PivotIndex:
             sizes[pivot], inner[pivot], outer[pivot] = summary
         cells = _Cells(np.ceil(sizes / settings.block_rows).astype(np.int64), inner, outer)
         layout = zip(range(pivot_count), offsets_of(cells.blocks).tolist(), cells.blocks.tolist())
-        dealt = keyed.join(F.broadcast(small_frame(rows.sparkSession, layout, "pivot long, base long, n long")), "pivot")
-        return cls(dealt.selectExpr("*", "base + pmod(hash(id), n) AS block").drop("base", "n"), settings, sphere, cells)
+        blocks = F.broadcast(small_frame(rows.sparkSession, layout, "pivot long, base long, blocks long"))
+        members = keyed.join(blocks, "pivot").selectExpr(*keyed.columns, "base + pmod(hash(id), blocks) AS block")
+        return cls(members, settings, sphere, cells)
 
     def search(self, rows: DataFrame, id_column: str, vector_column: str, k: int) -> DataFrame:
         """`query_id, rank, vec_id, score`: the k highest products of each usable query, or all if there are fewer.

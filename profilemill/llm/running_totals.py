@@ -25,7 +25,8 @@ def with_running_total(
     """
     order = [*order, "_origin"]
     weighed = rows.withColumns({"_weight": weight.cast("long"), "_origin": F.spark_partition_id()})
-    ranges = weighed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    ranges = weighed.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = ranges.withColumn("_range", F.spark_partition_id())
     summed = materialize(map_batches(ranges, _sum_up, StructType([*ranges.schema, StructField("_before", LongType())])))
 
     totals = sorted(summed.groupBy("_range").sum("_weight").collect())

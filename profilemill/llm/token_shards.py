@@ -202,13 +202,14 @@ def _read_shards(uri: str, layout: ShardLayout, from_slot: int, batches: Batches
                 slots = np.arange(first, min(first + step, end))
                 content = file.read_at(len(slots) * layout.stride, (first - base) * layout.stride)
                 sequences = layout.order.backward(slots)
+                tokens_left = layout.tokens - sequences * layout.sequence_length
                 yield pa.record_batch(
                     {
                         "slot": slots,
                         "sequence": sequences,
                         "shard": slots // layout.shard_sequences,
                         "byte_offset": (slots - base) * layout.stride,
-                        "n_tokens": (layout.tokens - sequences * layout.sequence_length).clip(0, layout.sequence_length),
+                        "n_tokens": np.minimum(tokens_left, layout.sequence_length),
                         "ids": packed(np.frombuffer(content, np.uint8), np.arange(len(slots) + 1) * layout.stride),
                     }
                 )

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -134,15 +133,14 @@ class Rounds:
 
 
 def _answer_visitors(search: BlockSearch, batches: Batches) -> Batches:
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = 2 * batch["block"].to_numpy() + batch["visits"].to_numpy()
-            for first, last in pairwise(run_bounds(keys)):
-                yield keys[first], batch.slice(first, last - first)
-
-    for key, run in groupby(runs(), itemgetter(0)):
-        parts = map(itemgetter(1), run)
-        if key % 2 == 0:
-            answer = search(pa.Table.from_batches(parts))
-        else:
+            bounds = np.union1d(*(run_bounds(batch[name].to_numpy()) for name in ("block", "visits")))
+            yield from (batch[first:last] for first, last in pairwise(bounds))
+
+    held = answer = None
+    for (block, visits), parts in groupby(runs(), lambda run: (run["block"][0].as_py(), run["visits"][0].as_py())):
+        if not visits:
+            held, answer = block, search(pa.Table.from_batches(parts))
+        elif block == held:
             yield from map(answer, regroup(parts, _VISITORS_HELD))

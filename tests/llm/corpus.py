@@ -47,7 +47,7 @@ def odd_rows():
 
 
 def documents(spark, rows):
-    listed = ({"doc_id": doc_id, "text": text, "n_chars": text and len(text) or 0, "score": "own"} for doc_id, text in rows)
+    listed = ({"doc_id": n, "text": text, "n_chars": len(text or ""), "score": "own"} for n, text in rows)
     return frame(spark, DOC_SCHEMA, listed)
 
 

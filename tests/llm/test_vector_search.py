@@ -41,7 +41,8 @@ def nearest(vectors, query_ids, k):
 
 def recall(found, expected):
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    return len({(q, n, score) for q, _, n, score in found} & {(q, n, score) for q, _, n, score in expected}) / len(found)
+    true_pairs = {(query, n, score) for query, _, n, score in expected}
+    return np.mean([(query, n, score) in true_pairs for query, _, n, score in found])
 
 
 @pytest.mark.parametrize("scale", [2, 10**8])
