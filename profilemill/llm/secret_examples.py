@@ -1,11 +1,12 @@
 """The findings that the secret scanner starts from, until a team has labelled findings of its own.
 
-All values are made up from hashes. They pair the usual shapes of credentials and of their look-alikes with
+All values are made up from a seed. They pair the usual shapes of credentials and of their look-alikes with
 the usual surroundings.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from profilemill.llm.secret_scan import SecretScanner, frequent_words, train_scanner
 from profilemill.runtime import small_frame
+from profilemill.schemas import text_columns
 
 # Words that placeholders and variable names are made of, whatever the language of the corpus.
 PLACEHOLDER_WORDS = (
@@ -77,23 +79,22 @@ def starter_scanner(docs: DataFrame, text: str = "text") -> SecretScanner:
 
 def starter_findings(spark: SparkSession, words: Sequence[str], variants: int = 6, seed: int = 0) -> DataFrame:
     """`value, before, after, path, is_secret`, with `variants` values per setting. `words` fill names and prose."""
+    draw = random.Random(seed)
     settings = [
-        (shape, lead, path, is_secret)
+        (shape, lead, path, is_secret, draw.randbytes(64).hex(), *draw.choices(words, k=5))
         for shapes, surroundings, places, is_secret in _CASES
         for shape in shapes
         for lead in (lead for kind in surroundings for lead in _LEADS[kind])
         for path in (path for kind in places for path in _PATHS[kind])
+        for _ in range(variants)
     ]
-    rows = small_frame(spark, settings, "shape string, lead string, path string, is_secret boolean")
-    rows = rows.selectExpr("*", f"explode(sequence(1, {variants})) AS variant")
-    rows = rows.selectExpr("*", f"sha2(concat_ws(':', {seed}, shape, lead, path, variant), 512) AS hex")
-    vocabulary = F.split(F.lit(" ".join(words)), " ")
+    drawn = text_columns(("hex", "w0", "w1", "w2", "w3", "w4"))
+    rows = small_frame(spark, settings, f"shape string, lead string, path string, is_secret boolean, {drawn}")
     ingredients = {
         "base64": F.expr("regexp_replace(base64(unhex(hex)), '[^A-Za-z0-9+/]', '')"),
         "letters": F.expr("regexp_replace(base64(unhex(hex)), '[^A-Za-z0-9]', '')"),
         "digits": F.expr("translate(hex, 'abcdef', '')"),
         "n": F.expr("pmod(hash(hex), 100)"),
-        **{f"w{number}": F.get(vocabulary, F.expr(f"pmod(hash(hex, {number}), {len(words)})")) for number in range(5)},
     }
     value = " ".join(f"WHEN '{shape}' THEN {sql}" for shape, sql in _SHAPES.items())
     after = "IF(shape = 'placeholder' AND n % 3 = 0, ' # example', concat(' ', w4))"

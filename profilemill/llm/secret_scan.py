@@ -6,7 +6,9 @@ ones. The forest becomes one SQL expression, so a scan is a single pass over the
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.llm.batches import unused_name, whole_text
-from profilemill.runtime import cached
+from profilemill.runtime import materialize
 
 FINDING_SCHEMA = "value string, before string, after string, path string, is_secret boolean"
 REDACTION = "[SECRET]"
@@ -100,7 +102,8 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = 4000) -> lis
     """A dictionary: the `size` words of 3 to 15 letters a-z that occur in most documents, counted over all."""
     words = F.regexp_extract_all(whole_text(text), F.lit(r"(?<!\S)[a-z]{3,15}+(?!\S)"), 0)
     counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    # Stored first, so that the best words of all partitions meet in a task and only the winners are collected.
+    return [row.word for row in materialize(counts.orderBy(F.desc("count"), "word").limit(size)).collect()]
 
 
 def train_scanner(
@@ -113,16 +116,15 @@ def train_scanner(
     """
     known = findings.select("value", "before", "after", "path", "is_secret").dropna(subset=["value", "is_secret"])
     sample = known.fillna("").orderBy(F.xxhash64(*known.columns)).limit(settings.sample_rows)
-    if known.where("NOT is_secret").isEmpty():
+    features = _features("value", "before", "after", "path", dictionary)
+    examples = materialize(sample.selectExpr(f"{features} AS features", "double(is_secret) AS label"))
+    if examples.where("label = 0").isEmpty():
         return SecretScanner(dictionary, "1d")
-    features = array_to_vector(F.expr(_features("value", "before", "after", "path", dictionary)))
-    examples = sample.select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))
     forest = RandomForestClassifier(
         numTrees=settings.trees, maxDepth=settings.depth, featureSubsetStrategy="0.5", seed=settings.seed
     )
-    with cached(examples):
-        trees = [_tree_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.fit(examples).trees]
-    return SecretScanner(dictionary, f"({' + '.join(trees)}) / {len(trees)}")
+    trees = forest.fit(examples.withColumn("features", array_to_vector(F.col("features")))).trees
+    return SecretScanner(dictionary, _votes([tree.toDebugString for tree in trees], settings.depth))
 
 
 def _features(value: str, before: str, after: str, path: str, dictionary: Sequence[str]) -> str:
@@ -135,7 +137,7 @@ def _features(value: str, before: str, after: str, path: str, dictionary: Sequen
         return f"double(c.{part} RLIKE {_literal(pattern)})"
 
     words = f"regexp_extract_all(c.value, {_literal('[A-Z]?[a-z]++|[A-Z]+(?![a-z])')}, 0)"
-    known = f"lower(word) IN ({', '.join(map(_literal, ['', *dictionary]))})"
+    known = _is_among("lower(word)", dictionary)
     features = {
         "length": "double(c.size)",
         "transitions between kinds of characters": share("[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++"),
@@ -173,14 +175,42 @@ def _findings(values: str, gaps: str, scores: str) -> str:
     return _let("steps", steps, _let("blocks", blocks, f"transform({values}, (value, i) -> {finding})"))
 
 
-def _tree_as_sql(lines: Iterator[str]) -> str:
-    """Nested conditions for the tree that MLlib describes in these lines."""
-    line = next(lines).strip()
-    if not (split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line)):
-        return f"{float(line.removeprefix('Predict: '))}d"
-    at_most = _tree_as_sql(lines)
-    next(lines)
-    return f"IF(f[{split[1]}] <= {split[2]}d, {at_most}, {_tree_as_sql(lines)})"
+def _votes(descriptions: Sequence[str], depth: int) -> str:
+    """SQL that walks the features `f` down the trees that MLlib describes, and averages their votes."""
+    nodes: list[dict] = []
+
+    def add(lines: Iterator[str]) -> int:
+        number, line = len(nodes), next(lines).strip()
+        # A leaf leads to itself, so all walks can take the same number of steps.
+        nodes.append(node := {"feature": 0, "threshold": 0, "low": number, "high": number})
+        if split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line):
+            node.update(feature=int(split[1]), threshold=float(split[2]), low=add(lines))
+            next(lines)
+            node.update(high=add(lines))
+        else:
+            node.update(vote=float(line.removeprefix("Predict: ")))
+        return number
+
+    roots = [add(iter(description.splitlines()[1:])) for description in descriptions]
+    table = _constant(nodes, "array<struct<feature: int, threshold: double, low: int, high: int, vote: double>>")
+    step = "nodes[IF(f[node.feature] <= node.threshold, node.low, node.high)]"
+    leaf = f"aggregate(sequence(1, {depth}), nodes[root], (node, level) -> {step})"
+    total = f"aggregate({_constant(roots, 'array<int>')}, 0d, (votes, root) -> votes + {leaf}.vote)"
+    return _let("nodes", table, f"{total} / {len(roots)}")
+
+
+def _is_among(word: str, words: Sequence[str]) -> str:
+    """SQL that looks a word up in a hash table of `words`."""
+    buckets: list[list[str]] = [[] for _ in range(1 + len(words) // 8)]
+    for known in words:
+        buckets[zlib.crc32(known.encode()) % len(buckets)].append(known)
+    bucket = f"int(crc32(binary({word})) % {len(buckets)})"
+    return f"array_contains({_constant(buckets, 'array<array<string>>')}[{bucket}], {word})"
+
+
+def _constant(value: object, sql_type: str) -> str:
+    """SQL for a large value. It is one node of the plan, which the optimizer evaluates once."""
+    return f"CAST(parse_json({_literal(json.dumps(value))}) AS {sql_type})"
 
 
 def _let(name: str, value: str, body: str) -> str:
