@@ -66,8 +66,8 @@ class SecretScanner:
 
     def score_findings(self, findings: DataFrame) -> DataFrame:
         """Add `score` to rows of `value, before, after, path`, for instance to evaluate the forest."""
-        features = _features(*(f"coalesce({name}, '')" for name in ("value", "before", "after", "path")), self.dictionary)
-        return findings.withColumn("score", F.expr(_let("f", features, self.votes)))
+        parts = (f"coalesce({name}, '')" for name in ("value", "before", "after", "path"))
+        return findings.withColumn("score", F.expr(_let("f", _features(*parts, self.dictionary), self.votes)))
 
     def scan(self, docs: DataFrame, text: str = "text", path: str | None = None, prefix: str = "") -> DataFrame:
         """Add `findings` and `redacted`, the text with every secret replaced.
@@ -154,8 +154,9 @@ def _features(value: str, before: str, after: str, path: str, dictionary: Sequen
         "follows the name of something public": has("before", rf"(?i)(?<![a-z])(?:{_PUBLIC})(?:[ _]key)?\W*$"),
         "is called an example": has("after", r"(?i)^\W*(?:\w+\W+){0,2}(?:example|placeholder|dummy)"),
     }
-    parts = f"'value', {value}, 'size', greatest(1, length({value})), 'before', {before}, 'after', {after}, 'path', {path}"
-    return _let("c", f"named_struct({parts})", f"array({', '.join(features.values())})")
+    parts = {"value": value, "size": f"greatest(1, length({value}))", "before": before, "after": after, "path": path}
+    candidate = ", ".join(f"'{name}', {sql}" for name, sql in parts.items())
+    return _let("c", f"named_struct({candidate})", f"array({', '.join(features.values())})")
 
 
 def _findings(values: str, gaps: str, scores: str) -> str:
