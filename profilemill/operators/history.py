@@ -148,7 +148,7 @@ def _rows_as_of(probes: DataFrame, profiles: DataFrame, messages: DataFrame, req
     changes = (
         loaded_rows(profiles)
         .unionByName(message_changes(valid_messages(messages)))
-        .unionByName(edit_changes(accepted_edits(requests.where("op != 'insert'"))))
+        .unionByName(edit_changes(accepted_edits(requests)))
     )
     events = changes.selectExpr(
         "id AS key",

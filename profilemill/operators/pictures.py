@@ -104,6 +104,7 @@ def map_pictures(
                 yield from ([row, *result, None] for result in compute(picture, *values))
 
     def finished(pending: Iterator[list]) -> Iterator[list]:
+        _keep_freed_memory()
         while some := list(islice(pending, MODEL_BATCH)):
             if good := [result for result in some if result[-1] is None]:
                 for result, values in zip(good, in_batches([result[-2] for result in good])):
@@ -130,6 +131,11 @@ def map_pictures(
     return map_batches(files, run, StructType(carried + added.fields))
 
 
+def _keep_freed_memory() -> None:
+    """Once glibc has seen a large block freed, it reuses a batch's memory instead of faulting it in again."""
+    np.empty(31 << 20, np.uint8)
+
+
 @lru_cache(maxsize=1)
 def _picture_or_error(payload: bytes | None, max_pixels: int) -> Picture | str:
     try:

@@ -10,7 +10,7 @@ from profilemill.operators.messages import messages_from_table, parse_messages
 from profilemill.runtime import work_folder
 from profilemill.schemas import MESSAGE_FIELDS
 from profilemill.sources.profile_table import ProfileTable
-from profilemill.sources.sinks import FolderSink
+from profilemill.sources.sinks import FolderSink, Sink
 from profilemill.sources.tables import Tables
 from profilemill.sources.topics import FolderTopic
 from profilemill.streaming.ingest import start_ingest
@@ -18,23 +18,26 @@ from profilemill.streaming.producer import run_producer
 from profilemill.streaming.runner import CATCH_UP, finish
 
 
-def _published_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    work, source = work_folder(spark), Tables(spark, data_dir).feed("api_responses")
-    topic = FolderTopic(work / "topic").create()
-    run_producer(source, topic, FolderSink(work / "skipped"), work / "checkpoint")
-    return topic
+def _publish(spark: SparkSession, data_dir: str, topic: Sink) -> None:
+    work = work_folder(spark)
+    run_producer(Tables(spark, data_dir).feed("api_responses"), topic, FolderSink(work / "skipped"), work / "progress")
 
 
 def publish_api_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each response's profile as a JSON message, and return the messages as read back."""
-    messages = parse_messages(_published_topic(spark, data_dir).as_produced(), MESSAGE_FIELDS)
-    return messages.selectExpr("msg_offset AS request_id", *MESSAGE_FIELDS)
+    topic = FolderTopic(work_folder(spark))
+    _publish(spark, data_dir, topic)
+    return parse_messages(topic.as_produced(), MESSAGE_FIELDS).selectExpr("msg_offset AS request_id", *MESSAGE_FIELDS)
 
 
 def api_to_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain producer and ingest. Responses are stored out of order, so the time of the request decides."""
-    work, topic = work_folder(spark), _published_topic(spark, data_dir)
-    table = ProfileTable(work / "table")
+    """Chain producer and ingest. Responses are stored out of order, so the time of the request decides.
+
+    The messages keep their request ids as offsets, which settles ties however the responses fall into batches.
+    """
+    work = work_folder(spark)
+    _publish(spark, data_dir, FolderSink(work / "topic"))
+    topic, table = FolderTopic(work / "topic"), ProfileTable(work / "table")
     finish(start_ingest(topic, table, work / "checkpoint", CATCH_UP, order=MessageOrder.SEND_TIME))
     return table.read().drop("prediction")
 

@@ -63,15 +63,17 @@ class FileFeed:
     def read(self) -> DataFrame:
         return self.location.read_table(self.schema)
 
-    def batch_limit(self) -> dict[str, int]:
-        if self.files_per_batch:
-            return {"maxFilesPerTrigger": self.files_per_batch}
-        return {"maxBytesPerTrigger": self.bytes_per_batch or BATCH_BYTES_PER_TASK * task_count(self.location.spark)}
+    def batch_bytes(self) -> int:
+        return self.bytes_per_batch or BATCH_BYTES_PER_TASK * task_count(self.location.spark)
 
     def stream(self, skip_lost: bool = False) -> DataFrame:
         reader = self.location.spark.readStream.schema(self.schema).options(
-            recursiveFileLookup=True, ignoreMissingFiles=skip_lost, maxFileAge="36500d", **self.batch_limit()
+            recursiveFileLookup=True, ignoreMissingFiles=skip_lost, maxFileAge="36500d"
         )
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes())
         if self.location.is_file():
             # The file source takes folders and patterns only, so name the one file by a pattern.
             parent, _, name = self.location.uri.rpartition("/")

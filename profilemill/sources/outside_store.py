@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ class OutsideStore:
 
     A store that is keyed by id, as Cassandra is, overwrites the row, and a delete leaves nothing of it but
     the id and the flag. Other stores keep all revisions, and `read` takes the newest. Rows without a revision,
-    which the store had before, are the oldest.
+    which the store had before, are the oldest. A store of plain files takes one application at a time.
     """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
+    # Two appends to one folder of files would share, and clear, its folder of unfinished work.
+    _delivering: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """One row per live id, with the twelve columns of `schemas.PROFILES`."""
@@ -39,4 +42,5 @@ class OutsideStore:
     def deliver(self, ids: DataFrame, profiles: DataFrame, revision: int) -> None:
         """Set each of the distinct `ids` to its row in `profiles`, and delete those that have none."""
         rows = ids.join(profiles.withColumn("deleted", F.lit(False)), "id", "left").fillna(True, "deleted")
-        ConnectorSink(self.format, self.options).append(rows.withColumn("revision", F.lit(revision).cast("long")))
+        with self._delivering:
+            ConnectorSink(self.format, self.options).append(rows.withColumn("revision", F.lit(revision).cast("long")))

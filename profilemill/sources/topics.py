@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from bisect import bisect_left
 from collections.abc import Mapping
@@ -63,6 +64,13 @@ class FolderTopic(FileFeed):
         receipt = {"segment": segment, "files": sorted(ends), "free": free}
         self._receipts.publish(str(number), lambda staging: staging.write_json(receipt))
 
+    def in_offset_order(self, scratch: Location) -> FolderTopic:
+        """For an archive whose files lie in any order: a topic whose batches follow the offsets."""
+        batches = math.ceil(self.location.size() / self.batch_bytes())
+        if not self.files_per_batch and (batches < 2 or self.location.is_file()):
+            return self
+        return replay_in_order(self.read(), scratch, batches)
+
     def as_produced(self) -> DataFrame:
         """The messages under the numbers that their producers gave them."""
         rows = self.location.read_table(f"{self.schema}, source_offset bigint")

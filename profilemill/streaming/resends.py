@@ -31,19 +31,23 @@ def start_dropping_resends(
 ) -> StreamingQuery:
     """Append the first of each set of valid messages with equal bytes and send time, keyed by profile id.
 
-    The state is a count and the lowest offset per SHA-256 of time and bytes. Unlike `dropDuplicates`, an
-    aggregation keeps the lowest offset within a batch too, and collapses a flood of copies before the shuffle.
+    The state is a count, the lowest offset and the first batch per SHA-256 of time and bytes. Unlike
+    `dropDuplicates`, it keeps the lowest offset within a batch too, and collapses a flood of copies before the shuffle.
     The first run fixes the number of `state_partitions`, by default that of the session's shuffles.
     """
     sending = F.concat(F.concat(F.unix_micros("sent_at"), F.lit(":")).cast("binary"), "msg_value")
     messages = topic.stream().withColumn("sending", F.unhex(F.sha2(sending, 256)))
-    sendings = messages.groupBy("sending").agg(F.min("msg_offset").alias("first_offset"), F.count("*").alias("copies"))
+    # The time of a batch stays the same when it is replayed, so it tells what an earlier batch has passed on.
+    messages = messages.withColumn("seen_at", F.current_timestamp())
+    sendings = messages.groupBy("sending").agg(
+        F.min("msg_offset").alias("first_offset"), F.min("seen_at").alias("first_seen"), F.count("*").alias("copies")
+    )
 
     def pass_on(batch: MicroBatch) -> None:
-        repeated = materialize(batch.rows.where("copies > 1").select("sending", "first_offset"))
-        arrived = batch.rows.where("msg_value IS NOT NULL").drop("first_offset")
+        repeated = materialize(batch.rows.where("copies > 1").select("sending", "first_offset", "first_seen"))
+        arrived = batch.rows.where("msg_value IS NOT NULL").drop("first_offset", "first_seen")
         firsts = lookup_join(arrived, repeated, ["sending"], "msg_offset").where(
-            "first_offset IS NULL OR first_offset = msg_offset"
+            "first_offset IS NULL OR first_offset = msg_offset AND first_seen = seen_at"
         )
         valid = valid_messages(firsts, ("id",))
         output.append(valid.selectExpr("msg_offset", "binary(id) AS msg_key", "msg_value", "sent_at"), batch.label)

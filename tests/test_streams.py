@@ -190,12 +190,19 @@ def test_resends_are_remembered_across_restarts(spark, folder):
     rig.run(
         lambda: start_dropping_resends(rig.feed, output, rig.checkpoint, CATCH_UP, state_partitions=2),
         [message(3, value), message(1, value), message(2, value, minutes=1), message(4, None), message(5, b"{}")],
-        [message(6, value), message(7, value, minutes=-99_999), message(8, {"id": uuid(1)})],
+        [message(6, value), message(0, value), message(7, value, minutes=-99_999), message(8, {"id": uuid(1)})],
     )
     assert tuples(output.read(), "msg_offset") == [(1,), (2,), (7,), (8,)]
     assert (rig.checkpoint / "state/0").names() == ["0", "1"] and spark.conf.getAll == settings
 
 
+def test_an_unordered_archive_of_many_batches_keeps_the_first_sends(spark, odd_dir, tables, folder, monkeypatch):
+    expected, archive = tuples(topic_queries.stream_drop_resends(spark, odd_dir)), folder / "profile_messages.parquet"
+    archive.write_table(tables.read("profile_messages").repartition(5))
+    monkeypatch.setattr(FileFeed, "batch_bytes", lambda _: archive.size() // 3)
+    assert tuples(topic_queries.stream_drop_resends(spark, str(folder))) == expected
+
+
 def test_hourly_counts_equal_the_batch_result(spark, odd_dir, truth, folder):
     rig = Rig(folder)
     rig.run(

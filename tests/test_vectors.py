@@ -7,7 +7,7 @@ import pytest
 from profilemill.functions.arrays import as_lists, unit_rows
 from profilemill.jobs import vectors as jobs
 from profilemill.jobs.names import load_name_model, train_on_names
-from profilemill.operators import neighbors
+from profilemill.operators import clustering, neighbors
 from profilemill.operators.clustering import assign_clusters, fit_clusters
 from profilemill.operators.neighbors import exact_neighbors
 from profilemill.operators.vocabulary import read_vocabulary
@@ -200,3 +200,20 @@ def test_the_name_classifier_without_train_rows_or_with_one_class(spark, folder,
     people = spark.range(profiles).selectExpr("string(id) AS id", "'Bo' AS firstname", "'male' AS gender")
     scored = train_on_names(people, words_of(spark, {"bo": [1, 2]}), folder)
     assert tuples(scored, "probability") == [(probability,)] * profiles
+
+
+def test_clusters_are_refined_for_as_many_passes_as_it_takes(crowded, monkeypatch):
+    unsettled = [0] + [1] * 300
+
+    def refine(words, partitions, dividers, earlier):
+        return clustering.Clusters(dividers, dividers), unsettled.pop()
+
+    monkeypatch.setattr(clustering, "_refine", refine)
+    fit_clusters(crowded, 5)
+    assert not unsettled
+
+
+def test_fewer_cells_hold_the_same_words(crowded):
+    usual, coarse = neighbors.WordIndex.build(crowded), neighbors.WordIndex.build(crowded, max_cells=3)
+    assert len(coarse.centres) <= 3 < len(usual.centres)
+    assert tuples(coarse.members, "word") == tuples(usual.members, "word")
