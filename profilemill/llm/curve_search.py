@@ -104,64 +104,75 @@ def approximate_neighbors(
     sample = form.from_lists(drawn(both.where("member"), settings.sample_rows)["vector"])
     random = np.random.default_rng(settings.seed)
     curves = [_Curve.fit(sample, settings.axes, random) for _ in range(settings.curves)]
-    schema = "id long, member boolean, vector binary, curve long, key binary"
-    entries = map_batches(both, partial(_place_on_curves, form, curves), schema)
-    # A query comes before the vectors with its key, next to those of them that have the smallest ids.
-    entries, _ = with_running_total(entries, ["curve", "key", "member", "id"], F.col("member"), "place")
-    entries = entries.withColumn("place", F.col("place") - F.col("curve") * size)
+    placed = _with_places(both, form, curves, size)
 
-    gaps = _gaps_to_true_neighbors(both, entries, form, k, settings.probe_queries)
+    gaps = _gaps_to_true_neighbors(placed, form, k, settings.probe_queries)
     window = max(k + 1, int(np.quantile(gaps, settings.recall, method="higher")))
-    found = _search_windows(entries, size, window, form, k, settings.block_rows)
+    found = _search_windows(placed, size, window, form, k, settings)
     return Neighbors(found.withColumnRenamed("cost", "score"), window, float(np.mean(gaps <= window)))
 
 
-def _gaps_to_true_neighbors(both: DataFrame, entries: DataFrame, form: VectorFormat, k: int, probes: int) -> np.ndarray:
+def _with_places(both: DataFrame, form: VectorFormat, curves: list[_Curve], size: int) -> DataFrame:
+    """Pack the vectors and add `places`: for each curve, how many members come earlier. Only keys are sorted."""
+    keys = map_batches(both, partial(_keys, form, curves), "id long, member boolean, curve long, key binary")
+    # A query comes before the vectors with its key, next to those of them that have the smallest ids.
+    ordered, _ = with_running_total(keys, ["curve", "key", "member", "id"], F.col("member"), "place")
+    places = F.expr(f"transform(sort_array(collect_list(place)), (place, curve) -> place - curve * {size}L)")
+    placed = both.join(ordered.groupBy("id", "member").agg(places.alias("places")), ["id", "member"])
+    schema = "id long, member boolean, places array<long>, vector binary"
+    return materialize(map_batches(placed, partial(_pack, form), schema))
+
+
+def _gaps_to_true_neighbors(placed: DataFrame, form: VectorFormat, k: int, probes: int) -> np.ndarray:
     """For each true neighbour of some queries, how far it is from its query on the curve where it is nearest."""
-    truth = Rounds(k, "double")
-    asked = drawn(truth.with_bars(both.where("NOT member")), probes)
-    truth.add(map_batches(both.where("member"), partial(_compare_with_all, form, k, asked), truth.answer_schema()))
-    pairs = truth.found.select("query_id", "vec_id").collect()
+    truth, members = Rounds(k, "double"), placed.where("member")
+    asked = drawn(truth.with_bars(placed.where("NOT member")), probes)
+    compare = partial(_compare_with_all, form, k, asked)
+    truth.add(map_batches(members.select("id", "vector"), compare, truth.answer_schema()))
 
-    wanted = {(query, False) for query, _ in pairs} | {(neighbor, True) for _, neighbor in pairs}
-    ends = entries.join(F.broadcast(small_frame(both.sparkSession, wanted, "id long, member boolean")), ["id", "member"])
-    places: dict[tuple[int, bool], list[int]] = {}
-    for *end, _, place in sorted(ends.select("id", "member", "curve", "place").collect()):
-        places.setdefault(tuple(end), []).append(place)
-    gaps = [np.abs(np.subtract(places[query, False], places[neighbor, True])).min() for query, neighbor in pairs]
-    return np.array(gaps or [0])
+    # At most k rows for each of the probes.
+    neighbors = members.join(F.broadcast(truth.found), F.expr("id = vec_id")).select("query_id", "places").collect()
+    own_places = dict(zip(asked["id"].to_pylist(), asked["places"].to_pylist()))
+    return np.array([np.abs(np.subtract(own_places[query], places)).min() for query, places in neighbors] or [0])
 
 
-def _search_windows(entries: DataFrame, size: int, window: int, form: VectorFormat, k: int, block_rows: int) -> DataFrame:
-    """First each query's own block on every curve, which sets its bar, and then the rest of its windows."""
-    blocks_per_curve = math.ceil(size / block_rows)
+def _search_windows(
+    placed: DataFrame, size: int, window: int, form: VectorFormat, k: int, settings: CurveSettings
+) -> DataFrame:
+    """First each query's window on one curve, which sets its bar, and then those on the other curves."""
+    blocks_per_curve = math.ceil(size / settings.block_rows)
 
     def block_at(shift: int) -> str:
-        return f"curve * {blocks_per_curve} + least(greatest(place + {shift}, 0), {size - 1}) DIV {block_rows}"
-
-    members = entries.where("member").selectExpr("id", "vector", f"{block_at(0)} AS block")
-    others = f"explode(array_remove(sequence({block_at(-window)}, {block_at(window)}), {block_at(0)}))"
-    rounds = Rounds(k, "double")
-    for blocks in (block_at(0), others)[:blocks_per_curve]:
-        asking = rounds.with_bars(entries.where("NOT member"))
-        visitors = asking.selectExpr("id", "vector", "bar_cost", "bar_id", f"{blocks} AS block")
-        rounds.visit(members, visitors, partial(_search_block, form, k))
+        place = f"least(greatest(places[curve] + {shift}, 0), {size - 1})"
+        return f"curve * {blocks_per_curve}L + {place} DIV {settings.block_rows}"
+
+    rounds, around = Rounds(k, "double"), F.expr(f"explode(sequence({block_at(-window)}, {block_at(window)}))")
+    for first, last in [(0, 0), (1, settings.curves - 1)][: settings.curves]:
+        curve = F.expr(f"explode(sequence({first}, {last}))")
+        members = placed.where("member").withColumn("curve", curve).withColumn("block", F.expr(block_at(0)))
+        visitors = rounds.with_bars(placed.where("NOT member")).withColumn("curve", curve).withColumn("block", around)
+        sides = (side.drop("member", "places", "curve") for side in (members, visitors))
+        rounds.visit(*sides, partial(_search_block, form, k))
     return rounds.found
 
 
-def _place_on_curves(form: VectorFormat, curves: list[_Curve], batches: Batches) -> Batches:
+def _keys(form: VectorFormat, curves: list[_Curve], batches: Batches) -> Batches:
     for rows in regroup(batches, _ROWS_HELD):
         vectors = form.from_lists(rows["vector"])
-        rows = rows.select(["id", "member"]).append_column("vector", form.pack(vectors))
         for number, curve in enumerate(curves):
-            on_curve = rows.append_column("curve", [np.full(len(rows), number)])
+            on_curve = rows.select(["id", "member"]).append_column("curve", [np.full(len(rows), number)])
             yield from on_curve.append_column("key", curve.keys(vectors)).to_batches()
 
 
+def _pack(form: VectorFormat, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.drop_columns(["vector"]).append_column("vector", form.pack(form.from_lists(batch["vector"])))
+
+
 def _compare_with_all(form: VectorFormat, k: int, asked: pa.Table, batches: Batches) -> Batches:
-    board, queries = Leaderboard(asked, k, np.inf), form.from_lists(asked["vector"])
+    board, queries = Leaderboard(asked, k, np.inf), form.unpack(asked["vector"])
     for rows in regroup(batches, _ROWS_HELD):
-        costs = _distances_of_nearest(queries, form.from_lists(rows["vector"]), k + 1, board.bars())
+        costs = _distances_of_nearest(queries, form.unpack(rows["vector"]), k + 1, board.bars())
         board.offer(np.arange(len(asked)), costs, rows["id"].to_numpy())
     yield board.news()
 
