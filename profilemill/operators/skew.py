@@ -62,12 +62,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which a key may be arbitrarily frequent, to a `table` with one or a few rows per key.
 
-    The table is broadcast if it fits. Otherwise the rows of each hot key are dealt out by `row_key`, which
-    should differ from row to row, and the table's rows for that key are copied to each of its shares.
+    The table is broadcast if it fits. Otherwise this is a `salted_join`.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, row_key, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Column | str, how: str = "left"
+) -> DataFrame:
+    """A shuffled join in which the rows of each hot key are dealt out by `row_key`.
+
+    `row_key` should differ from row to row. The table's rows for a hot key are copied to each of its shares.
+    """
+    keys = list(keys)
     if not (hot := hot_key_shares(rows, keys)):
         return rows.join(table, keys, how)
 
