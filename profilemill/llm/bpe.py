@@ -14,6 +14,7 @@ import base64
 import heapq
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 from itertools import pairwise
 
@@ -70,7 +71,8 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 8 << 20, as_lists:
     answers = map_batches(by_word, partial(_encode_words, ranks), "owner int, asker long, ids binary")
 
     def reassemble(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _lay_out(block, its_answers, owners, as_lists)
+        with _memory_returned():
+            return _lay_out(block, its_answers, owners, as_lists)
 
     joined = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     return joined.applyInArrow(reassemble, f"doc_id long, ids {'array<int>' if as_lists else 'binary'}")
@@ -88,7 +90,8 @@ def decode(encoded: DataFrame, ranks: Ranks, ids: str = "ids", output: str = "de
     def spell(rows: pa.Array) -> pa.Array:
         lists = _id_lists(rows.fill_null(b"")) if pa.types.is_binary(rows.type) else rows.fill_null([])
         bounds = run_bounds(lists.offsets.to_numpy()[:-1] // _DECODED_TOKENS_HELD)
-        return pa.concat_arrays([_join_bytes(lists[first:last], token_bytes) for first, last in pairwise(bounds)])
+        with _memory_returned():
+            return pa.concat_arrays([_join_bytes(lists[first:last], token_bytes) for first, last in pairwise(bounds)])
 
     ship_package(encoded.sparkSession)
     return encoded.withColumn(output, F.arrow_udf(spell, "binary")(ids)).drop(ids)
@@ -115,6 +118,13 @@ def merge_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
+@contextmanager
+def _memory_returned() -> Iterator[None]:
+    """A task that encodes and decodes keeps two workers busy, and Arrow would hold on to the peak of each."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 @cache
 def _too_new_characters() -> np.ndarray:
     """The code points that are letters or digits to `regex`, but unassigned in the Unicode version of tiktoken."""
@@ -140,21 +150,25 @@ def _explode(block_bytes: int, new_characters: np.ndarray, batches: Batches) ->
     too_new = np.zeros(sys.maxunicode + 1, bool)
     too_new[new_characters] = True
 
-    def split(block: pa.RecordBatch) -> Iterator[pa.Array]:
-        for chunk in chunks([block], "text"):
-            yield pa.array([_split(text, too_new) for text in chunk["text"].to_pylist()], pa.list_(pa.binary()))
-
-    for block in chunks(batches, "text", block_bytes):
-        lists = pa.chunked_array(split(block))
-        words = pc.list_flatten(lists).combine_chunks().dictionary_encode()
-        yield pa.record_batch(
-            {
-                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                "word_counts": pa.ListArray.from_arrays([0, len(block)], pc.list_value_length(lists).combine_chunks()),
-                "positions": [zstandard.compress(_planes(words.indices.to_numpy()))],
-                "words": [_bundle(words.dictionary)],
-            }
-        )
+    for docs in chunks(batches, "text", block_bytes):
+        with _memory_returned():
+            yield _as_block(docs, too_new)
+
+
+def _as_block(docs: pa.RecordBatch, too_new: np.ndarray) -> pa.RecordBatch:
+    def split(chunk: pa.RecordBatch) -> pa.Array:
+        return pa.array([_split(text, too_new) for text in chunk["text"].to_pylist()], pa.list_(pa.binary()))
+
+    lists = pa.chunked_array(map(split, chunks([docs], "text")))
+    words = pc.list_flatten(lists).combine_chunks().dictionary_encode()
+    return pa.record_batch(
+        {
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+            "word_counts": pa.ListArray.from_arrays([0, len(docs)], pc.list_value_length(lists).combine_chunks()),
+            "positions": [zstandard.compress(_planes(words.indices.to_numpy()))],
+            "words": [_bundle(words.dictionary)],
+        }
+    )
 
 
 def _owners_of(words: pa.Array, owners: int) -> np.ndarray:
