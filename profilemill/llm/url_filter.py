@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilemill.llm.batches import whole_text
-from profilemill.operators.skew import lookup_join, narrowed
+from profilemill.operators.skew import lookup_join, narrowed, salted_join
 from profilemill.runtime import materialize
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     winner = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("winner")
     decided = fitting.groupBy("host", "path").agg(winner).select("host", "path", "winner.rule", "winner.verdict")
     row_key = F.xxhash64(F.to_json(F.struct("*")))
-    judged = lookup_join(located, materialize(decided), ["host", "path"], row_key)
+    # Verdicts grow with the URLs, and compress so well that their stored size would pass for a broadcast.
+    judged = salted_join(located, decided.hint("merge"), ["host", "path"], row_key)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
