@@ -16,6 +16,9 @@ HOT_KEY_ROWS = 640
 # The sketch that finds hot keys sees about this many rows of a key that has `HOT_KEY_ROWS`.
 _SAMPLED_PER_HOT_KEY = 8
 
+# Shares land on tasks by hash, so even a few tasks are only filled evenly by many small ones.
+_FEWEST_SHARES = 128
+
 _FILTER_SLOTS = 1 << 22
 
 
@@ -91,12 +94,12 @@ def salted_join(
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """By its hash, into how many shares each key must be cut so that none exceeds half the rows of a task.
 
-    Keys are counted in a thin sample, so next to nothing is shuffled. Fewer than two keys per task can be
-    that heavy, which bounds both the result and the copies that the shares cost. The heaviest come first.
+    Keys are counted in a thin sample, so next to nothing is shuffled. All rows together make a
+    fixed number of shares, which bounds both the result and the copies that they cost. The heaviest come first.
     """
-    most_shares = 2 * task_count(rows.sparkSession)
+    most_shares = max(2 * task_count(rows.sparkSession), _FEWEST_SHARES)
     rate = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    counts = rows.sample(False, rate, 0).select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     heaviest = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(1 + most_shares)
     share = max(rate * HOT_KEY_ROWS, heaviest[0]["count"] / most_shares) if heaviest else 0
     return {code: math.ceil(count / share) for code, count in heaviest[1:] if count > share}
