@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.runtime import estimated_bytes, input_bytes, task_count
+from profilemill.runtime import estimated_bytes, input_bytes, task_count, unused_name
 
 # A key with fewer rows is not worth splitting.
 HOT_KEY_ROWS = 640
@@ -86,9 +86,10 @@ def salted_join(
     key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
     hashes, entries = ", ".join(f"{code}L" for code in hot), ", ".join(f"{code}L, {n}" for code, n in hot.items())
     shares = F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
-    dealt = rows.withColumn("_share", F.pmod(F.hash(row_key), shares))
-    copied = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [*keys, "_share"], how).drop("_share")
+    share = unused_name(table, unused_name(rows, "_share"))
+    dealt = rows.withColumn(share, F.pmod(F.hash(row_key), shares))
+    copied = table.withColumn(share, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [*keys, share], how).drop(share)
 
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -92,6 +92,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, declared)
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A name like `wish` with which no column of `rows` starts."""
+    while any(name.lower().startswith(wish) for name in rows.columns):
+        wish = f"_{wish}"
+    return wish
+
+
 def work_folder(spark: SparkSession) -> Location:
     """A new folder under `spark.checkpoint.dir`, which is removed when the application ends."""
     folder = Location(spark, _shared_folder(spark)) / f"profilemill-{uuid4().hex}"

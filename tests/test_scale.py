@@ -35,6 +35,12 @@ def test_a_hot_key_is_dealt_out_over_the_tasks_of_a_join(spark, as_if_large, hot
     assert tuples(joined) == tuples(rows.join(table, "key", "left"))
 
 
+def test_a_salted_join_keeps_a_column_that_is_named_like_its_salt(spark):
+    rows = spark.range(5000).selectExpr("id", "0L AS key", "'own' AS _share")
+    joined = skew.salted_join(rows, spark.range(1).toDF("key"), ["key"], "id")
+    assert tuples(joined.groupBy("_share").count()) == [("own", 5000)]
+
+
 def test_over_a_thousand_heavy_keys_are_all_split_in_proportion(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "task_count", lambda _: 4000)
     rows = spark.range(9_000_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1201) AS key")
