@@ -2,13 +2,15 @@
 
 A write costs as much as its own batch, however large the table is. Each change carries its place in the
 write order (see `operators.changes`), so batches may arrive in any order, twice, or from several jobs at
-once. `compact` folds the changes so that reads stay proportional to the number of profiles.
+once. Writers fold their segments in tiers, so the number that a read opens grows only with the logarithm of
+the number of batches. `compact` folds them all, so that reads stay proportional to the number of profiles.
 """
 
 from __future__ import annotations
 
 import time
 from contextlib import suppress
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +31,10 @@ from profilemill.sources.sinks import FolderSink, segment_name
 
 _COMPACTED = segment_name("compacted-")
 _REPLACES = "_replaces.json"
+_TIER = "-tier"
+
+# This many segments of one tier are folded into one of the next.
+TIER_SEGMENTS = 64
 
 
 class TableConflict(ValueError):
@@ -93,11 +99,12 @@ class ProfileTable:
 
     def changes(self) -> DataFrame:
         """The stored changes that no compaction has replaced."""
-        return self._read_segments(self._log.folder.names())
+        return self._read_segments(self._live(self._log.folder.names()))
 
     def write(self, changes: DataFrame, label: str | None = None) -> None:
         """Apply a batch of changes at once. It is reduced first, so a hot id takes up a single row."""
         segment = self._log.append(latest_changes(changes), label)
+        self._fold_full_tiers()
         if self._catalog_log:
             self.folder.spark.catalog.refreshTable(self._catalog_log)
         if self.mirror:
@@ -120,23 +127,46 @@ class ProfileTable:
         Writers can keep running. Deletes are kept, because an older update may still arrive.
         """
         segments = self._log.folder.names()
+        self._fold(self._live(segments), replaces=segments)
+        return [(self._log.folder / segment).path for segment in segments]
+
+    def _fold_full_tiers(self) -> None:
+        for tier in count():
+            segments = self._log.folder.names()
+            live = self._live(segments)
+            peers = [segment for segment in live if _tier_of(segment) == tier]
+            if len(peers) < TIER_SEGMENTS:
+                return
+            self._fold(peers, replaces=[*set(segments).difference(live), *peers], suffix=f"{_TIER}{tier + 1}")
+
+    def _fold(self, segments: list[str], replaces: list[str], suffix: str = "") -> None:
+        """Readers heed only the newest fold, so `replaces` must also name what earlier folds have replaced."""
 
         def write(staging: Location) -> None:
             folded = latest_changes(self._read_segments(segments).repartitionByRange("id"))
             staging.write_table(folded.sortWithinPartitions("id"))
-            (staging / _REPLACES).write_json(segments)
+            (staging / _REPLACES).write_json(sorted(replaces))
 
-        self._log.folder.publish(f"{_COMPACTED}{time.time_ns()}", write)
-        return [(self._log.folder / segment).path for segment in segments]
+        self._log.folder.publish(f"{_COMPACTED}{time.time_ns()}{suffix}", write)
+
+    def _live(self, segments: list[str]) -> list[str]:
+        compacted = [segment for segment in segments if segment.startswith(_COMPACTED)]
+        replaced = set((self._log.folder / compacted[-1] / _REPLACES).read_json()) if compacted else set()
+        return [segment for segment in segments if segment not in replaced]
 
     def _read_segments(self, segments: list[str]) -> DataFrame:
         folder = self._log.folder
-        compacted = [segment for segment in segments if segment.startswith(_COMPACTED)]
-        replaced = set((folder / compacted[-1] / _REPLACES).read_json()) if compacted else set()
-        paths = [(folder / segment).path for segment in segments if segment not in replaced]
-        if not paths:
+        if not segments:
             return small_frame(folder.spark, [], CHANGES)
-        return folder.spark.read.schema(CHANGES).parquet(*paths)
+        return folder.spark.read.schema(CHANGES).parquet(*((folder / segment).path for segment in segments))
+
+
+def _tier_of(segment: str) -> int | None:
+    """0 for a batch. A full compaction is in no tier, so writers never rewrite it."""
+    if not segment.startswith(_COMPACTED):
+        return 0
+    tier = segment.partition(_TIER)[2]
+    return int(tier) if tier else None
 
 
 def _located(folder: Location) -> str:
