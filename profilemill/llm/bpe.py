@@ -94,7 +94,8 @@ def decode(encoded: DataFrame, ranks: Ranks, ids: str = "ids", output: str = "de
             return pa.concat_arrays([_join_bytes(lists[first:last], token_bytes) for first, last in pairwise(bounds)])
 
     ship_package(encoded.sparkSession)
-    return encoded.withColumn(output, F.arrow_udf(spell, "binary")(ids)).drop(ids)
+    decoded = encoded.withColumn(output, F.arrow_udf(spell, "binary")(ids))
+    return decoded if output.lower() == ids.lower() else decoded.drop(ids)
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:

@@ -48,6 +48,11 @@ def test_decoding_odd_and_very_long_lists(spark, ranks):
     assert tuples(decoded) == list(enumerate([b"", None, None, b"a" * 1_200_000, b"a"]))
 
 
+def test_decoding_in_place(spark, ranks):
+    rows = small_frame(spark, [([ranks[b"a"]],)], "ids array<int>")
+    assert tuples(bpe.decode(rows, ranks, output="ids"), "ids") == [(b"a",)]
+
+
 def test_texts_are_split_only_once(spark, ranks):
     encoded = bpe.encode(documents(spark, [(1, "some words")]), ranks)
     encoded.collect()
