@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from profilemill.runtime import PARSE_TASK_BYTES, ship_package, spread
+from profilemill.runtime import PARSE_TASK_BYTES, ship_package, spread, unused_name
 
 Batches = Iterable[pa.RecordBatch]
 Measure = Callable[[pa.Array], Sequence[np.ndarray]]
@@ -22,13 +22,6 @@ Measure = Callable[[pa.Array], Sequence[np.ndarray]]
 CHUNK_BYTES = 1 << 20
 
 
-def unused_name(rows: DataFrame, wish: str) -> str:
-    """A name like `wish` with which no column of `rows` starts."""
-    while any(name.lower().startswith(wish) for name in rows.columns):
-        wish = f"_{wish}"
-    return wish
-
-
 def whole_text(column: str) -> Column:
     """The text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -17,32 +17,42 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilemill.llm.batches import unused_name, whole_text
-from profilemill.runtime import materialize
+from profilemill.llm.batches import whole_text
+from profilemill.runtime import materialize, unused_name
 
 FINDING_SCHEMA = "value string, before string, after string, path string, is_secret boolean"
 REDACTION = "[SECRET]"
 
 # How the names of settings that hold credentials end.
-_CREDENTIAL = "password|passwd|passphrase|pwd|secret|token|key|credentials?|bearer|authorization"
+_CREDENTIAL = "password|passwd|passphrase|pwd|secret|token|key|credentials?|bearer|authorization(?:: basic)?"
 # Words that introduce random-looking strings which are public.
 _PUBLIC = "commit|revision|sha[0-9]*|md5|hash|checksum|digest|etag|integrity|uuid|id|public|base64"
 # How the credentials of widely used services, web tokens and private keys start.
-_ISSUERS = "A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|-----BEGIN"
-
-_CANDIDATES = "|".join(
+_ISSUERS = r"A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-[\w-]{20}|AIza|eyJ|-----BEGIN"
+
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_BASE64 = "[A-Za-z0-9+/]"
+# Everything up to the end line, since a key may have headers, and its lines may be escaped or quoted.
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_KEY = rf"""(?:(?:\\[rn]|[\s>#"',])*+(?:{_BASE64}{{16,}}+=*+|{_BASE64}++=++))*+"""
+# The look ahead spares prose that merely mentions both marker lines.
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:(?=[\s\S]{{0,200}}?{_BASE64}{{16}})(?:{_WHOLE_KEY}|{_CUT_KEY}))?"
+
+_BEFORE_VALUE = r"""[=:>][ \t]{0,2}["']?"""
+_ASSIGNMENT = rf"""(?i:{_CREDENTIAL})["']?[ \t]{{0,16}}[=:]?{_BEFORE_VALUE}"""
+_WORD_CANDIDATES = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
-        # A value that is assigned to a credential. The first look behind only spares most places the second.
-        rf"""(?<=[=:] {{0,2}}["']?)(?<=(?i:{_CREDENTIAL})["']? {{0,2}}[=:] {{0,2}}["']?)[^\s"',;]{{6,}}+""",
+        # A value that is assigned to a credential, up to the next URL parameter or closing tag. The first look
+        # behind only spares most places the second.
+        rf"""(?<={_BEFORE_VALUE})(?<={_ASSIGNMENT})(?![=>])(?:(?!&\w++=|</)[^\s"',;]){{6,}}+""",
         # The password in a URL.
-        r"(?<=:)(?<=://[^\s/:@]{1,40}:)[^\s/@]{4,}+(?=@)",
+        r"(?<=:)(?<=://[^\s/:@]{0,40}:)[^\s/@]{4,}+(?=@)",
         # Any long run of key characters that is not a plain word.
         r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++={0,2}",
     ]
 )
-_CANDIDATE = rf"(?<![\w+/-])(?:{_CANDIDATES})"
+_CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{_WORD_CANDIDATES})"
 _CONTEXT_CHARS = 48
 _OFFSETS_PER_BLOCK = 256
 
@@ -138,6 +148,7 @@ def _features(value: str, before: str, after: str, path: str, dictionary: Sequen
 
     words = f"regexp_extract_all(c.value, {_literal('[A-Z]?[a-z]++|[A-Z]+(?![a-z])')}, 0)"
     known = _is_among("lower(word)", dictionary)
+    named = rf"{_CREDENTIAL}|(?:secret|password)_\w+"
     features = {
         "length": "double(c.size)",
         "transitions between kinds of characters": share("[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++"),
@@ -147,10 +158,10 @@ def _features(value: str, before: str, after: str, path: str, dictionary: Sequen
         "capitals": share("[A-Z]"),
         "separators and brackets": share(r"[-_./<>{}()\[\]]"),
         "dictionary coverage": f"aggregate({words}, 0, (sum, word) -> sum + IF({known}, length(word), 0)) / c.size",
-        "starts as an issuer's do": has("value", f"^(?:{_ISSUERS})"),
+        "starts as an issuer's do": has("value", f"(?:^|/)(?:{_ISSUERS})"),
         "path of tests or documentation": has("path", "(?i)(?<![a-z])(?:test|example|sample|fixture|doc)s?(?![a-z])"),
         "path of settings": has("path", r"(?i)config|settings|deploy|\.(?:env|ini|ya?ml|properties)\b"),
-        "follows the name of a credential": has("before", rf"(?i)(?:{_CREDENTIAL})(?: is)?\W*$|://[^\s/:@]+:$"),
+        "follows the name of a credential": has("before", rf"(?i)(?:{named})(?: is)?\W*$|://[^\s/:@]*:$"),
         "follows the name of something public": has("before", rf"(?i)(?<![a-z])(?:{_PUBLIC})(?:[ _]key)?\W*$"),
         "is called an example": has("after", r"(?i)^\W*(?:\w+\W+){0,2}(?:example|placeholder|dummy)"),
     }

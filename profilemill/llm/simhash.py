@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from profilemill.llm.batches import unused_name, with_text_columns
+from profilemill.llm.batches import with_text_columns
 from profilemill.llm.hamming_trie import spanning_links
 from profilemill.operators.components import connected_components
 from profilemill.operators.skew import lookup_join
-from profilemill.runtime import materialize
+from profilemill.runtime import materialize, unused_name
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

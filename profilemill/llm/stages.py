@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilemill.llm.batches import unused_name
 from profilemill.llm.queries import QUALITY_THRESHOLD, pack_documents, quality_model, toxicity_model
 from profilemill.llm.secret_examples import starter_scanner
 from profilemill.llm.simhash import drop_near_duplicates
+from profilemill.runtime import unused_name
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
