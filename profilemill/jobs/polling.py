@@ -29,7 +29,8 @@ class PollingRun:
     """Call `url` at a steady rate for `seconds`, or until `calls` have been made.
 
     `{call}` in the URL stands for the number of the call, from 0, for services that hand out pages. Responses
-    are stored, and so become ready to publish, every `flush_seconds`.
+    are stored, and so become ready to publish, every `flush_seconds`. With `overtime`, workers that have
+    fallen behind the rate still make all their calls, however late.
     """
 
     url: str
@@ -37,6 +38,12 @@ class PollingRun:
     per_second: float = CALLS_PER_SECOND
     calls: int | None = None
     flush_seconds: float = 5.0
+    overtime: bool = False
+
+    @classmethod
+    def over_pages(cls, url: str, pages: int, seconds: float = RUN_SECONDS, slowest: float = 1.0) -> PollingRun:
+        """A run that calls every page, fast enough to end within `seconds`, and at `slowest` a second or more."""
+        return cls(url, seconds, max(slowest, math.ceil(pages / seconds)), pages, overtime=True)
 
     def stretches(self) -> list[range]:
         """The numbers of the calls between one flush and the next."""
@@ -65,13 +72,14 @@ def poll(run: PollingRun, topic: Sink, folder: Location, client: HttpClient = Ht
     """Make the calls of one run, keep every response in `folder`/responses, and publish their profiles meanwhile.
 
     Responses are stored before they are published, so a retried task publishes nothing twice, and what an
-    interrupted run had stored is published by the next one. No call starts after the run's time is up.
+    interrupted run had stored is published by the next one. Without `overtime`, no call starts after the run's time
+    is up.
     """
     responses, skipped = FolderSink(folder / "responses"), FolderSink(folder / "skipped", SKIPPED_RESPONSES)
     producer = start_producer(FileFeed(responses.folder, schemas.API_RESPONSES), topic, skipped, folder / "checkpoint")
     try:
         start = time.time()
-        deadline = start + run.seconds
+        deadline = math.inf if run.overtime else start + run.seconds
         for numbers in run.stretches():
             if time.time() >= deadline or not producer.isActive:
                 break

@@ -89,6 +89,20 @@ def test_polling_publishes_during_its_run_and_stores_every_response(folder, tmp_
     assert min(path.stat().st_mtime for path in tmp_path.glob("topic/segment=*")) < max(times) <= min(times) + 20
 
 
+@pytest.mark.parametrize("pages", [7, 100_000, 6_000_001])
+def test_any_number_of_pages_is_due_within_the_minute(spark, pages):
+    run = PollingRun.over_pages("https://example.com/{call}", pages)
+    assert sum(map(len, run.stretches())) == pages and len(run.stretches()) <= 12
+    assert run.schedule(spark, run.stretches()[-1], start=0).agg({"due": "max"}).first()[0] < 60
+
+
+def test_a_run_over_pages_that_falls_behind_still_calls_them_all(folder, tmp_path):
+    (tmp_path / "service").write_text(page(document()))
+    topic, run = FolderTopic(folder / "topic"), PollingRun.over_pages((tmp_path / "service").as_uri(), 30, 0.001)
+    poll(run, topic, folder / "run", FROM_DISK)
+    assert topic.read().count() == 30
+
+
 @pytest.mark.parametrize(
     ("error", "failure"),
     [
