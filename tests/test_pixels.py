@@ -87,6 +87,17 @@ def test_turning_follows_the_bilinear_definition(shape, angle, flip_x, flip_y):
     assert np.abs(interleaved(turned) - slow.rotate(slow.flip(picture, flip_x, flip_y), angle)).max() < 0.02
 
 
+@pytest.mark.parametrize(("shape", "positions"), [((224, 224), 112 * 112), ((47, 47), 24 * 24), ((20, 31), 20 * 16)])
+@pytest.mark.parametrize("flips", [(False, False), (False, True), (True, False), (True, True)])
+def test_turning_works_out_positions_for_one_part_of_the_picture(shape, positions, flips, monkeypatch):
+    picture, sampled = noise(*shape), []
+    rotator = pixels.Rotator(pixels.to_planes(picture))
+    sample = rotator._sample
+    monkeypatch.setattr(rotator, "_sample", lambda x, y: sampled.append(len(x)) or sample(x, y))
+    assert np.abs(interleaved(rotator.turn(37, *flips)) - slow.rotate(slow.flip(picture, *flips), 37)).max() < 0.02
+    assert sum(sampled) == positions
+
+
 def test_a_positive_angle_turns_counter_clockwise():
     picture = noise(5, 5)
     assert np.allclose(interleaved(pixels.Rotator(pixels.to_planes(picture)).turn(90)), np.rot90(picture), atol=0.01)
