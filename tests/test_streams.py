@@ -253,6 +253,21 @@ def test_a_replay_streams_in_offset_order_whatever_the_layout(tables, truth, fol
     assert batches_of(tables.read("profile_messages").repartition(3), folder / "second") == batches
 
 
+def test_a_replayed_batch_is_read_on_all_cores(spark, folder):
+    archive = spark.range(60_000).selectExpr("id AS msg_offset", "binary(sha2(string(id), 512)) AS msg_value")
+    (folder / "archive").write_table(archive)
+    seen, topic = [], replay_in_order((folder / "archive").read_table(), folder / "topic", batches=2)
+
+    def note(batch):
+        placed = batch.rows.selectExpr("msg_offset", "spark_partition_id() AS task")
+        seen.append(placed.selectExpr("count(DISTINCT task)", "min(msg_offset)", "count(*)").first())
+
+    finish(start_stream(topic.stream(), note, folder / "checkpoint", CATCH_UP))
+    tasks, starts, sizes = zip(*seen)
+    assert min(tasks) >= spark.sparkContext.defaultParallelism
+    assert starts == (0, sizes[0]) and sum(sizes) == 60_000
+
+
 def test_learning_scores_first_and_learns_each_batch_once(scorer, truth, folder):
     def batch(first_offset, gender):
         return [message(first_offset + n, {"gender": gender, "picture": "rgb"}) for n in range(2)]
