@@ -125,9 +125,12 @@ def augmented_features(files: DataFrame, model: Model, key: str, epochs: Sequenc
             turned = rotator.turn(draw["angle"], draw["flip_x"], draw["flip_y"])
             yield *draw.values(), zoom(turned, draw["factor"])
 
+    def pool(model: Model, batch: list[np.ndarray]) -> Iterable[tuple]:
+        return zip(model.fused_features(batch))
+
     columns = "epoch int, flip_x boolean, flip_y boolean, angle double, factor double, features array<float>"
     drawn = files.withColumn("_draws", F.transform(F.lit(list(epochs)), draws))
-    return readable(_run_model(drawn, model, _pooled, columns, augment, ["_draws"]))
+    return readable(_run_model(drawn, model, pool, columns, augment, ["_draws"]))
 
 
 @lru_cache(maxsize=1)

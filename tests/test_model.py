@@ -51,6 +51,15 @@ def test_the_backbone_gets_batches_and_equal_pictures_score_equally_in_them(spar
     assert picture_features(files, scorer.model).distinct().count() == 1
 
 
+@pytest.mark.parametrize("scaling", ["unit", "mean"])
+def test_the_backbone_can_take_in_the_scaling(scorer, scaling, monkeypatch):
+    model = replace(scorer.model, scaling=scaling)
+    batch = list(np.random.default_rng(0).uniform(0, 255, (3, 3, 224, 224)).astype(np.float32))
+    expected = model.features(batch)
+    monkeypatch.delattr(Model, "feature_maps")
+    assert model.fused_features(batch) == pytest.approx(expected, abs=1e-4)
+
+
 def test_descending_keeps_the_short_last_batch_and_learns():
     features = np.random.default_rng(0).normal(size=(120, 4)).astype(np.float32)
     labels = (features[:, 0] > 0).astype(np.int32)
