@@ -17,7 +17,7 @@ from profilemill.operators.changes import (
 from profilemill.operators.edits import accepted_edits
 from profilemill.operators.messages import valid_messages
 from profilemill.operators.ordering import as_of_join, slice_cuts, with_slice
-from profilemill.operators.skew import latest_per_key, lookup_join
+from profilemill.operators.skew import latest_per_key, lookup_join, thinned
 from profilemill.runtime import materialize
 from profilemill.schemas import EDITABLE_FIELDS, INGEST_FIELDS, PROFILE_FIELDS, TABLE_COLUMNS
 
@@ -139,32 +139,50 @@ def _runs_within_slices(messages: DataFrame) -> DataFrame:
     )
 
 
+def _writes(profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """The changes of all three writers by `key`, with the struct `write`, which tells those of a key apart."""
+    return (
+        loaded_rows(profiles)
+        .unionByName(message_changes(valid_messages(messages)))
+        .unionByName(edit_changes(accepted_edits(requests)))
+        .selectExpr("id AS key", "* EXCEPT (id)", "struct(writer, sequence.minor AS number, written_at) AS write")
+    )
+
+
 def _rows_as_of(probes: DataFrame, profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `found` and the struct `row`, with `last_writer`, to probes with `request_id, key, at`.
 
     Within an instant, messages come first. Each edit follows at the step [its request id, 1], so a probe
-    with a `step` can ask between two of them.
+    with a `step` can ask between two of them. Writes are put in order without their profile fields, which
+    are fetched afterwards for only those that a probe has seen.
     """
-    changes = (
-        loaded_rows(profiles)
-        .unionByName(message_changes(valid_messages(messages)))
-        .unionByName(edit_changes(accepted_edits(requests)))
-    )
-    events = changes.selectExpr(
-        "id AS key",
+    events = _writes(profiles, messages, requests).selectExpr(
+        "key",
         "written_at AS at",
         "IF(writer = 'edit', array(sequence.minor, 1), NULL) AS step",
-        f"struct({WRITER_RANK} AS writer, sequence) AS order",
-        f"IF({SETS_PROFILE}, struct(deleted, writer AS last_writer, {', '.join(PROFILE_FIELDS)}), NULL) AS profile",
+        f"struct({WRITER_RANK} AS writer, sequence.minor) AS order",
+        f"IF({SETS_PROFILE}, write, NULL) AS write",
         f"IF({SETS_PREDICTION}, struct(prediction), NULL) AS predicted",
     )
     times = probes.select("at").union(messages.select("sent_at")).union(requests.select("received_at"))
+    seen = materialize(as_of_join(probes, events, ["write", "predicted"], "request_id", times))
+    written = _written_profiles(seen.select("key", "write").where("write IS NOT NULL"), profiles, messages, requests)
     columns = ["profile.last_writer", "key AS id", "predicted.prediction", *(f"profile.{n}" for n in PROFILE_FIELDS)]
-    return as_of_join(probes, events, ["profile", "predicted"], "request_id", times).selectExpr(
+    return lookup_join(seen, written, ["key", "write"], "request_id").selectExpr(
         *probes.columns, "profile.deleted <=> false AS found", f"IF(found, struct({', '.join(columns)}), NULL) AS row"
     )
 
 
+def _written_profiles(wanted: DataFrame, profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """`key, write` and the struct `profile`, once for each of the `wanted` writes and for a few others."""
+    offsets = wanted.where("write.writer = 'message'").selectExpr("xxhash64(write.number) AS _offset_hash")
+    likely = thinned(messages.withColumn("_offset_hash", F.xxhash64(F.col("msg_offset").cast("bigint"))), offsets)
+    written = _writes(profiles, likely, requests).selectExpr(
+        "key", "write", f"struct(deleted, writer AS last_writer, {', '.join(PROFILE_FIELDS)}) AS profile"
+    )
+    return thinned(written, wanted).dropDuplicates(["key", "write"])
+
+
 def lookups_as_of(lookups: DataFrame, profiles: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
     """The row that each read request would have seen, had messages and edits been applied at their own times."""
     probes = lookups.selectExpr("request_id", "lower(target_id) AS key", "received_at AS at").distinct()

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profilemill.operators.skew import lookup_join, narrowed
+from profilemill.operators.skew import lookup_join, thinned
 from profilemill.runtime import materialize, task_count
 
 _SLICES_PER_TASK = 4
@@ -75,7 +75,7 @@ def as_of_join(
     times = probes.select("at").union(events.select("at")) if times is None else times
     asked = probes.where("key IS NOT NULL").selectExpr("key", *moment, "true AS asked")
     instants = (
-        narrowed(events, asked.select("key"))
+        thinned(events, asked.select("key"))
         .unionByName(asked, allowMissingColumns=True)
         .groupBy("key", *moment)
         .agg(

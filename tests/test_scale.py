@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from profilemill.operators import ordering, skew
 from profilemill.operators.components import connected_components
 from profilemill.operators.edits import answer_lookups
-from profilemill.operators.history import latest_messages
+from profilemill.operators.history import latest_messages, lookups_as_of
 from profilemill.operators.ordering import as_of_join, slice_cuts, with_slice
 from profilemill.operators.skew import lookup_join
 from profilemill.plans import editor, ingest, pictures, producer, scoring, vectors
 from profilemill.runtime import estimated_bytes
 from tests.support.rows import at, frame, in_order, keyed, tuples
+from tests.support.traffic import traffic
 
 
 def plan_of(rows):
@@ -149,6 +150,21 @@ def test_as_of_join_within_and_across_slices(spark, as_if_large):
     assert tuples(joined, "probe", "x") == in_order((probe["probe"], answer(probe)) for probe in probes)
 
 
+def test_past_lookups_shuffle_only_the_profiles_that_they_see(spark, tables, as_if_large):
+    key = "00000000-0000-0000-0000-000000000001"
+    # Made-up addresses of 2 KB that do not compress.
+    address = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '-', n), 512)), '')"
+    writes = spark.range(4000).selectExpr("id", "timestamp_seconds(id) AS at", f"{address} AS address")
+    value = f"binary(to_json(named_struct('id', '{key}', 'address', address))) AS msg_value"
+    messages, asked = writes.selectExpr("id AS msg_offset", "at AS sent_at", value), writes.where("id % 400 = 7")
+    lookups = asked.selectExpr("id AS request_id", f"'{key}' AS target_id", "at AS received_at")
+    profiles, requests = tables.read("stored_profiles").limit(0), tables.read("edit_requests").limit(0)
+    with traffic(spark) as sent:
+        answers = tuples(lookups_as_of(lookups, profiles, messages.union(messages), requests), "request_id", "address")
+    assert answers == tuples(asked, "id", "address")
+    assert sent["shuffled"] < 4000 * 2048 / 4
+
+
 def test_components_of_long_chains_and_stars_that_no_task_holds_whole(spark, as_if_large):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]
     star = [("star0", f"star{n}") for n in range(300)]
