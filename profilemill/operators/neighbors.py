@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from profilemill.functions.arrays import directions, products
+from profilemill.functions.arrays import directions, nearest, products, unit_rows
 from profilemill.operators.clustering import Clusters, assign_clusters, even_centres, sample_words
 from profilemill.runtime import map_batches, materialize, spread, task_count
 
@@ -29,9 +29,12 @@ MAX_BROADCAST_QUERIES = 10_000
 # Every task gets a copy of the centres of the cells, so by default there are no more than this.
 MAX_CELLS = 1 << 15
 
-# A cell is searched in tiles of about this many members by this many queries, however large it is.
-TILE_MEMBERS = 8192
-TILE_QUERIES = 8192
+# A region of cells is searched in tiles of about this many members by this many queries, however large it is.
+TILE_MEMBERS = 1 << 16
+TILE_QUERIES = 1 << 16
+
+_REGIONS_PER_TASK = 2
+_REGION_PASSES = 10
 
 _TIE_SCALE = 1e9
 _SLACK = 1e-6
@@ -124,6 +127,33 @@ def _shell_by_shell(
         floors[rows] = raised
 
 
+def _search_tile(centres: np.ndarray, k: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
+    """Each visitor's best `k` pairs above its floor, among the members of all its `cells` together."""
+    visitors, members = visitors.combine_chunks(), members.combine_chunks()
+    floors, homes = visitors["floor"].to_numpy().copy(), members["cell"].to_numpy()
+    guests, cells = pc.list_parent_indices(visitors["cells"]).to_numpy(), pc.list_flatten(visitors["cells"]).to_numpy()
+    has_floors, found = not np.isinf(floors).all(), [_PAIRS.empty_table()]
+    for cell in np.intersect1d(cells, homes):
+        rows = guests[cells == cell]
+        asking, inside, raised = visitors.take(rows), members.filter(homes == cell), floors[rows]
+        if has_floors:
+            found += _shell_by_shell(asking, inside, centres[cell], k, raised)
+        else:
+            found.append(_best_pairs(asking, inside, k, raised))
+        floors[rows] = raised
+        if sum(map(len, found)) > 3 * k * len(visitors):
+            found = [_best_of(pa.concat_tables(found), k)]
+    return _best_of(pa.concat_tables(found), k)
+
+
+def _best_of(pairs: pa.Table, k: int) -> pa.Table:
+    """The pairs that `_ranked` would keep."""
+    words = pc.index_in(pairs["word"], pc.unique(pairs["word"])).to_numpy()
+    keys = {"word": words, "gap": -np.rint(pairs["similarity"].to_numpy() * _TIE_SCALE), "neighbor": pairs["neighbor"]}
+    order = pc.sort_indices(pa.table(keys).combine_chunks(), [(name, "ascending") for name in keys]).to_numpy()
+    return pairs.take(order[np.arange(len(order)) - np.searchsorted(words[order], words[order]) < k])
+
+
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("word").orderBy(F.rint(F.col("similarity") * _TIE_SCALE).desc(), "neighbor")
     ranked = pairs.withColumn("rank", F.row_number().over(order))
@@ -210,48 +240,73 @@ class WordIndex:
             turns = slice(turns.stop, turns.stop * _ROUND_GROWTH)
 
     def _visit(self, queries: DataFrame, choose: _CellChoice, k: int) -> DataFrame:
-        """Send each query to the cells that `choose` picks, and give its best pairs there above its floor."""
+        """Send each query to the cells that `choose` picks, and give its best pairs there above its floor.
+
+        A query visits more cells as the vocabulary grows. It travels only once to all of them that lie in one
+        region, and only `k` pairs come back from there.
+        """
         if k > self.max_neighbors:
             raise ValueError(f"this index was built for at most {self.max_neighbors} neighbors")
-        centres = self.centres
+        centres, regions = self.centres, self._regions(task_count(queries.sparkSession))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches if len(centres) else ():
                 for start, cosines in products(directions(batch), centres):
                     rows, cells = choose(cosines, batch["floor"].to_numpy()[start : start + len(cosines)])
-                    yield batch.take(start + rows).append_column("cell", pa.array(cells, pa.int32()))
+                    order = np.lexsort((regions[cells], rows))
+                    rows, cells = rows[order], cells[order].astype(np.int32)
+                    firsts = np.flatnonzero(np.diff(rows * len(centres) + regions[cells], prepend=-1))
+                    lists = pa.ListArray.from_arrays(np.append(firsts, len(cells)).astype(np.int32), cells)
+                    yield batch.take(start + rows[firsts]).append_column("cells", lists)
 
         def search_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            floors = visitors["floor"].to_numpy().copy()
-            if not len(members) or np.isinf(floors).all():
-                return _best_pairs(visitors, members, k, floors)
-            return pa.concat_tables(_shell_by_shell(visitors, members, centres[members["cell"][0].as_py()], k, floors))
+            return _search_tile(centres, k, visitors, members)
 
-        schema = "word string, vector array<float>, floor double, cell int"
+        schema = "word string, vector array<float>, floor double, cells array<int>"
         visits = materialize(map_batches(spread(queries.select("word", "vector", "floor")), route, schema))
-        return self._tiles(visits).applyInArrow(search_tile, _PAIR_COLUMNS)
-
-    def _tiles(self, visits: DataFrame) -> PandasCogroupedOps:
-        """Co-group visits and members by tile. A crowded or popular cell becomes a grid of tiles."""
+        return self._tiles(visits, regions).applyInArrow(search_tile, _PAIR_COLUMNS)
+
+    def _regions(self, tasks: int) -> np.ndarray:
+        """The region of each cell. Regions are clusters of centres: enough for all tasks, and mostly within a tile."""
+        count = max(_REGIONS_PER_TASK * tasks, math.ceil(2 * self.sizes.sum() / TILE_MEMBERS))
+        if count >= len(self.centres):
+            return np.arange(len(self.centres), dtype=np.int32)
+        hubs = np.random.default_rng(0).choice(self.centres, count, replace=False)
+        for _ in range(_REGION_PASSES):
+            regions, _ = nearest(self.centres, hubs)
+            hubs = unit_rows(np.stack([np.bincount(regions, axis, count) for axis in self.centres.T], axis=1))
+        return regions
+
+    def _tiles(self, visits: DataFrame, regions: np.ndarray) -> PandasCogroupedOps:
+        """Co-group visits and members by tile. A crowded or popular region becomes a grid of tiles."""
         spark = visits.sparkSession
-        # One row per visited cell, and so no more than there are centres.
-        demand = visits.groupBy("cell").count().toArrow()
+        # One row per visited cell, and so no more than there are centres. A visit counts for its first cell.
+        demand = visits.select(F.posexplode("cells").alias("turn", "cell")).groupBy("cell")
+        demand = demand.agg(F.count_if(F.col("turn") == 0).alias("count")).toArrow()
         cells = demand["cell"].to_numpy()
+
+        def tiles_for(counts: np.ndarray, per_tile: int) -> np.ndarray:
+            totals = np.bincount(regions[cells], counts)[regions[cells]]
+            return np.ceil(totals / per_tile).clip(min=1).astype(np.int32)
+
         grid = {
             "cell": cells,
-            "rows": np.ceil(demand["count"].to_numpy() / TILE_QUERIES).astype(np.int32),
-            "columns": np.ceil(self.sizes[cells] / TILE_MEMBERS).clip(min=1).astype(np.int32),
+            "region": regions[cells],
+            "rows": tiles_for(demand["count"].to_numpy(), TILE_QUERIES),
+            "columns": tiles_for(self.sizes[cells], TILE_MEMBERS),
         }
         grids = F.broadcast(spark.createDataFrame(pa.table(grid)))
 
         def tiled(side: DataFrame, dealt: str, copied: str) -> GroupedData:
             placed = side.join(grids, "cell").select(
                 *side.columns,
+                F.col("region").alias("region"),
                 F.pmod(F.hash("word"), F.col(f"{dealt}s")).alias(dealt),
                 F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)).alias(copied),
             )
-            return placed.repartition(task_count(spark), "cell", "row", "column").groupBy("cell", "row", "column")
+            return placed.repartition(task_count(spark), "region", "row", "column").groupBy("region", "row", "column")
 
         # Spelled out, the visited cells let the scan of a saved index skip the files of all others.
         visited = self.members.where(f"cell IN ({', '.join(map(str, [-1, *cells]))})")
-        return tiled(visits, "row", "column").cogroup(tiled(visited, "column", "row"))
+        visitors = visits.withColumn("cell", F.col("cells")[0])
+        return tiled(visitors, "row", "column").cogroup(tiled(visited, "column", "row"))

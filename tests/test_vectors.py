@@ -1,5 +1,7 @@
 """Loading, searching and clustering word vectors."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -150,6 +152,17 @@ def test_the_neighbor_graph_of_a_few_words_is_complete(spark, folder):
     assert_nearly_exact(jobs.store_neighbor_graph(words, folder), unit_vectors(words), unit_vectors(words).keys())
 
 
+def test_a_word_travels_once_to_all_the_cells_of_a_region(spark, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(900, 6))
+    words = words_of(spark, {f"w{n}": point for n, point in enumerate(points)})
+    index, stored, materialize = replace(neighbors.WordIndex.build(words), probes=30), [], neighbors.materialize
+    monkeypatch.setattr(neighbors, "task_count", lambda _: 2)
+    monkeypatch.setattr(neighbors, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    found = tuples(index.search(words), "word", "rank", "neighbor")
+    assert found == tuples(exact_neighbors(words, words), "word", "rank", "neighbor")
+    assert sum(visits.count() for visits in stored) <= 4 * 900
+
+
 def test_a_search_reads_only_the_cells_that_it_visits(crowded, folder):
     jobs.store_index(crowded, folder)
     index = jobs.load_index(folder)
