@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilemill.operators import pictures
 from profilemill.operators.links import broken_links, download_failures
-from profilemill.runtime import work_folder
+from profilemill.runtime import with_default_codec, work_folder
 from profilemill.sources.locations import Versions
 from profilemill.sources.tables import Tables
 
@@ -47,8 +47,12 @@ def pictures_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable picture at the model's input size."""
-    return pictures.resized_pictures(_files(spark, data_dir))
+    """Every readable picture at the model's input size.
+
+    A row holds 150 kB of raw pixels, which Snappy packs poorly. So unless the session names a Parquet codec, the
+    result belongs to a session of its own that writes Zstandard. Query temporary views of it by its `sparkSession`.
+    """
+    return pictures.resized_pictures(_files(with_default_codec(spark, "zstd"), data_dir))
 
 
 def pictures_to_tensors(spark: SparkSession, data_dir: str) -> DataFrame:

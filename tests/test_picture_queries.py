@@ -3,12 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from profilemill.functions.draws import augmentation_draws
 from profilemill.jobs.training import store_picture_features
-from profilemill.operators.pictures import from_image_source
+from profilemill.operators.pictures import MAX_PIXELS_SETTING, from_image_source
 from profilemill.plans import pictures, training
 from profilemill.sources.locations import Versions
 from profilemill.sources.picture_hosts import read_image_folder
@@ -52,6 +53,34 @@ def test_resizing(per_picture):
         assert errors.max() <= 2 and errors.mean() < 0.02
 
 
+def stored(rows, path):
+    """Write a table without any options, and give its codecs and its size."""
+    rows.write.parquet(str(path))
+    files = [pq.read_metadata(file) for file in path.glob("*.parquet")]
+    chunks = [chunk for file in files for group in file.to_dict()["row_groups"] for chunk in group["columns"]]
+    return {chunk["compression"] for chunk in chunks}, sum(chunk["total_compressed_size"] for chunk in chunks)
+
+
+def test_resized_pictures_are_stored_compactly_unless_the_session_names_a_codec(spark, odd_dir, tmp_path):
+    plain, decided = spark.newSession(), spark.newSession()
+    decided.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    codecs, size = stored(pictures.resize_pictures(plain, odd_dir), tmp_path / "compact")
+    named_codecs, named_size = stored(pictures.resize_pictures(decided, odd_dir), tmp_path / "named")
+    assert (codecs, named_codecs) == ({"ZSTD"}, {"SNAPPY"})
+    assert size < named_size
+    assert pq.read_table(tmp_path / "compact").sort_by("url") == pq.read_table(tmp_path / "named").sort_by("url")
+    assert stored(plain.range(3), tmp_path / "other")[0] == {"SNAPPY"}
+
+
+def test_resizing_keeps_to_the_settings_of_the_session(spark, odd_dir, truth):
+    session = spark.newSession()
+    areas = {url: rgb.size // 3 for url, rgb in truth.rgb.items()}
+    limit = max(areas.values()) - 1
+    session.conf.set(MAX_PIXELS_SETTING, limit)
+    small = {url for url, area in areas.items() if area <= limit}
+    assert small and keyed(pictures.resize_pictures(session, odd_dir), "url").keys() == small
+
+
 def test_tensors(per_picture):
     for row, rgb in per_picture(pictures.pictures_to_tensors):
         assert (row["shape"], row["tensor"]) == (list(rgb.shape), rgb.ravel().tolist())
