@@ -1,4 +1,4 @@
-"""How many bytes the tasks of some Spark jobs have sent."""
+"""How much the tasks of some Spark jobs have read and sent."""
 
 from collections import Counter
 from contextlib import contextmanager
@@ -18,3 +18,23 @@ def traffic(spark):
     yield counted
     for stage in map(context.statusStore().lastStageAttempt, range(first + 1, mark())):
         counted.update(returned=stage.resultSize(), shuffled=stage.shuffleWriteBytes())
+
+
+@contextmanager
+def row_traffic(spark):
+    """After the block, the list has the rows that each stage that ran in it `read` from files and `shuffled`."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    store = context.statusStore()
+
+    def mark():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return store.jobsList(None).head().stageIds().head()
+
+    first = mark()
+    yield stages
+    for number in range(first + 1, mark()):
+        # In a long session, Spark forgets the stages that it skipped before all others.
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            stages.append(Counter(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords()))

@@ -117,6 +117,11 @@ def test_reading_the_keyed_table_takes_one_shuffle_and_pushes_an_id_filter_down(
     assert plan.count("Exchange") == 1 and "EqualTo(id,wanted)" in plan
 
 
+def test_reading_some_columns_of_the_keyed_table_leaves_the_others_unread(tables):
+    plan = plan_of(tables.working_table().read().select("id", "picture"))
+    assert "picture" in plan and "address" not in plan
+
+
 def test_a_few_lookups_filter_the_keyed_table_before_its_shuffle(tables, set_conf):
     requests, table = tables.read("lookup_requests"), tables.working_table()
     expected = tuples(answer_lookups(requests, table.read()))
