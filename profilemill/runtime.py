stream_store_predictions: score a batch from its own stored segment

Symptom: With a scorer, ingest sorted, shuffled and wrote each profile's last message twice, first to a temporary table and then to the keyed table.
Evidence: With 400,000 messages the second reduction shuffled 515,642 rows and removed none. The query read 2,261,895 rows, shuffled 311 MB and used 0.27 GB of disk.
Fix: The reduced messages are stored straight in the batch's unpublished segment and scored from there. Only the predictions are reduced and added after that, and the segment still appears as a whole, so no profile shows before its prediction.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 749 -> 730 s, shuffle 3.14 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3630 -> 2826 s, shuffle 17.76 -> 13.99 GB, spill 0.00 -> 0.00 GB, read 27.56 -> 24.96 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 438 -> 338 MB; with hot keys, at 1 GB of input CPU 1190 -> 729 s, shuffle 3.14 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.12 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -137,16 +137,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, into: Location | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table on shared storage and read it back.
 
     This cuts lineage in a way that survives the loss of executors, and tells the optimizer the real size.
+    The table is temporary, unless the caller needs it stored anyway and names a new folder for it to go `into`.
     """
-    folder = work_folder(rows.sparkSession)
-    if (folders := _short_lived.get()) is not None:
-        folders.append(folder)
-    (folder / "rows").write_table(rows)
-    return (folder / "rows").read_table(rows.schema)
+    if into is None:
+        folder = work_folder(rows.sparkSession)
+        if (folders := _short_lived.get()) is not None:
+            folders.append(folder)
+        into = folder / "rows"
+    into.write_table(rows)
+    return into.read_table(rows.schema)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ the number of batches. `compact` folds them all, so that reads stay proportional
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from contextlib import suppress
 from itertools import count
 
@@ -36,6 +37,9 @@ _TIER = "-tier"
 # This many segments of one tier are folded into one of the next.
 TIER_SEGMENTS = 64
 
+# From a reduced batch of changes to the changes that follow from it, with one row per id and writer as well.
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 class TableConflict(ValueError):
     """A name or a write order does not fit the table as it exists."""
@@ -107,9 +111,13 @@ class ProfileTable:
         skipped = without and without.path.rpartition("/")[2]
         return self._read_segments([segment for segment in self._live(self._log.folder.names()) if segment != skipped])
 
-    def write(self, changes: DataFrame, label: str | None = None) -> None:
-        """Apply a batch of changes at once. It is reduced first, so a hot id takes up a single row."""
-        segment = self._log.append(latest_changes(changes), label)
+    def write(self, changes: DataFrame, label: str | None = None, derive: Derivation | None = None) -> None:
+        """Apply a batch of changes at once. It is reduced first, so a hot id takes up a single row.
+
+        `derive` gets the reduced batch as stored. The changes that it gives take effect together with the batch.
+        """
+        latest = latest_changes(changes)
+        segment = self._append_with(derive, latest, label) if derive else self._log.append(latest, label)
         self._fold_full_tiers()
         if self._catalog_log:
             self.folder.spark.catalog.refreshTable(self._catalog_log)
@@ -138,6 +146,13 @@ class ProfileTable:
         self._fold(self._live(segments), replaces=segments)
         return [(self._log.folder / segment).path for segment in segments]
 
+    def _append_with(self, derive: Derivation, latest: DataFrame, label: str | None) -> Location:
+        def write(staging: Location) -> None:
+            stored = materialize(latest, into=staging)
+            derive(stored).write.parquet(staging.path, mode="append")
+
+        return self._log.folder.publish(segment_name(label), write)
+
     def _fold_full_tiers(self) -> None:
         for tier in count():
             segments = self._log.folder.names()
